@@ -57,7 +57,7 @@ d as (select id, max(struct_pack(a := coalesce(first_name, ''), b := coalesce(la
   from app_users group by id)
 select s.user_id, d.id is not null as matched,
   case when d.id is not null then
-    regexp_replace(d.p.a || ' ' || d.p.b, '^[\\s\\x{{a0}}\\x{{2000}}-\\x{{200a}}\\x{{3000}}]+|[\\s\\x{{a0}}\\x{{2000}}-\\x{{200a}}\\x{{3000}}]+$', '', 'g')
+    regexp_replace(d.p.a || ' ' || d.p.b, '^[\\s\\x{a0}\\x{2000}-\\x{200a}\\x{3000}]+|[\\s\\x{a0}\\x{2000}-\\x{200a}\\x{3000}]+$', '', 'g')
       || ' (' || left(s.user_id, 8) || ')'
   else 'User (' || left(s.user_id, 8) || ')' end as display_name
 from s left join d on s.user_id = d.id
