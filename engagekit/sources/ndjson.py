@@ -21,6 +21,7 @@ all of them except a missing or null timestamp.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,26 +102,66 @@ def without_condemned_segments(parsed: DataFrame) -> DataFrame:
     return parsed.join(bad, "source_file", "left_anti")
 
 
-def read_segment_lines(spark: SparkSession, paths: list[str] | str,
-                       ignore_corrupt: bool = True) -> DataFrame:
-    """Lines of NDJSON objects on any Hadoop path, one row per line.
+def _object_lines(content, name):
+    """Lines of one object's bytes: gunzipped when the name ends in .gz.
 
-    Each object is read whole (gzip is not splittable, so an object is one
-    task either way) and split into lines with their 1-based positions, so
-    line numbers are exact.  An object that is not valid gzip, or is empty,
-    yields no lines instead of failing the job.
+    An object that is not gzip, or is empty, gives no lines; a truncated
+    gzip object gives the lines before the damage.
     """
-    reader = spark.read.option("wholetext", "true")
-    if ignore_corrupt:
-        reader = reader.option("ignoreCorruptFiles", "true")
-    raw = reader.text(paths).select(F.col("_metadata.file_name").alias("source_file"), "value")
-    # Drop the empty piece after a final newline; keep blank lines inside.
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    exploded = raw.where(F.length("value") > 0).select(
-        "source_file", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
+    import zlib
+
+    if content is None or len(content) == 0:
+        return []
+    data = bytes(content)
+    if name.endswith(".gz"):
+        out = []
+        try:
+            d = zlib.decompressobj(wbits=31)
+            while data:
+                out.append(d.decompress(data))
+                data = d.unused_data
+                if data:
+                    d = zlib.decompressobj(wbits=31)
+        except zlib.error:
+            pass
+        data = b"".join(out)
+        if not data:
+            return []
+    text = data.decode("utf-8", errors="replace")
+    if text.endswith("\n"):
+        text = text[:-1]
+    return [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+
+
+def _lines_udf():
+    @F.pandas_udf("array<string>")
+    def object_lines(content: pd.Series, name: pd.Series) -> pd.Series:
+        return pd.Series([_object_lines(c, n) for c, n in zip(content, name)])
+
+    return object_lines
+
+
+def lines_from_objects(objects: DataFrame) -> DataFrame:
+    """Numbered lines of objects read by the binary-file source
+    (``path``, ``content``), one row per line.
+
+    Each object is one row, decoded by a small Arrow-batched helper (gzip and
+    UTF-8 only); splitting into rows and numbering are Spark's, so line
+    numbers are exact and no shuffle is needed.
+    """
+    named = objects.select(F.element_at(F.split("path", "/"), -1).alias("source_file"), "content")
+    with_lines = named.select("source_file", _lines_udf()("content", "source_file").alias("_lines"))
+    exploded = with_lines.select("source_file", F.posexplode("_lines").alias("pos", "line"))
     return exploded.select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def read_segment_lines(spark: SparkSession, path: str, glob: str = "segment_*.gz") -> DataFrame:
+    """Lines of the NDJSON objects under ``path`` (any Hadoop path) whose
+    names match ``glob``, one row per line with its 1-based number."""
+    objects = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    return lines_from_objects(objects.select("path", "content"))
+
+
 def decoded_columns() -> list[str]:
     """Column order of decoded activity rows."""
     return list(ACTIVITY_COLUMNS)
