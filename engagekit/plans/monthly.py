@@ -20,9 +20,19 @@ from engagekit.operators.ranking import rank_rows, top_n
 from engagekit.operators.weeks import active_weeks, in_weeks, week_status
 from engagekit.session import read_table
 
-STUDENT_ORDER = [F.col("total_score").desc(), F.col("user_id").asc()]
-EVENT_ORDER = [F.col("actual_attended").desc(), F.col("target_id").asc()]
-POST_ORDER = [F.col("engagement_rate_pct").desc(), F.col("views").desc(), F.col("target_id").asc()]
+def student_order():
+    """Score descending, then user id: a total order."""
+    return [F.col("total_score").desc(), F.col("user_id").asc()]
+
+
+def event_order():
+    """Distinct attendees descending, then event id."""
+    return [F.col("actual_attended").desc(), F.col("target_id").asc()]
+
+
+def post_order():
+    """Rounded engagement rate descending, then views descending, then post id."""
+    return [F.col("engagement_rate_pct").desc(), F.col("views").desc(), F.col("target_id").asc()]
 
 
 def _active(spark: SparkSession, root: str, name: str, keep: int) -> DataFrame:
@@ -112,37 +122,37 @@ def monthly_posts(spark: SparkSession, root: str, keep: int = KEEP_WEEKS) -> Dat
 def monthly_students_ranked(spark: SparkSession, root: str) -> DataFrame:
     """Every monthly student, ranked by score."""
     ranked = rank_rows(monthly_students(spark, root).select(
-        "user_id", "college_year", "attend_count", "total_score"), STUDENT_ORDER)
+        "user_id", "college_year", "attend_count", "total_score"), student_order())
     return ranked.select("rank", "user_id", "college_year", "attend_count", "total_score")
 
 
 def monthly_posts_ranked(spark: SparkSession, root: str) -> DataFrame:
     """Every monthly post, ranked by rounded engagement rate, then views."""
-    ranked = rank_rows(monthly_posts(spark, root), POST_ORDER)
+    ranked = rank_rows(monthly_posts(spark, root), post_order())
     return ranked.select("rank", "target_id", "views", "likes", "comment_views", "engagement_rate_pct")
 
 
 def top_students(spark: SparkSession, root: str, n: int = TOP_STUDENTS) -> DataFrame:
     """The monthly top students."""
-    top = top_n(monthly_students(spark, root), STUDENT_ORDER, n)
+    top = top_n(monthly_students(spark, root), student_order(), n)
     return top.select("rank", "user_id", "college_year", "attend_count", "total_score")
 
 
 def top_events(spark: SparkSession, root: str, n: int = TOP_EVENTS) -> DataFrame:
     """The monthly top events by distinct attendees."""
-    top = top_n(monthly_events(spark, root), EVENT_ORDER, n)
+    top = top_n(monthly_events(spark, root), event_order(), n)
     return top.select("rank", "target_id", "views", "total_rsvps", "actual_attended", "turnout_vs_rsvp_pct")
 
 
 def top_posts(spark: SparkSession, root: str, n: int = TOP_POSTS) -> DataFrame:
     """The monthly top posts by engagement rate, then views."""
-    top = top_n(monthly_posts(spark, root), POST_ORDER, n)
+    top = top_n(monthly_posts(spark, root), post_order(), n)
     return top.select("rank", "target_id", "views", "likes", "comment_views", "engagement_rate_pct")
 
 
 def post_of_the_month(spark: SparkSession, root: str) -> DataFrame:
     """The single winning post; no row when the merge is empty."""
-    return top_n(monthly_posts(spark, root), POST_ORDER, 1).drop("rank")
+    return top_n(monthly_posts(spark, root), post_order(), 1).drop("rank")
 
 
 def monthly_events_named(spark: SparkSession, root: str) -> DataFrame:

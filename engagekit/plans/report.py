@@ -21,11 +21,16 @@ from engagekit.operators.metrics import (event_performance, finalize_events, fin
                                          finalize_students, post_performance, student_scores)
 from engagekit.operators.ranking import top_n
 from engagekit.operators.weeks import active_weeks, in_weeks
-from engagekit.plans.monthly import EVENT_ORDER, POST_ORDER, STUDENT_ORDER
+from engagekit.plans.monthly import event_order, post_order, student_order
 from engagekit.session import fresh_work_dir, read_table
 from engagekit.sources import report_store
 
-WEEKLY_POST_ORDER = [F.col("views").desc(), F.col("target_id").asc()]
+
+
+def weekly_post_order():
+    """Views descending, then post id."""
+    return [F.col("views").desc(), F.col("target_id").asc()]
+
 MONTHLY_SECTIONS = ["monthly_students", "monthly_events", "monthly_posts", "post_of_the_month"]
 SECTIONS = ["student_leaderboard", "weekly_events", "weekly_posts"] + MONTHLY_SECTIONS
 
@@ -47,7 +52,7 @@ def monthly_tables(students: DataFrame, events: DataFrame, posts: DataFrame,
     m_students = finalize_students(rollups.merge_students(in_weeks(students, active)))
     m_events = finalize_events(rollups.merge_events(in_weeks(events, active)))
     m_posts = finalize_posts(rollups.merge_posts(in_weeks(posts, active)))
-    winner = top_n(m_posts, POST_ORDER, 1).drop("rank")
+    winner = top_n(m_posts, post_order(), 1).drop("rank")
     return {"monthly_students": m_students, "monthly_events": m_events,
             "monthly_posts": m_posts, "post_of_the_month": winner}
 
@@ -105,13 +110,13 @@ def document(sections: dict[str, DataFrame], as_of: int) -> DataFrame:
                                               lambda s: s.dropFields("rank")),
                                   F.array()).alias(name))
 
-    lb = part(sections["student_leaderboard"], STUDENT_ORDER, TOP_STUDENTS, "student_leaderboard")
-    w_ev = part(sections["weekly_events"], EVENT_ORDER, TOP_EVENTS, "w_events")
-    w_po = part(sections["weekly_posts"], WEEKLY_POST_ORDER, TOP_POSTS, "w_posts")
-    m_st = part(sections["monthly_students"], STUDENT_ORDER, TOP_STUDENTS, "m_students")
-    m_ev = part(sections["monthly_events"], EVENT_ORDER, TOP_EVENTS, "m_events")
-    m_po = part(sections["monthly_posts"], POST_ORDER, TOP_POSTS, "m_posts")
-    win = part(sections["post_of_the_month"], POST_ORDER, 1, "winner")
+    lb = part(sections["student_leaderboard"], student_order(), TOP_STUDENTS, "student_leaderboard")
+    w_ev = part(sections["weekly_events"], event_order(), TOP_EVENTS, "w_events")
+    w_po = part(sections["weekly_posts"], weekly_post_order(), TOP_POSTS, "w_posts")
+    m_st = part(sections["monthly_students"], student_order(), TOP_STUDENTS, "m_students")
+    m_ev = part(sections["monthly_events"], event_order(), TOP_EVENTS, "m_events")
+    m_po = part(sections["monthly_posts"], post_order(), TOP_POSTS, "m_posts")
+    win = part(sections["post_of_the_month"], post_order(), 1, "winner")
     one = lb.crossJoin(w_ev).crossJoin(w_po).crossJoin(m_st).crossJoin(m_ev).crossJoin(m_po).crossJoin(win)
     stamp = F.date_format(F.timestamp_seconds(F.lit(int(as_of))), "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
     doc = one.select(

@@ -180,3 +180,60 @@ def stream_ingest_folder(spark: SparkSession, folder: str, listing: DataFrame |
     work_root = work_root or fresh_work_dir(spark, "stream-ingest")
     run_ingest_stream(spark, folder, work_root, listing, files_per_batch)
     return ingested(spark, work_root, "accepted")
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+# The streams equal these batch results over the whole activity table.
+
+_SLIDING_ROWS_SQL = """
+  select r.*, (sec - sec % 86400) - k * 86400 as ws
+  from (select *, case when server_timestamp > 100000000000 then server_timestamp // 1000
+                       else server_timestamp end as sec from activity where server_timestamp is not null) r,
+       range(0, 7) t(k)
+"""
+
+STREAM_ROLLING_SCORES_SQL = """
+with f as (""" + _SLIDING_ROWS_SQL + """),
+a as (select ws, user_id,
+    arg_max(college_year, struct_pack(s := sec, f := source_file, q := seq, y := college_year))
+      filter (where college_year is not null) as yr,
+    count(distinct target_id) filter (where event_type = 'qr_scan_success') as attend_count,
+    count(*) filter (where event_type = 'create_post_start') as post_count,
+    count(*) filter (where event_type = 'like') as like_count
+  from f where user_id is not null group by ws, user_id)
+select to_timestamp(ws) as window_start, to_timestamp(ws + 604800) as window_end, user_id,
+  coalesce(yr, 'Alumni') as college_year, attend_count::bigint as attend_count,
+  post_count::bigint as post_count, like_count::bigint as like_count,
+  (15 * attend_count + 5 * post_count + like_count)::bigint as total_score
+from a
+"""
+
+STREAM_ROLLING_EVENTS_SQL = """
+with f as (""" + _SLIDING_ROWS_SQL + """),
+a as (select ws, target_id, count(*) filter (where event_type = 'view_event') as views,
+    count(*) filter (where event_type = 'rsvp_success') as total_rsvps,
+    count(distinct user_id) filter (where event_type = 'qr_scan_success') as n
+  from f where target_id is not null and event_type in ('view_event', 'rsvp_success', 'qr_scan_success')
+  group by ws, target_id)
+select to_timestamp(ws) as window_start, to_timestamp(ws + 604800) as window_end, target_id,
+  views::bigint as views, total_rsvps::bigint as total_rsvps, n::bigint as actual_attended,
+  case when n > 0 then round_even(total_rsvps::double / n * 100, 0) / 100 else 0.0 end
+    as rsvp_to_attendance_ratio,
+  case when total_rsvps > 0 then round_even(n::double / total_rsvps * 100 * 10, 0) / 10 else 0.0 end
+    as turnout_vs_rsvp_pct
+from a
+"""
+
+STREAM_ROLLING_POSTS_SQL = """
+with f as (""" + _SLIDING_ROWS_SQL + """),
+a as (select ws, target_id, count(*) filter (where event_type = 'view_post') as views,
+    count(*) filter (where event_type = 'like') as likes,
+    count(*) filter (where event_type = 'view_comments') as comment_views
+  from f where target_id is not null and event_type in ('view_post', 'like', 'view_comments')
+  group by ws, target_id)
+select to_timestamp(ws) as window_start, to_timestamp(ws + 604800) as window_end, target_id,
+  views::bigint as views, likes::bigint as likes, comment_views::bigint as comment_views,
+  case when views > 0 then round_even((likes + comment_views)::double / views * 100 * 10, 0) / 10
+       else 0.0 end as engagement_rate_pct
+from a
+"""
