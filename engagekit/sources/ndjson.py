@@ -36,16 +36,29 @@ _NON_STRING_FIELD = r'(?<!\\)"(?:e|id|u|yr)"\s*:\s*(?:[-0-9\[{]|true|false)'
 _CLIENT_STRING = r'(?<!\\)"client"\s*:\s*"'
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster when they arrive in fewer partitions
+    than there are cores (one large file read as one split, say), so the
+    JSON parsing that follows uses every core.  Inputs that are already
+    split finely are left as they are: no shuffle."""
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores * 2)
+    return lines
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify raw lines ``(source_file, line_no, line)``.
 
     Adds ``status``, ``fatal``, the envelope fields ``timestamp``,
     ``payload`` and ``client`` and the decoded activity columns.
     """
+    lines = spread(lines)
     line = F.col("line")
     env = F.from_json(line, ENVELOPE_DDL, _CORRUPT)
     staged = lines.withColumn("_env", env)
-    blank = line.isNull() | (F.regexp_replace(line, r"\s", "") == "")
+    blank = line.isNull() | line.rlike(r"^\s*$")
     env_bad = F.col("_env._corrupt_record").isNotNull()
     # A corrupt envelope may still be an object whose timestamp is not an
     # integer (payload and client are text and never fail); only those rare
@@ -65,13 +78,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                .otherwise(F.lit("accepted")))
     fatal = ~blank & (~is_object | ts_bad | p_bad)
     client = F.when(F.col("_env.client").isNotNull() & line.rlike(_CLIENT_STRING), F.col("_env.client"))
-    return staged.select(
+    parsed = staged.select(
         "source_file", "line_no", "line", status.alias("status"), fatal.alias("fatal"),
         is_object.alias("is_object"),
         ts.alias("timestamp"), payload.alias("payload"), client.alias("client"),
         F.col("_p.e").alias("event_type"), F.col("_p.id").alias("target_id"),
         F.col("_p.t").alias("metric_value"), F.col("_p.u").alias("user_id"),
         F.col("_p.yr").alias("college_year"))
+    # A generator is a barrier the optimizer does not push filters through, so
+    # a later filter on the status reads the parsed values instead of parsing
+    # each line again for every reference.
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def activity_rows(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
