@@ -64,7 +64,9 @@ def list_objects(spark: SparkSession, path: str) -> DataFrame:
     """Listing of the objects under ``path``: name, size and modification time.
 
     Uses the binary-file source with only metadata columns selected, so no
-    object content is read.
+    object content is read.  Spark's file sources skip zero-byte files, so
+    empty objects are not listed; they hold no lines.  Where an inventory of
+    the bucket is kept as a table, pass that table as the listing instead.
     """
     files = spark.read.format("binaryFile").load(path)
     return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
