@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from engagekit.config import DEFAULT_AS_OF, KEEP_WEEKS, LOOKBACK_DAYS, METRIC_DAYS
 from engagekit.operators.activity import trailing
-from engagekit.plans.ingest import IngestStore, run_ingest
+from engagekit.plans.ingest import run_ingest
 from engagekit.plans.report import SECTIONS, refresh_monthly, report_sections, run_date
 from engagekit.plans.summaries import purge_stale_weeks, upsert_recent_weeks
 from engagekit.schemas import ACTIVITY_COLUMNS
@@ -38,12 +38,14 @@ def run_daily(spark: SparkSession, *, lines: DataFrame, listing: DataFrame, acti
     6. Publish the enriched report under the run date.
     """
     day = run_ingest(spark, lines, listing, ingest_root, as_of, lookback_days)
-    store = IngestStore(spark, ingest_root)
     new_rows = spark.read.parquet(f"{ingest_root.rstrip('/')}/lines").where(
         (F.col("run_date") == day) & (F.col("status") == "accepted")).select(*ACTIVITY_COLUMNS)
     if new_rows.isEmpty():
         return spark.createDataFrame([], "run_date string, section string, rows long, published_at timestamp")
-    known = activity.select("source_file").distinct()
+    # Segments inside the look-back hold rows at most a few days older than
+    # their name; only that slice of the history is checked for them.
+    slack = lookback_days + 5
+    known = trailing(activity, as_of, slack).select("source_file").distinct()
     history = activity.select(*ACTIVITY_COLUMNS).unionByName(new_rows.join(known, "source_file", "left_anti"))
 
     # The trailing window feeds three metrics and the summaries; write it once.
@@ -60,5 +62,4 @@ def run_daily(spark: SparkSession, *, lines: DataFrame, listing: DataFrame, acti
     monthly, _ = refresh_monthly(summaries.read("students"), summaries.read("events"),
                                  summaries.read("posts"), summaries.writes(), previous, as_of)
     sections = report_sections(trailing(recent, as_of, days), monthly, users, events_dim, posts_dim)
-    del store
     return report_store.publish(spark, sections, reports_root, run_date(as_of))

@@ -82,7 +82,9 @@ class SummaryStore:
         if not weeks:
             return
         out = data.where(F.col("week_key").isin(weeks)).unionByName(self._placeholders(name, weeks))
-        (out.repartition("week_key").write.mode("overwrite")
+        # No repartition by week: a week's rows are written by all the tasks
+        # that hold them, so one large week never lands on a single task.
+        (out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("week_key").parquet(self.path(name)))
         if log:
