@@ -73,5 +73,5 @@ MISSING_CELL = "N/A"
 # Summary table names as written to the summary write log.
 SUMMARY_NAMES = ("students", "events", "posts")
 
-# Weekly snapshots of the original semantics are replayed from this run on.
+# Trailing weekly snapshots are replayed from this daily run on.
 TRAILING_FIRST_RUN = 1704672000  # 2024-01-08 00:00 UTC

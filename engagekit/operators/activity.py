@@ -35,7 +35,7 @@ def trailing(df: DataFrame, as_of: int = DEFAULT_AS_OF, days: int = METRIC_DAYS,
 
 def trailing_table_unit(df: DataFrame, as_of: int = DEFAULT_AS_OF,
                         days: int = METRIC_DAYS) -> DataFrame:
-    """The original window: one unit for the whole table.
+    """Trailing window with one time unit for the whole table.
 
     If the largest timestamp of the table exceeds the milliseconds threshold,
     every row is compared with the cutoff in milliseconds, so rows stored in

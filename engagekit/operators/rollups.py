@@ -89,7 +89,7 @@ def student_rollup(*summaries: DataFrame | None) -> DataFrame | None:
 
 
 def student_rollup_year_filled(weeks: DataFrame) -> DataFrame:
-    """The original merge: a missing year is stored as the unknown year first,
+    """Year-filled merge: a missing year is read as the unknown year first,
     so the newest week's value wins even when it is unknown."""
     filled = weeks.withColumn("college_year", F.coalesce("college_year", F.lit(UNKNOWN_YEAR)))
     latest = F.max(F.struct(F.col("week_key").alias("w"), F.col("college_year").alias("y")))

@@ -46,8 +46,8 @@ def dimension_dedup(spark: SparkSession, root: str) -> DataFrame:
     return dedup_users(read_table(spark, root, "app_users"))
 
 
-# Reference SQL (DuckDB).  Where several directory rows share an id the
-# contract leaves the choice open; these pick the same row as the jobs.
+# Reference SQL (DuckDB).  Where several directory rows share an id any one
+# may supply the name; these pick the same row as the jobs.
 
 ENRICH_USERS_SQL = """
 with s as (select distinct user_id from activity

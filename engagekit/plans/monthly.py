@@ -57,7 +57,7 @@ def post_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def student_rollup_year_filled(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every stored student week the original way (year filled first)."""
+    """Merge every stored student week with each missing year filled first."""
     return rollups.student_rollup_year_filled(read_table(spark, root, "week_students"))
 
 
@@ -72,18 +72,17 @@ def approx_event_attendance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollup_skip_invalid(spark: SparkSession, root: str) -> DataFrame:
-    """Merge guard: the student summaries split by week, plus an empty one and
-    one without a required column, merge to the same table as all weeks.
+    """Merge guard: every stored week is passed as its own summary, together
+    with an empty summary, one without a required column and a missing one.
 
-    Returns the merged students; the unusable inputs are skipped with a
-    warning and change nothing.
+    The unusable inputs are skipped with a warning, so the result equals the
+    merge of all weeks.  The week keys are a handful of values.
     """
     weeks = read_table(spark, root, "week_students")
-    empty = weeks.limit(0)
-    broken = weeks.drop("attended_event_ids")
-    older = weeks.where(F.col("week_key") < "2024_w03")
-    newer = weeks.where(~(F.col("week_key") < "2024_w03") | F.col("week_key").isNull())
-    return rollups.student_rollup(older, empty, broken, None, newer)
+    keys = [r[0] for r in weeks.select("week_key").distinct().collect()]
+    per_week = [weeks.where(F.col("week_key").eqNullSafe(F.lit(k))) for k in keys]
+    unusable = [weeks.limit(0), weeks.drop("attended_event_ids"), None]
+    return rollups.student_rollup(*per_week, *unusable)
 
 
 # ------------------------------------------------------------ active weeks

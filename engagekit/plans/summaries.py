@@ -1,9 +1,10 @@
-"""Weekly summaries: building them per ISO week, replaying the original daily
+"""Weekly summaries: building them per ISO week, replaying trailing
 snapshots, and keeping them in a summary store.
 
-Calendar weeks are disjoint, so merging them never counts a row twice.  The
-original snapshots (the trailing seven days stored under the run's week) are
-kept as a replay for comparison.
+Calendar weeks are disjoint, so merging them never counts a row twice.
+Trailing snapshots (the seven days before each daily run, stored under the
+run's week) overlap and double-count when merged; they are available as a
+replay for comparison.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def weekly_posts_calendar(spark: SparkSession, root: str) -> DataFrame:
     return calendar_posts(read_table(spark, root, "activity"))
 
 
-# ------------------------------------------------------------ original snapshots
+# ------------------------------------------------------------ trailing snapshots
 
 def last_runs_per_week(first_run: int, last_run: int) -> list[tuple[str, int]]:
     """For daily runs at each UTC midnight from ``first_run`` to ``last_run``,
@@ -78,7 +79,7 @@ def last_runs_per_week(first_run: int, last_run: int) -> list[tuple[str, int]]:
 
 def trailing_snapshots(spark: SparkSession, activity: DataFrame, first_run: int = TRAILING_FIRST_RUN,
                        last_run: int = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
-    """Replay of the original daily snapshots: each week keeps the summary of
+    """Replay of trailing daily snapshots: each week keeps the summary of
     the seven days before its last run.
 
     The runs form a tiny table (one row per week), broadcast for a range
@@ -93,7 +94,7 @@ def trailing_snapshots(spark: SparkSession, activity: DataFrame, first_run: int
 
 
 def weekly_trailing_students(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """The original weekly student snapshots, replayed from the first run to ``as_of``."""
+    """Trailing weekly student snapshots, replayed from the first run to ``as_of``."""
     return trailing_snapshots(spark, read_table(spark, root, "activity"), TRAILING_FIRST_RUN, as_of)
 
 

@@ -1,4 +1,4 @@
-"""The three metrics on hand-built rows: the original 23-row scenario, then
+"""The three metrics on hand-built rows: a 23-row campus scenario, then
 nulls, repeats and cancellations."""
 
 from __future__ import annotations
