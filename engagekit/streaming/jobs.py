@@ -30,12 +30,19 @@ def activity_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
     return reader.parquet(folder)
 
 
-def run_aggregate(stream: DataFrame, sink_path: str, checkpoint: str, keys: list[str]) -> BatchTable:
+def run_aggregate(stream: DataFrame, sink_path: str, checkpoint: str, keys: list[str],
+                  after_batch: Callable[[DataFrame, int, BatchTable], None] | None = None) -> BatchTable:
     """Run an update-mode aggregate until caught up; each batch's changed rows
-    go to a ``BatchTable`` keyed by ``keys``."""
+    go to a ``BatchTable`` keyed by ``keys``, then ``after_batch`` runs."""
     table = BatchTable(sink_path, keys)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        table.write(df, batch_id)
+        if after_batch is not None:
+            after_batch(df, batch_id, table)
+
     query = (stream.writeStream.outputMode("update")
-                   .foreachBatch(lambda df, batch_id: table.write(df, batch_id))
+                   .foreachBatch(handle)
                    .option("checkpointLocation", checkpoint)
                    .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -54,17 +61,39 @@ STREAMS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] = {
 }
 
 
+def rank_touched_windows(ranked_path: str) -> Callable[[DataFrame, int, BatchTable], None]:
+    """Sink-side ranking: after a batch, re-rank every window the batch
+    changed, from the current state, and replace those windows' partitions of
+    the ranked leaderboard (dynamic overwrite by ``window_start``)."""
+
+    def rank(batch: DataFrame, batch_id: int, table: BatchTable) -> None:
+        spark = batch.sparkSession
+        touched = batch.select("window_start").distinct()
+        current = table.read_current(spark).join(touched, "window_start", "left_semi")
+        (ranked_windows(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("window_start").parquet(ranked_path))
+
+    return rank
+
+
 def run_activity_stream(spark: SparkSession, kind: str, folder: str, work_root: str,
                         file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Run one of the activity streams over ``folder`` and return its current
     result.  ``work_root`` holds the checkpoint and the sink; run again with
-    the same ``work_root`` to resume."""
+    the same ``work_root`` to resume.  The rolling leaderboard also keeps a
+    ranked copy of every window under ``work_root/ranked``."""
     build, keys = STREAMS[kind]
     stream = build(activity_stream(spark, folder, file_glob, files_per_batch))
-    table = run_aggregate(stream, f"{work_root}/sink", f"{work_root}/checkpoint", keys)
+    after = rank_touched_windows(f"{work_root}/ranked") if kind == "rolling_scores" else None
+    table = run_aggregate(stream, f"{work_root}/sink", f"{work_root}/checkpoint", keys, after)
     return table.read_current(spark)
 
 
+def ranked_leaderboards(spark: SparkSession, work_root: str) -> DataFrame:
+    """The sink-side ranked leaderboard of every window of a rolling stream."""
+    return spark.read.parquet(f"{work_root}/ranked")
+
+
 def ranked_windows(scores: DataFrame) -> DataFrame:
     """Sink-side leaderboard of every window: rank by score then user id.
 

@@ -63,3 +63,15 @@ def test_ingest_stream_restart_loses_and_repeats_nothing(spark, data_dir):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.groupBy("source_file", "seq").count().where("count > 1").count() == 0
+
+
+def test_rolling_stream_ranks_on_the_sink_side(spark, data_dir):
+    from engagekit.streaming.jobs import ranked_leaderboards, ranked_windows
+    activity = read_table(spark, os.path.join(data_dir, "sf0.001"), "activity")
+    arrive = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split(spark, activity, arrive, 3)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    scores = run_activity_stream(spark, "rolling_scores", arrive, work, files_per_batch=1)
+    ranked = ranked_leaderboards(spark, work).select("window_start", "user_id", "total_score", "rank")
+    expect = ranked_windows(scores).select("window_start", "user_id", "total_score", "rank")
+    assert ranked.exceptAll(expect).count() == 0 and expect.exceptAll(ranked).count() == 0
