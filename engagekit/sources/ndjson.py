@@ -119,41 +119,43 @@ def without_condemned_segments(parsed: DataFrame) -> DataFrame:
     return parsed.join(bad, "source_file", "left_anti")
 
 
-def _object_lines(content, name):
-    """Lines of one object's bytes: gunzipped when the name ends in .gz.
+def _lines_udf():
+    """Arrow-batched decoder of whole objects into their lines.
 
-    An object that is not gzip, or is empty, gives no lines; a truncated
-    gzip object gives the lines before the damage.
+    Everything it needs is defined inside it, so it is shipped to the
+    workers by value and runs wherever they start.  An object that is not
+    gzip, or is empty, gives no lines; a truncated gzip object gives the
+    lines before the damage.
     """
-    import zlib
-
-    if content is None or len(content) == 0:
-        return []
-    data = bytes(content)
-    if name.endswith(".gz"):
-        out = []
-        try:
-            d = zlib.decompressobj(wbits=31)
-            while data:
-                out.append(d.decompress(data))
-                data = d.unused_data
-                if data:
-                    d = zlib.decompressobj(wbits=31)
-        except zlib.error:
-            pass
-        data = b"".join(out)
-        if not data:
-            return []
-    text = data.decode("utf-8", errors="replace")
-    if text.endswith("\n"):
-        text = text[:-1]
-    return [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
-
 
-def _lines_udf():
     @F.pandas_udf("array<string>")
     def object_lines(content: pd.Series, name: pd.Series) -> pd.Series:
-        return pd.Series([_object_lines(c, n) for c, n in zip(content, name)])
+        import zlib
+
+        def lines(raw, object_name):
+            if raw is None or len(raw) == 0:
+                return []
+            data = bytes(raw)
+            if object_name.endswith(".gz"):
+                parts = []
+                try:
+                    d = zlib.decompressobj(wbits=31)
+                    while data:
+                        parts.append(d.decompress(data))
+                        data = d.unused_data
+                        if data:
+                            d = zlib.decompressobj(wbits=31)
+                except zlib.error:
+                    pass
+                data = b"".join(parts)
+                if not data:
+                    return []
+            text = data.decode("utf-8", errors="replace")
+            if text.endswith("\n"):
+                text = text[:-1]
+            return [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+
+        return pd.Series([lines(c, n) for c, n in zip(content, name)])
 
     return object_lines
 
