@@ -98,9 +98,14 @@ class SummaryStore:
 
     def seed(self, students: DataFrame, events: DataFrame, posts: DataFrame,
              writes: DataFrame | None = None) -> None:
-        """Load existing summaries (and their write log) into an empty store."""
+        """Load existing summaries (and their write log) into an empty store.
+
+        Every loaded week has rows, so the tables are appended as they are.
+        """
         for name, df in (("students", students), ("events", events), ("posts", posts)):
-            self.replace_weeks(name, df, None, log=False)
+            schema = WEEK_SCHEMAS[name]
+            rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            rows.write.mode("append").partitionBy("week_key").parquet(self.path(name))
         if writes is not None:
             writes.select("summary", "week_key", "written_at").write.mode("append").parquet(self.path("writes"))
 
