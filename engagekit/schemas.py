@@ -6,7 +6,6 @@ become empty DataFrames with the full schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 ACTIVITY = T.StructType([
@@ -82,8 +81,3 @@ REJECTS = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
 ])
-
-
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame that still carries its full schema."""
-    return spark.createDataFrame([], schema)

@@ -22,10 +22,10 @@ all of them except a missing or null timestamp.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.schemas import ACTIVITY_COLUMNS, ENVELOPE_DDL, PAYLOAD_DDL
+from engagekit.schemas import ENVELOPE_DDL, PAYLOAD_DDL
 
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
@@ -179,13 +179,3 @@ def read_segment_lines(spark: SparkSession, path: str, glob: str = "segment_*.gz
     names match ``glob``, one row per line with its 1-based number."""
     objects = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     return lines_from_objects(objects.select("path", "content"))
-
-
-def decoded_columns() -> list[str]:
-    """Column order of decoded activity rows."""
-    return list(ACTIVITY_COLUMNS)
-
-
-def is_strict_string(c: Column) -> Column:
-    """True when a payload text has no non-string value for a string field."""
-    return ~c.rlike(_NON_STRING_FIELD)

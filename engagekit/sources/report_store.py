@@ -24,12 +24,17 @@ INDEX = "_published"
 def publish(spark: SparkSession, sections: dict[str, DataFrame], root: str, run_date: str) -> DataFrame:
     """Write the sections of one run, then index them; returns the index rows."""
     root = root.rstrip("/")
-    entries = []
+    schemas = {}
+    counted = None
     for name, df in sections.items():
         path = f"{root}/{name}/run_date={run_date}"
         df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-        rows = spark.read.schema(df.schema).json(path).count()
-        entries.append((run_date, name, int(rows), json.dumps(df.schema.jsonValue())))
+        schemas[name] = json.dumps(df.schema.jsonValue())
+        rows = spark.read.schema(df.schema).json(path).groupBy().count().select(
+            F.lit(name).alias("section"), F.col("count").alias("rows"))
+        counted = rows if counted is None else counted.unionByName(rows)
+    # Row counts of what was written, read back in one job.
+    entries = [(run_date, r["section"], int(r["rows"]), schemas[r["section"]]) for r in counted.collect()]
     index = spark.createDataFrame(entries, "run_date string, section string, rows long, schema string")
     index = index.withColumn("published_at", F.current_timestamp())
     index.write.mode("append").parquet(f"{root}/{INDEX}")

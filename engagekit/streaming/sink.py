@@ -26,7 +26,7 @@ class BatchTable:
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("batch_id").parquet(self.path))
 
-    def read_all(self, spark: SparkSession, schema=None) -> DataFrame | None:
+    def read_all(self, spark: SparkSession) -> DataFrame | None:
         try:
             df = spark.read.parquet(self.path)
         except Exception as exc:
