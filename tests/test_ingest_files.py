@@ -86,3 +86,22 @@ def test_lookback_pruning_and_status(spark):
     assert st["segment_1706600300_w6.log.gz"] == "no_rows"
     assert st.get("segment_1706600200_w5.log.gz", "no_rows") == "no_rows"
     assert st["segment_1706600000_w1.log.gz"] == "read"
+
+
+def test_union_aligns_by_name_and_keeps_repeats(spark):
+    from engagekit.plans.ingest import union_sources
+    a = spark.createDataFrame([(1, "like", "ios-1"), (1, "like", "ios-1")], "server_timestamp long, event_type string, client string")
+    b = spark.createDataFrame([("view_post", 2)], "event_type string, server_timestamp long")
+    rows = sorted(union_sources(a, b).collect(), key=lambda r: r.server_timestamp)
+    assert [(r.server_timestamp, r.event_type, r.client) for r in rows] == [
+        (1, "like", "ios-1"), (1, "like", "ios-1"), (2, "view_post", None)]
+
+
+def test_category_views_partition_the_rows(spark):
+    from engagekit.config import CATEGORY_TYPES
+    from engagekit.operators.traffic import category_view
+    from tests.rows import activity
+    df = activity(spark, [("like", "P1", "A", None), ("rsvp_click", "E1", "A", None), ("check_rank", None, "A", None),
+                          ("session_end", None, "A", None), ("app_open", None, "A", None), ("Like", "P1", "A", None)])
+    sizes = {c: category_view(df, c).count() for c in list(CATEGORY_TYPES) + ["other"]}
+    assert sizes == {"posts": 1, "events": 1, "feed_ui": 1, "sessions": 1, "other": 2}
