@@ -81,7 +81,7 @@ def rollup_skip_invalid(spark: SparkSession, root: str) -> DataFrame:
     weeks = read_table(spark, root, "week_students")
     keys = [r[0] for r in weeks.select("week_key").distinct().collect()]
     per_week = [weeks.where(F.col("week_key").eqNullSafe(F.lit(k))) for k in keys]
-    unusable = [weeks.limit(0), weeks.drop("attended_event_ids"), None]
+    unusable = [spark.createDataFrame([], weeks.schema), weeks.drop("attended_event_ids"), None]
     return rollups.student_rollup(*per_week, *unusable)
 
 
