@@ -77,13 +77,16 @@ def rank_touched_windows(ranked_path: str) -> Callable[[DataFrame, int, BatchTab
 
 
 def run_activity_stream(spark: SparkSession, kind: str, folder: str, work_root: str,
-                        file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+                        file_glob: str = "*.parquet", files_per_batch: int | None = None,
+                        lateness: str = aggregates.DEFAULT_LATENESS) -> DataFrame:
     """Run one of the activity streams over ``folder`` and return its current
     result.  ``work_root`` holds the checkpoint and the sink; run again with
-    the same ``work_root`` to resume.  The rolling leaderboard also keeps a
-    ranked copy of every window under ``work_root/ranked``."""
+    the same ``work_root`` to resume.  ``lateness`` is the watermark delay:
+    it bounds the state kept and how late a row may arrive and still count.
+    The rolling leaderboard also keeps a ranked copy of every window under
+    ``work_root/ranked``."""
     build, keys = STREAMS[kind]
-    stream = build(activity_stream(spark, folder, file_glob, files_per_batch))
+    stream = build(activity_stream(spark, folder, file_glob, files_per_batch), lateness)
     after = rank_touched_windows(f"{work_root}/ranked") if kind == "rolling_scores" else None
     table = run_aggregate(stream, f"{work_root}/sink", f"{work_root}/checkpoint", keys, after)
     return table.read_current(spark)
