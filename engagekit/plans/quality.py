@@ -7,6 +7,9 @@
   the streaming watermark and the ingest look-back.
 * ``duplicate_lines`` - segments whose lines appear more than once (a
   re-uploaded segment), with the number of repeated rows.
+* ``writer_health`` - per log writer and UTC day of the segment name, the
+  objects listed, empty ones, lines, accepted and rejected lines and the
+  reject rate, for watching the writers that feed the ingest.
 
 All three aggregate in two levels, first by ``(key, user)`` or
 ``(segment, line)``, so a hot event or a huge segment is spread over the
@@ -24,7 +27,8 @@ from engagekit.functions.numeric import guarded_ratio
 from engagekit.functions.timecols import epoch_seconds, utc_day
 from engagekit.operators.activity import trailing
 from engagekit.session import read_table
-from engagekit.sources.segments import name_epoch
+from engagekit.sources.ndjson import parse_lines
+from engagekit.sources.segments import is_segment_name, name_epoch
 
 
 def funnel(activity: DataFrame) -> DataFrame:
@@ -84,6 +88,43 @@ def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     return repeated_lines(read_table(spark, root, "activity"))
 
 
+def writer_of(name: str = "file_name") -> F.Column:
+    """The writer in a segment name: the text after the epoch up to the next
+    '.', e.g. ``n000-1`` in ``segment_1706576400_n000-1.log.gz``."""
+    return F.regexp_extract(F.col(name), r"^segment_[^_.]*_([^.]*)", 1)
+
+
+def writer_status(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per writer and UTC day of the segment epoch: objects, empty objects,
+    lines, accepted and rejected lines and the reject rate (percent of
+    non-blank lines), over every listed segment object."""
+    segs = listing.where(is_segment_name("file_name")).select(
+        "file_name", writer_of().alias("writer"),
+        utc_day(name_epoch("file_name")).alias("day"), "size_bytes")
+    parsed = parse_lines(lines.join(segs.select(F.col("file_name").alias("source_file")),
+                                    "source_file", "left_semi"))
+    per_file = parsed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(F.col("status") == "blank").alias("_blank"),
+        F.count_if(F.col("status") == "accepted").alias("_acc"),
+        F.count_if(F.col("status") == "rejected").alias("_rej"))
+    joined = segs.join(per_file.withColumnRenamed("source_file", "file_name"), "file_name", "left")
+    out = joined.groupBy("writer", "day").agg(
+        F.count(F.lit(1)).alias("objects"),
+        F.count_if(F.col("size_bytes") == 0).cast("long").alias("empty_objects"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("lines"),
+        F.coalesce(F.sum("_acc"), F.lit(0)).cast("long").alias("accepted"),
+        F.coalesce(F.sum("_rej"), F.lit(0)).cast("long").alias("rejected"),
+        F.coalesce(F.sum("_blank"), F.lit(0)).cast("long").alias("_blank"))
+    rate = guarded_ratio(F.col("rejected"), F.col("lines") - F.col("_blank"), 1, percent=True)
+    return out.withColumn("reject_rate_pct", rate).drop("_blank")
+
+
+def writer_health(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest health per log writer and day."""
+    return writer_status(read_table(spark, root, "segment_files"), read_table(spark, root, "log_lines"))
+
+
 # Reference SQL (DuckDB).
 
 EVENT_FUNNEL_SQL = """
@@ -120,3 +161,26 @@ with l as (select source_file, seq, count(*) as n from activity group by source_
 select source_file, sum(n)::bigint as rows, count(*)::bigint as lines, sum(n - 1)::bigint as repeated_rows
 from l group by source_file having sum(n - 1) > 0
 """
+
+
+def writer_health_sql(classified_lines_sql: str) -> str:
+    """Reference SQL of ``writer_health`` over the line classification SQL."""
+    return """
+with segs as (select file_name, regexp_extract(file_name, '^segment_[^_.]*_([^.]*)', 1) as writer,
+    case when regexp_matches(regexp_extract(file_name, '^[^_]*_([^_.]*)', 1), '^[0-9]+$')
+         then cast(to_timestamp(try_cast(regexp_extract(file_name, '^[^_]*_([^_.]*)', 1) as bigint)) as date)
+    end as day, size_bytes
+  from segment_files where starts_with(file_name, 'segment_') and ends_with(file_name, '.gz')),
+c as (select source_file, count(*) as n, count(*) filter (where status = 'blank') as b,
+    count(*) filter (where status = 'accepted') as a, count(*) filter (where status = 'rejected') as r
+  from (""" + classified_lines_sql + """) group by source_file),
+w as (select writer, day, count(*) as objects, count(*) filter (where size_bytes = 0) as empty_objects,
+    coalesce(sum(n), 0) as lines, coalesce(sum(a), 0) as accepted, coalesce(sum(r), 0) as rejected,
+    coalesce(sum(b), 0) as blank
+  from segs left join c on c.source_file = segs.file_name group by writer, day)
+select writer, day, objects::bigint as objects, empty_objects::bigint as empty_objects, lines::bigint as lines,
+  accepted::bigint as accepted, rejected::bigint as rejected,
+  case when lines - blank > 0 then round_even(rejected::double / (lines - blank) * 100 * 10, 0) / 10
+       else 0.0 end as reject_rate_pct
+from w
+"""
