@@ -7,6 +7,8 @@
   the streaming watermark and the ingest look-back.
 * ``duplicate_lines`` - segments whose lines appear more than once (a
   re-uploaded segment), with the number of repeated rows.
+* ``year_changes`` - students whose college year changed from one stored
+  week to a later one, with every value and the number of changes.
 * ``writer_health`` - per log writer and UTC day of the segment name, the
   objects listed, empty ones, lines, accepted and rejected lines and the
   reject rate, for watching the writers that feed the ingest.
@@ -18,7 +20,7 @@ shuffle before the per-key totals are taken.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagekit.config import (ATTEND_TYPE, DEFAULT_AS_OF, EVENT_METRIC_TYPES, EVENT_VIEW_TYPE,
@@ -88,6 +90,29 @@ def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     return repeated_lines(read_table(spark, root, "activity"))
 
 
+def changed_years(weeks: DataFrame) -> DataFrame:
+    """Students whose non-null year differs between consecutive weeks that
+    carry one: the changes, the sorted distinct years, and the latest year.
+
+    The window is partitioned by user, so each task orders one student's
+    weeks (a handful of rows), never the whole table.
+    """
+    known = weeks.where(F.col("college_year").isNotNull() & F.col("user_id").isNotNull())
+    by_user = Window.partitionBy("user_id").orderBy("week_key")
+    marked = known.withColumn("_prev", F.lag("college_year").over(by_user))
+    out = marked.groupBy("user_id").agg(
+        F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("college_year"))).cast("long")
+        .alias("changes"),
+        F.array_sort(F.collect_set("college_year")).alias("years"),
+        F.max(F.struct("week_key", "college_year")).getField("college_year").alias("latest_year"))
+    return out.where(F.col("changes") > 0)
+
+
+def year_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Students whose college year changed between stored weeks."""
+    return changed_years(read_table(spark, root, "week_students"))
+
+
 def writer_of(name: str = "file_name") -> F.Column:
     """The writer in a segment name: the text after the epoch up to the next
     '.', e.g. ``n000-1`` in ``segment_1706576400_n000-1.log.gz``."""
@@ -145,6 +170,16 @@ select target_id, viewers::bigint as viewers, rsvpers::bigint as rsvpers, attend
 from e
 """
 
+YEAR_CHANGES_SQL = """
+with k as (select user_id, week_key, college_year,
+    lag(college_year) over (partition by user_id order by week_key) as prev
+  from week_students where college_year is not null and user_id is not null),
+u as (select user_id, count(*) filter (where prev is not null and prev <> college_year) as changes,
+    list_sort(list(distinct college_year)) as years, arg_max(college_year, week_key) as latest_year
+  from k group by user_id)
+select user_id, changes::bigint as changes, years, latest_year from u where changes > 0
+"""
+
 LATE_ARRIVALS_SQL = """
 with r as (select case when server_timestamp > 100000000000 then server_timestamp // 1000
                        else server_timestamp end as sec,
