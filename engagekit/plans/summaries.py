@@ -124,6 +124,27 @@ def summary_backfill(spark: SparkSession, root: str, store_root: str | None = No
     return SummaryStore(spark, store_root).read("students")
 
 
+def summary_roundtrip(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write the three weekly summaries of the activity history to a store and
+    read them back: rows computed and rows read per summary and week."""
+    store_root = store_root or fresh_work_dir(spark, "summaries")
+    activity = read_table(spark, root, "activity")
+    write_all_weeks(spark, activity, store_root)
+    store = SummaryStore(spark, store_root)
+    computed = {"students": calendar_students(activity), "events": calendar_events(activity),
+                "posts": calendar_posts(activity)}
+    out = None
+    for name, df in computed.items():
+        written = df.groupBy("week_key").agg(F.count(F.lit(1)).alias("rows_written"))
+        read = store.read(name).groupBy("week_key").agg(F.count(F.lit(1)).alias("rows_read"))
+        part = written.join(read, "week_key", "full").select(
+            F.lit(name).alias("summary"), "week_key",
+            F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
+            F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def recent_weeks(as_of: int) -> tuple[list[str], int, int]:
     """The ISO week of ``as_of`` and the one before, with their time range."""
     day = _dt.datetime.fromtimestamp(int(as_of), tz=_dt.timezone.utc).date()
@@ -236,3 +257,11 @@ select to_timestamp(e) as window_end, user_id, coalesce(yr, 'Alumni') as college
   (15 * attend_count + 5 * post_count + like_count)::bigint as total_score
 from a
 """
+
+SUMMARY_ROUNDTRIP_SQL = (
+    "select 'students' as summary, week_key, count(*)::bigint as rows_written, count(*)::bigint as rows_read "
+    "from (" + WEEKLY_STUDENTS_CALENDAR_SQL + ") group by week_key union all "
+    "select 'events', week_key, count(*)::bigint, count(*)::bigint from (" + WEEKLY_EVENTS_CALENDAR_SQL
+    + ") group by week_key union all "
+    "select 'posts', week_key, count(*)::bigint, count(*)::bigint from (" + WEEKLY_POSTS_CALENDAR_SQL
+    + ") group by week_key")
