@@ -118,7 +118,7 @@ def document(sections: dict[str, DataFrame], as_of: int) -> DataFrame:
     m_po = part(sections["monthly_posts"], post_order(), TOP_POSTS, "m_posts")
     win = part(sections["post_of_the_month"], post_order(), 1, "winner")
     one = lb.crossJoin(w_ev).crossJoin(w_po).crossJoin(m_st).crossJoin(m_ev).crossJoin(m_po).crossJoin(win)
-    stamp = F.date_format(F.timestamp_seconds(F.lit(int(as_of))), "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
+    stamp = F.lit(_dt.datetime.fromtimestamp(int(as_of), tz=_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S+00:00"))
     doc = one.select(
         stamp.alias("last_updated"), "student_leaderboard",
         F.struct(F.col("w_events").alias("events"), F.col("w_posts").alias("posts")).alias("weekly"),

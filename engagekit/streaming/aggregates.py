@@ -91,7 +91,8 @@ def weekly_student_summary(activity: DataFrame, lateness: str = DEFAULT_LATENESS
     """The mergeable student summary per tumbling ISO week (Monday to Monday)."""
     rows = timed(activity, lateness).where(F.col("user_id").isNotNull())
     agg = rows.groupBy(F.window("ts", WEEK, WEEK, MONDAY_OFFSET).alias("w"), "user_id").agg(*_student_aggs())
-    return agg.select(iso_week_key_of_date(F.to_date(F.col("w.start"))).alias("week_key"), "user_id",
+    week = iso_week_key_of_date(utc_day(F.unix_seconds(F.col("w.start"))))
+    return agg.select(week.alias("week_key"), "user_id",
                       "college_year", F.array_sort("_ids").alias("attended_event_ids"),
                       "post_count", "like_count")
 
