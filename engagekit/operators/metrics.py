@@ -7,10 +7,10 @@ columns (a week key, a window) so many periods come out of one pass.
 
 Scale notes.  Counters are conditional counts, which Spark aggregates partially
 on the map side, so a hot key (a campus-wide event, a very active account)
-sends one partial row per task.  Distinct id sets are built from distinct
-``(key, id)`` pairs first: that shuffle hashes on both columns, so a hot key is
-spread over all reducers, and the final set of each key receives every id
-exactly once instead of one partial set per map task.
+sends one partial row per task.  Attendee sets are built in two aggregation
+levels, first by ``(event, user)``: that shuffle hashes on both columns, so a
+hot event is spread over all reducers, and the final set of each event
+receives every user exactly once instead of one partial set per map task.
 """
 
 from __future__ import annotations
@@ -54,23 +54,6 @@ def latest_year(seconds: Column | None = None) -> Column:
     return F.max(key).getField("y")
 
 
-def distinct_id_sets(df: DataFrame, keys: Sequence[str], id_col: str, out: str) -> DataFrame:
-    """One row per key with the sorted distinct non-null ids of ``id_col``.
-
-    Deduplicates ``(keys, id)`` pairs before grouping by the keys, so the hot
-    keys are spread over the first shuffle and each final set is built from
-    unique ids only.  Returns ``keys + [out]``.
-    """
-    keys = list(keys)
-    pairs = df.where(F.col(id_col).isNotNull()).select(*keys, F.col(id_col).alias("_id")).distinct()
-    return pairs.groupBy(*keys).agg(F.array_sort(F.collect_list("_id")).alias(out))
-
-
-def _attach_sets(counters: DataFrame, sets: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
-    joined = counters.join(sets, on=list(keys), how="left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>")))
-
-
 # ---------------------------------------------------------------- students
 
 def accumulate_students(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

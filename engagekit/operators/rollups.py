@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.config import UNKNOWN_YEAR
-from engagekit.operators.metrics import (distinct_id_sets, finalize_events,
+from engagekit.operators.metrics import (finalize_events,
                                          finalize_posts, finalize_students)
 
 log = logging.getLogger(__name__)
@@ -107,17 +107,23 @@ def student_rollup_year_filled(weeks: DataFrame) -> DataFrame:
 def merge_events(weeks: DataFrame) -> DataFrame:
     """Merge event summaries: summed counters and the union of attendees.
 
-    Attendee lists are exploded and deduplicated as ``(event, user)`` pairs
-    before they are gathered again, so a campus-wide event with a very long
-    list is spread over the shuffle and its final list holds each user once.
+    One scan, two aggregation levels.  Each weekly list is exploded; the
+    week's counters ride on its first element (or on the single null row of
+    an empty list), so they are counted once.  The first level groups by
+    ``(event, user)``, which deduplicates attendees and spreads a
+    campus-wide event over the shuffle; the second sums the counters and
+    gathers the now unique users of each event.
     """
-    counters = weeks.groupBy("target_id").agg(F.sum("views").cast("long").alias("views"),
-                                              F.sum("total_rsvps").cast("long").alias("total_rsvps"))
-    ids = weeks.select("target_id", F.explode("attendee_user_ids").alias("user_id"))
-    sets = distinct_id_sets(ids, ["target_id"], "user_id", "attendee_user_ids")
-    joined = counters.join(sets, "target_id", "left")
-    return joined.withColumn("attendee_user_ids",
-                             F.coalesce("attendee_user_ids", F.array().cast("array<string>")))
+    exploded = weeks.select("target_id", "views", "total_rsvps",
+                            F.posexplode_outer("attendee_user_ids").alias("_pos", "_user"))
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    pairs = exploded.groupBy("target_id", "_user").agg(
+        F.sum(F.when(first, F.col("views")).otherwise(F.lit(0))).alias("_views"),
+        F.sum(F.when(first, F.col("total_rsvps")).otherwise(F.lit(0))).alias("_rsvps"))
+    return pairs.groupBy("target_id").agg(
+        F.sum("_views").cast("long").alias("views"),
+        F.sum("_rsvps").cast("long").alias("total_rsvps"),
+        F.array_sort(F.collect_list("_user")).alias("attendee_user_ids"))
 
 
 def event_rollup(*summaries: DataFrame | None) -> DataFrame | None:

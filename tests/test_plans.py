@@ -32,3 +32,8 @@ def test_event_metric_scans_once(spark, data_dir):
 def test_top_n_is_a_top_k(spark, data_dir):
     plan = _plan(monthly.top_posts(spark, os.path.join(data_dir, "sf0.01")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_event_merge_scans_once(spark, data_dir):
+    plan = _plan(monthly.event_rollup(spark, os.path.join(data_dir, "sf0.01")))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
