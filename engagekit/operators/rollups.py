@@ -149,33 +149,40 @@ def post_rollup(*summaries: DataFrame | None) -> DataFrame | None:
     return finalize_posts(merge_posts(weeks))
 
 
+def _exploded_weeks(weeks: DataFrame) -> DataFrame:
+    """One row per attendee of each weekly row (one null row for an empty
+    list), with ``_first`` marking the row that carries the week's counters."""
+    exploded = weeks.select("target_id", "views", "total_rsvps",
+                            F.posexplode_outer("attendee_user_ids").alias("_pos", "_user"))
+    return exploded.withColumn("_first", F.col("_pos").isNull() | (F.col("_pos") == 0))
+
+
 def event_attendance_counts(weeks: DataFrame) -> DataFrame:
     """Exact multi-week attendance per event without building attendee lists.
 
-    Distinct ``(event, user)`` pairs are counted per event; no list of users
-    is ever held for one event, so the largest event costs no more memory
-    than any other.
+    One scan, two aggregation levels: by ``(event, user)``, then per event a
+    count of the distinct users.  No list of users is ever held for one
+    event, so the largest event costs no more memory than any other.
     """
-    counters = weeks.groupBy("target_id").agg(F.count(F.lit(1)).alias("weeks"),
-                                              F.sum("views").cast("long").alias("views"),
-                                              F.sum("total_rsvps").cast("long").alias("total_rsvps"))
-    pairs = (weeks.select("target_id", F.explode("attendee_user_ids").alias("user_id"))
-                  .where(F.col("user_id").isNotNull()).distinct())
-    counts = pairs.groupBy("target_id").agg(F.count(F.lit(1)).alias("actual_attended"))
-    out = counters.join(counts, "target_id", "left")
-    return out.select("target_id", "weeks", "views", "total_rsvps",
-                      F.coalesce("actual_attended", F.lit(0)).cast("long").alias("actual_attended"))
+    first = F.col("_first")
+    pairs = _exploded_weeks(weeks).groupBy("target_id", "_user").agg(
+        F.count_if(first).alias("_weeks"),
+        F.sum(F.when(first, F.col("views")).otherwise(F.lit(0))).alias("_views"),
+        F.sum(F.when(first, F.col("total_rsvps")).otherwise(F.lit(0))).alias("_rsvps"))
+    return pairs.groupBy("target_id").agg(
+        F.sum("_weeks").cast("long").alias("weeks"),
+        F.sum("_views").cast("long").alias("views"),
+        F.sum("_rsvps").cast("long").alias("total_rsvps"),
+        F.count("_user").cast("long").alias("actual_attended"))
 
 
 def approx_event_attendance(weeks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate multi-week distinct attendees per event with HyperLogLog++.
 
-    The sketch has a fixed size per event whatever the event's size, and its
+    One scan and one aggregate: the sketch has a fixed size per event
+    whatever the event's size, merges partially on the map side, and its
     result does not depend on row or week order.
     """
-    ids = weeks.select("target_id", F.explode_outer("attendee_user_ids").alias("user_id"))
-    rows = weeks.groupBy("target_id").agg(F.count(F.lit(1)).alias("exact_weeks"))
-    est = ids.groupBy("target_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_attended"))
-    return rows.join(est, "target_id", "left").select(
-        "target_id", "exact_weeks", F.coalesce("approx_attended", F.lit(0.0)).alias("approx_attended"))
+    return _exploded_weeks(weeks).groupBy("target_id").agg(
+        F.count_if(F.col("_first")).cast("long").alias("exact_weeks"),
+        F.approx_count_distinct("_user", rsd).cast("double").alias("approx_attended"))
