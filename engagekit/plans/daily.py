@@ -58,7 +58,7 @@ def run_daily(spark: SparkSession, *, lines: DataFrame, listing: DataFrame, acti
     purge_stale_weeks(spark, summary_root, keep)
 
     summaries = SummaryStore(spark, summary_root)
-    previous = report_store.read_sections(spark, reports_root, SECTIONS)
+    previous = report_store.read_sections(spark, reports_root, SECTIONS, before=run_date(as_of))
     monthly, _ = refresh_monthly(summaries.read("students"), summaries.read("events"),
                                  summaries.read("posts"), summaries.writes(), previous, as_of)
     sections = report_sections(trailing(recent, as_of, days), monthly, users, events_dim, posts_dim)

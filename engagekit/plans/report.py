@@ -158,7 +158,8 @@ def monthly_refresh(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                     reports_root: str | None = None) -> DataFrame:
     """Monthly students after the refresh decision, with ``refreshed`` telling
     whether they were recomputed or carried from the last publication."""
-    previous = report_store.read_sections(spark, reports_root, SECTIONS) if reports_root else None
+    previous = (report_store.read_sections(spark, reports_root, SECTIONS, before=run_date(as_of))
+                if reports_root else None)
     tables, refreshed = refresh_monthly(read_table(spark, root, "week_students"),
                                         read_table(spark, root, "week_events"),
                                         read_table(spark, root, "week_posts"),

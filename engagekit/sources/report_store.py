@@ -41,14 +41,17 @@ def publish(spark: SparkSession, sections: dict[str, DataFrame], root: str, run_
     return index.select("run_date", "section", "rows", "published_at")
 
 
-def latest_run(spark: SparkSession, root: str, sections: list[str]) -> str | None:
-    """The newest run date whose index lists every wanted section."""
+def latest_run(spark: SparkSession, root: str, sections: list[str], before: str | None = None) -> str | None:
+    """The newest run date whose index lists every wanted section; with
+    ``before``, the newest one earlier than that date."""
     try:
         index = spark.read.parquet(f"{root.rstrip('/')}/{INDEX}")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         return None
+    if before is not None:
+        index = index.where(F.col("run_date") < before)
     done = (index.where(F.col("section").isin(sections)).groupBy("run_date")
                  .agg(F.count_distinct("section").alias("n")).where(F.col("n") == len(sections))
                  .agg(F.max("run_date")).collect())
@@ -56,14 +59,17 @@ def latest_run(spark: SparkSession, root: str, sections: list[str]) -> str | Non
 
 
 def read_sections(spark: SparkSession, root: str, sections: list[str],
-                  run_date: str | None = None) -> dict[str, DataFrame] | None:
-    """Sections of the latest complete publication (or of ``run_date``).
+                  run_date: str | None = None, before: str | None = None) -> dict[str, DataFrame] | None:
+    """Sections of the latest complete publication (or of ``run_date``, or
+    the latest one earlier than ``before``).
 
     A section that cannot be read counts as empty.  Returns None when nothing
-    complete has been published.
+    complete has been published.  A run that carries sections forward reads
+    them with ``before`` set to its own date, so it never reads a folder it is
+    about to overwrite, and running the same date again gives the same output.
     """
     root = root.rstrip("/")
-    run_date = run_date or latest_run(spark, root, sections)
+    run_date = run_date or latest_run(spark, root, sections, before)
     if run_date is None:
         return None
     index = spark.read.parquet(f"{root}/{INDEX}").where(F.col("run_date") == run_date)

@@ -74,3 +74,25 @@ def test_nothing_published_reads_as_none(spark):
     assert report_store.read_sections(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), SECTIONS) is None
     assert dt.date(2024, 1, 31).isoformat() == "2024-01-31"
     assert SUMMARY_WRITES.fieldNames() == ["summary", "week_key", "written_at"]
+
+
+def test_daily_run_is_repeatable(spark, data_dir):
+    from engagekit.plans.daily import run_daily
+
+    root = os.path.join(data_dir, "sf0.001")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = SummaryStore(spark, f"{base}/summaries")
+    store.seed(read_table(spark, root, "week_students"), read_table(spark, root, "week_events"),
+               read_table(spark, root, "week_posts"), read_table(spark, root, "summary_writes"))
+    args = dict(lines=read_table(spark, root, "log_lines"), listing=read_table(spark, root, "segment_files"),
+                activity=read_table(spark, root, "activity"), users=read_table(spark, root, "app_users"),
+                events_dim=read_table(spark, root, "campus_events"), posts_dim=read_table(spark, root, "feed_posts"),
+                ingest_root=f"{base}/ingest", summary_root=store.root, reports_root=f"{base}/reports",
+                work_root=f"{base}/work", as_of=AS_OF)
+    first = {r.section: r.rows for r in run_daily(spark, **args).collect()}
+    students = sorted(store.read("students").collect())
+    second = {r.section: r.rows for r in run_daily(spark, **args).collect()}
+    assert first == second and set(first) == set(SECTIONS)
+    assert sorted(store.read("students").collect()) == students
+    back = report_store.read_sections(spark, f"{base}/reports", SECTIONS)
+    assert {k: v.count() for k, v in back.items()} == first
