@@ -96,3 +96,22 @@ def test_daily_run_is_repeatable(spark, data_dir):
     assert sorted(store.read("students").collect()) == students
     back = report_store.read_sections(spark, f"{base}/reports", SECTIONS)
     assert {k: v.count() for k, v in back.items()} == first
+
+
+def test_monthly_refresh_decision(spark, data_dir):
+    from engagekit.plans.report import MONTHLY_SECTIONS, refresh_monthly
+
+    root = os.path.join(data_dir, "sf0.001")
+    tables = [read_table(spark, root, t) for t in ("week_students", "week_events", "week_posts", "summary_writes")]
+    stored = {k: spark.createDataFrame([("kept",)], "user_id string") for k in MONTHLY_SECTIONS}
+    empty = dict(stored, monthly_students=spark.createDataFrame([], "user_id string"))
+    jan31, feb1 = 1706659200, 1706745600
+    carried, refreshed = refresh_monthly(*tables, stored, jan31)
+    assert not refreshed and carried["monthly_students"].collect()[0].user_id == "kept"
+    assert refresh_monthly(*tables, stored, feb1)[1]
+    assert refresh_monthly(*tables, None, jan31)[1]
+    assert refresh_monthly(*tables, empty, jan31)[1]
+    # With no complete week the recomputed tables are empty and there is no winner.
+    no_weeks = tables[3].where("summary = 'students'")
+    fresh, _ = refresh_monthly(tables[0], tables[1], tables[2], no_weeks, None, feb1)
+    assert fresh["monthly_students"].count() == 0 and fresh["post_of_the_month"].count() == 0
