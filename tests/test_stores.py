@@ -115,3 +115,20 @@ def test_monthly_refresh_decision(spark, data_dir):
     no_weeks = tables[3].where("summary = 'students'")
     fresh, _ = refresh_monthly(tables[0], tables[1], tables[2], no_weeks, None, feb1)
     assert fresh["monthly_students"].count() == 0 and fresh["post_of_the_month"].count() == 0
+
+
+def test_report_document_shape(spark, data_dir):
+    import json as _json
+
+    from engagekit.plans.report import report_document
+
+    row = report_document(spark, os.path.join(data_dir, "sf0.001")).collect()
+    assert len(row) == 1
+    doc = _json.loads(row[0]["document"])
+    assert set(doc) == {"last_updated", "student_leaderboard", "weekly", "monthly"}
+    first = doc["student_leaderboard"][0]
+    assert {"user_id", "college_year", "total_score", "display_name"} <= set(first)
+    assert "events" in doc["weekly"] and "posts" in doc["weekly"]
+    assert len(doc["student_leaderboard"]) <= 25 and len(doc["monthly"]["events"]) <= 12
+    scores = [s["total_score"] for s in doc["student_leaderboard"]]
+    assert scores == sorted(scores, reverse=True)
