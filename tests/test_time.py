@@ -43,3 +43,15 @@ def test_window_filter_reaches_the_scan(spark, data_dir):
     df = trailing(read_table(spark, os.path.join(data_dir, "sf0.01"), "activity"), AS_OF, 7)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(server_timestamp,1706054400)" in plan
+
+
+def test_trailing_snapshots_double_count_but_calendar_weeks_do_not(spark):
+    from engagekit.operators import rollups
+    from engagekit.plans.summaries import calendar_students, trailing_snapshots
+
+    like = activity(spark, [(1706184000, "like", "P1", "A", "Junior")])  # 2024-01-25 12:00 UTC
+    calendar = rollups.student_rollup(calendar_students(like)).collect()[0]
+    assert calendar.like_count == 1
+    snaps = trailing_snapshots(spark, like, first_run=1706400000, last_run=1706659200)  # 01-28 .. 01-31
+    assert sorted(r.week_key for r in snaps.collect()) == ["2024_w04", "2024_w05"]
+    assert rollups.student_rollup(snaps).collect()[0].like_count == 2
