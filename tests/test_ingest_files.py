@@ -105,3 +105,14 @@ def test_category_views_partition_the_rows(spark):
                           ("session_end", None, "A", None), ("app_open", None, "A", None), ("Like", "P1", "A", None)])
     sizes = {c: category_view(df, c).count() for c in list(CATEGORY_TYPES) + ["other"]}
     assert sizes == {"posts": 1, "events": 1, "feed_ui": 1, "sessions": 1, "other": 2}
+
+
+def test_missing_timestamp_does_not_condemn_its_segment(spark):
+    # Made-up lines: one good, one without a timestamp.
+    rows = [("segment_1706600000_w9.log.gz", 1, _env()),
+            ("segment_1706600000_w9.log.gz", 2, json.dumps({"payload": json.dumps({"e": "like"})}))]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+    parsed = parse_lines(lines)
+    assert [r.status for r in parsed.orderBy("line_no").collect()] == ["accepted", "rejected"]
+    kept = activity_rows(without_condemned_segments(parsed)).collect()
+    assert [r.seq for r in kept] == [1]
