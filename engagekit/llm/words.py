@@ -116,13 +116,13 @@ def split_words(texts: pa.Array, table: np.ndarray) -> Words:
     return Words(data, start, end, np.searchsorted(start, at))
 
 
-def blocks(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a block's texts take about a megabyte; a longer text is alone."""
+def blocks(batches: Iterable[pa.RecordBatch], text: str, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a block's texts take at most ``most`` bytes; a longer text is alone."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
         begin = total = 0
         for i, size in enumerate(sizes):
-            if total and total + size > BLOCK_BYTES:
+            if total and total + size > most:
                 yield batch.slice(begin, i - begin)
                 begin, total = i, 0
             total += size
