@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 BLOCK_BYTES = 1 << 20
 SPACE = 0x20
+COUNT_BITS = 16
 
 
 def _table(lower: bool, only_letters_and_digits: bool) -> np.ndarray:
@@ -130,6 +132,30 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str, most: int = BLOCK_BYTES
             yield batch.slice(begin)
 
 
+def word_buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def bucket_counts(docs: DataFrame, text: str, table: np.ndarray) -> np.ndarray:
+    """How often words occur in all documents, counted by hash bucket.
+
+    The result has 2^16 numbers at any size.  A word occurs at most as often as its
+    bucket says, which is enough to put rare words first.
+    """
+    def count(batches):
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for block in blocks(batches, "text"):
+            total += np.bincount(word_buckets(split_words(block["text"], table).hashes()), minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
+
+    counted = docs.select(docs[text].alias("text")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
+    total = np.zeros(1 << COUNT_BITS, np.int64)
+    for bucket, n in counted.collect():  # at most 2^16 rows
+        total[bucket] = n
+    return total
+
+
 def with_text_columns(docs: DataFrame, text: str, fields: list[StructField],
                       function: Callable[[pa.Array], list[pa.Array]],
                       keep: list[str] | None = None) -> DataFrame:
