@@ -166,12 +166,14 @@ def with_text_columns(docs: DataFrame, text: str, fields: list[StructField],
     """
     new = {f.name for f in fields}
     keep = [c for c in (docs.columns if keep is None else keep) if c not in new]
-    source = docs.select(*(docs[c] for c in keep), docs[text].alias("_text"))
+    read = keep if text in keep else [*keep, text]
+    source = docs.select(*(docs[c].alias(f"_{i}") for i, c in enumerate(read)))
     schema = StructType([docs.schema[c] for c in keep] + fields)
+    whole = f"_{read.index(text)}"
 
     def run(batches):
-        for block in blocks(batches, "_text"):
-            arrays = [block[c] for c in keep] + function(block["_text"])
+        for block in blocks(batches, whole):
+            arrays = block.columns[:len(keep)] + function(block[whole])
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
     return source.mapInArrow(run, schema)
