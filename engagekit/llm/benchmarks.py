@@ -76,7 +76,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     windows = stored(item_windows(items, bucket_counts(docs, text, LOWER_ALPHANUMERIC), item_id, item_text, window), "windows")
     marks = np.zeros(1 << FILTER_BITS, bool)
     bucket = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
-    marks[[r[0] for r in windows.select(bucket).distinct().collect()]] = True  # at most 2^20 rows
+    marks[windows.select(bucket.alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True  # at most 2^20 rows
     sizes = [r[0] for r in windows.select("size").distinct().collect()]        # at most three
     margin = window - min(SHINGLE_WORDS, window)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from engagekit.llm.words import AS_WRITTEN, SPACE, split_words, with_text_columns
 
 SAMPLE_DOCS = 2000      # labelled documents of each language from which the model is learned
-MOST_WORDS = 200_000    # most frequent words and letter groups that the model keeps
+MOST_WORDS = 100_000    # most frequent words and letter groups that the model keeps
 LONGEST_GROUP = 5
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -61,9 +61,9 @@ def _log_frequencies(counts: DataFrame, key: str, languages: list[str]) -> tuple
     """The most frequent keys and, for each language, the log of their smoothed frequency."""
     top = counts.groupBy(key).pivot("lang", languages).agg(F.sum("n")).fillna(0)
     total = sum((F.col(f"`{x}`") for x in languages), F.lit(0))
-    rows = top.orderBy(total.desc(), key).limit(MOST_WORDS).collect()
-    n = np.array([r[1:] for r in rows], np.float64).reshape(-1, len(languages)) + 0.5
-    return [r[0] for r in rows], np.log(n / n.sum(axis=0)).astype(np.float32)
+    rows = top.orderBy(total.desc(), key).limit(MOST_WORDS).toArrow()
+    n = np.stack([c.to_numpy() for c in rows.columns[1:]], axis=1) + 0.5
+    return rows[key].to_pylist(), np.log(n / n.sum(axis=0)).astype(np.float32)
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = SAMPLE_DOCS) -> Model:

@@ -20,8 +20,13 @@ from engagekit.llm.words import LOWER_CASE, blocks, bucket_counts, mixed, split_
 SIMILARITY = 0.8
 LEAST_WORDS = 5        # shorter lines always stay
 SEND_BYTES = 4 << 20
-FIRST_TRY = 8          # earlier lines that a line is checked against first; all others only if these differ
+FIRST_TRY = 2          # earlier lines with a shared word that are checked first; all others only if these differ
+SKETCH_WORDS = 4       # a line's sketch has 256 bits; short lines use the first 64
+LONG_LINE = 80
+ASKING_BITS = 20
 PLACE = ["position", "text_key", "line"]
+# Rows of the table of lines that share a word: three for the place, then these.
+KEY, SIZE, SKETCH, WORD, AT = 3, 4, slice(5, 9), 9, 10
 PAIR = "position long, text_key long, line long, position_b long, text_key_b long, line_b long, same boolean"
 
 
@@ -50,6 +55,28 @@ def word_sets(lines: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return line, hashes, np.arange(len(line)) - np.searchsorted(line, line)
 
 
+def _sketches(word: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Which of 256 bits an odd number of a line's words fall on.
+
+    The sketches of two lines differ in at most as many bits as their sets differ in words.
+    The first 64 bits count all words; the others are only for long lines.
+    """
+    bit = np.uint64(1) << (word & np.uint64(63))
+    part = (word >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+    parts = [np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), begin) for i in range(SKETCH_WORDS)]
+    whole = parts[0] ^ parts[1] ^ parts[2] ^ parts[3]
+    return np.stack([whole, *(np.where(size >= LONG_LINE, p, np.uint64(0)) for p in parts[1:])])
+
+
+def _differ(rows: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The least number of words in which the sets of two lines differ, by their sketches."""
+    apart = rows[SKETCH, one] ^ rows[SKETCH, other]
+    whole = apart[0] ^ apart[1] ^ apart[2] ^ apart[3]  # the first part again
+    long = (rows[SIZE, one] >= LONG_LINE) & (rows[SIZE, other] >= LONG_LINE)
+    split = np.bitwise_count(np.stack([whole, apart[1], apart[2], apart[3]]).view(np.uint64)).sum(axis=0)
+    return np.where(long, split, np.bitwise_count(apart[0].view(np.uint64)))
+
+
 def _packets(block: pa.RecordBatch, counts: np.ndarray, buckets: int, similarity: float):
     """For each bucket of words, the lines that have such a word in their prefix."""
     lines, text, per_text = text_lines(block["text"])
@@ -59,10 +86,10 @@ def _packets(block: pa.RecordBatch, counts: np.ndarray, buckets: int, similarity
     begin = np.flatnonzero(place == 0)
     own, size = line[begin], np.diff(np.append(begin, len(line)))
     key = np.add.reduceat(mixed(word), begin)
-    sketch = np.bitwise_xor.reduceat(np.uint64(1) << (word & np.uint64(63)), begin)
+    sketch = _sketches(word, begin, size)
     number = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
     table = np.stack([block["position"].to_numpy()[text[own]], block["text_key"].to_numpy()[text[own]], number[own],
-                      key.view(np.int64), sketch.view(np.int64), size])
+                      key.view(np.int64), size, *sketch.view(np.int64)])
     index = np.repeat(np.arange(len(own)), size)
     total = size[index]
     prefix = total - np.ceil(similarity * total - 1e-9).astype(np.int64) + 1
@@ -81,36 +108,45 @@ def _earliest(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Returns the sorted entries that stay, and pairs of each other line with the first.
     """
-    rows = rows[:, np.lexsort((rows[2], rows[1], rows[0], rows[3], rows[6]))]
-    first = np.append(True, (rows[6, 1:] != rows[6, :-1]) | (rows[3, 1:] != rows[3, :-1]))
+    rows = rows[:, np.lexsort((rows[2], rows[1], rows[0], rows[KEY], rows[WORD]))]
+    first = np.append(True, (rows[WORD, 1:] != rows[WORD, :-1]) | (rows[KEY, 1:] != rows[KEY, :-1]))
     leader = np.flatnonzero(first)[np.cumsum(first) - 1]
-    again = np.flatnonzero(~first & (rows[7] == 0))  # told once, at the rarest word
+    again = np.flatnonzero(~first & (rows[AT] == 0))  # told once, at the rarest word
     pairs = np.concatenate((rows[:3, again], rows[:3, leader[again]], np.ones((1, len(again)), np.int64)))
     rows = rows[:, first]
-    return rows[:, np.lexsort((rows[2], rows[1], rows[0], rows[6]))], pairs
-
-
-def _similar(rows: np.ndarray, similarity: float, most: int | None) -> np.ndarray:
-    """Pairs (later line, earlier line) that share a prefix word and pass the filters."""
-    word, size, place, sketch = rows[6], rows[5], rows[7], rows[4].view(np.uint64)
-    rank = np.arange(len(word)) - np.searchsorted(word, word)
-    found, told = [], np.zeros(len(word), np.int64)
-    active, back = np.flatnonzero(rank > 0), 1
-    while len(active):
-        other = active - back
-        need = np.ceil((size[active] + size[other]) * similarity / (1 + similarity) - 1e-9)
-        shared = (np.minimum(place[active], place[other]) + np.minimum(size[active] - place[active], size[other] - place[other]))
-        differ = np.bitwise_count(sketch[active] ^ sketch[other])
-        good = (np.minimum(size[active], size[other]) >= need) & (shared >= need) & (differ <= size[active] + size[other] - 2 * need)
+    return rows[:, np.lexsort((rows[2], rows[1], rows[0], rows[WORD]))], pairs
+
+
+def _similar(rows: np.ndarray, similarity: float, most: int, asking: np.ndarray | None) -> np.ndarray:
+    """Pairs (later line, earlier line) that share a prefix word and pass the filters.
+
+    Each line meets the earliest lines first and is done after ``most`` pairs for a word.
+    With ``asking``, only the lines marked there look for pairs, and they get all.
+    """
+    word, size, at = rows[WORD], rows[SIZE], rows[AT]
+    group = np.searchsorted(word, word)
+    active = np.arange(len(word))
+    if asking is not None:
+        active = active[asking[(rows[1] >> (64 - ASKING_BITS) ^ rows[2]) & (1 << ASKING_BITS) - 1]]
+    found, told, step = [np.empty((2, 0), np.int64)], np.zeros(len(word), np.int64), 0
+    while len(active := active[group[active] + step < active]):
+        other = group[active] + step
+        both = size[active] + size[other]
+        need = np.ceil(both * similarity / (1 + similarity) - 1e-9)
+        shared = np.minimum(at[active], at[other]) + np.minimum(size[active] - at[active], size[other] - at[other])
+        good = (np.minimum(size[active], size[other]) >= need) & (shared >= need)
+        good[good] = _differ(rows, active[good], other[good]) <= (both - 2 * need)[good]
         found.append(np.stack([active[good], other[good]]))
         told[active[good]] += 1
-        back += 1
-        active = active[(rank[active] >= back) & ((told[active] < most) if most else True)]
-    later, earlier = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-    return np.concatenate((rows[:3, later], rows[:3, earlier], np.zeros((1, len(later)), np.int64)))
+        step += 1
+        if asking is None:
+            active = active[told[active] < most]
+    later, earlier = np.concatenate(found, axis=1)
+    pairs = np.concatenate((rows[:3, later], rows[:3, earlier], np.zeros((1, len(later)), np.int64)))
+    return np.unique(pairs, axis=1) if pairs.shape[1] else pairs
 
 
-def _candidates(keyed: DataFrame, counts: np.ndarray, similarity: float, most: int | None) -> DataFrame:
+def _candidates(keyed: DataFrame, counts: np.ndarray, similarity: float, asking: np.ndarray | None = None) -> DataFrame:
     """Pairs of a line and an earlier one that may be similar; ``same`` if their words are equal."""
     partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -121,10 +157,11 @@ def _candidates(keyed: DataFrame, counts: np.ndarray, similarity: float, most: i
                                                  names=["bucket", "packet"])
 
     def meet(batches):
-        parts = [np.frombuffer(zstandard.decompress(p.as_buffer()), np.int64).reshape(8, -1) for b in batches for p in b["packet"]]
+        parts = [np.frombuffer(zstandard.decompress(p.as_buffer()), np.int64).reshape(AT + 1, -1)
+                 for b in batches for p in b["packet"]]
         if parts:
             rows, same = _earliest(np.concatenate(parts, axis=1))
-            pairs = np.concatenate((same, _similar(rows, similarity, most)), axis=1)
+            pairs = np.concatenate((same, _similar(rows, similarity, FIRST_TRY, asking)), axis=1)
             yield pa.RecordBatch.from_arrays([*map(pa.array, pairs[:6]), pa.array(pairs[6] == 1)],
                                              names=[*PLACE, *(f"{c}_b" for c in PLACE), "same"])
 
@@ -174,14 +211,18 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     keyed = _keyed(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", "text")
     counts = bucket_counts(keyed, "text", LOWER_CASE)
-    pairs = stored(_candidates(keyed, counts, similarity, FIRST_TRY), "line-pairs")
+    pairs = stored(_candidates(keyed, counts, similarity), "line-pairs")
     gone = stored(pairs.where("same").select(*PLACE).distinct(), "lines")
     near = stored(pairs.where("not same").join(gone, PLACE, "left_anti"), "line-pairs")
     gone = stored(gone.unionByName(_verified(near, keyed, similarity)), "lines")
     tried = near.groupBy(*PLACE).count().where(F.col("count") >= FIRST_TRY).select(*PLACE).join(gone, PLACE, "left_anti")
     tried = stored(tried, "lines")
-    if not tried.isEmpty():
-        rest = _candidates(keyed, counts, similarity, None).where("not same").join(tried, PLACE, "left_semi")
+    mark = F.shiftright("text_key", 64 - ASKING_BITS).bitwiseXOR(F.col("line")).bitwiseAND(F.lit((1 << ASKING_BITS) - 1))
+    marked = tried.select(mark.alias("mark")).distinct().toArrow()["mark"].to_numpy()  # at most 2^20 numbers
+    if len(marked):
+        asking = np.zeros(1 << ASKING_BITS, bool)
+        asking[marked] = True
+        rest = _candidates(keyed, counts, similarity, asking).where("not same").join(tried, PLACE, "left_semi")
         gone = gone.unionByName(_verified(stored(rest, "line-pairs"), keyed, similarity))
     return gone
 

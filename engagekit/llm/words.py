@@ -151,8 +151,8 @@ def bucket_counts(docs: DataFrame, text: str, table: np.ndarray) -> np.ndarray:
 
     counted = docs.select(docs[text].alias("text")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
     total = np.zeros(1 << COUNT_BITS, np.int64)
-    for bucket, n in counted.collect():  # at most 2^16 rows
-        total[bucket] = n
+    buckets, sums = counted.toArrow().columns  # at most 2^16 rows
+    total[buckets.to_numpy()] = sums.to_numpy()
     return total
 
 
