@@ -40,18 +40,20 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
-def latest_year(seconds: Column | None = None) -> Column:
-    """Aggregate: the non-null year on the latest row.
+def latest_year_key(seconds: Column | None = None) -> Column:
+    """Orders rows by time, source file, line and value; null for rows without a year.
 
-    Rows are ordered by normalized seconds, then source file, then line, then
-    the value itself, so the choice never depends on partitioning.  It is a
-    ``max`` of a struct, which aggregates partially and in streams.
+    The greatest key of a group holds its latest known year as ``y``.
     """
     sec = epoch_seconds("server_timestamp") if seconds is None else seconds
     yr = F.col("college_year")
-    key = F.when(yr.isNotNull(), F.struct(sec.alias("s"), F.col("source_file").alias("f"),
-                                          F.col("seq").alias("q"), yr.alias("y")))
-    return F.max(key).getField("y")
+    return F.when(yr.isNotNull(), F.struct(sec.alias("s"), F.col("source_file").alias("f"),
+                                           F.col("seq").alias("q"), yr.alias("y")))
+
+
+def latest_year(seconds: Column | None = None) -> Column:
+    """Aggregate: the non-null year on the latest row, whatever the partitioning."""
+    return F.max(latest_year_key(seconds)).getField("y")
 
 
 # ---------------------------------------------------------------- students
@@ -122,16 +124,18 @@ def accumulate_events(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.array_sort(F.collect_list("_user")).alias("attendee_user_ids"))
 
 
+def with_turnout(counts: DataFrame) -> DataFrame:
+    """Add the turnout figures to views, RSVPs and the number of checked-in users."""
+    attended, rsvps = F.col("actual_attended"), F.col("total_rsvps")
+    turnout = guarded_ratio(attended, rsvps, 1, percent=True)
+    return counts.withColumns({"attended": attended, "rsvp_to_attendance_ratio": guarded_ratio(rsvps, attended, 2),
+                               "turnout_vs_rsvp_pct": turnout, "conversion_rate_pct": turnout})
+
+
 def finalize_events(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Turnout figures from an event summary."""
-    attended = F.size("attendee_user_ids").cast("long")
-    out = summary.withColumn("actual_attended", attended).withColumn("attended", attended)
-    out = out.withColumn("rsvp_to_attendance_ratio",
-                         guarded_ratio(F.col("total_rsvps"), F.col("actual_attended"), 2))
-    out = out.withColumn("turnout_vs_rsvp_pct",
-                         guarded_ratio(F.col("actual_attended"), F.col("total_rsvps"), 1, percent=True))
-    out = out.withColumn("conversion_rate_pct", F.col("turnout_vs_rsvp_pct"))
-    return out.select(*by, *EVENT_COLUMNS)
+    """Turnout figures from an event summary with its list of attendees."""
+    counted = summary.withColumn("actual_attended", F.size("attendee_user_ids").cast("long"))
+    return with_turnout(counted).select(*by, *EVENT_COLUMNS)
 
 
 def event_performance(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 
 from engagekit.config import ATTEND_TYPE, LIKE_TYPE, POST_TYPE, SECONDS_PER_DAY
 from engagekit.functions.timecols import day_start, epoch_seconds, utc_timestamp
-from engagekit.operators.metrics import finalize_students
-
-
-def _year_key(sec) -> F.Column:
-    yr = F.col("college_year")
-    return F.when(yr.isNotNull(), F.struct(sec.alias("s"), F.col("source_file").alias("f"),
-                                           F.col("seq").alias("q"), yr.alias("y")))
+from engagekit.operators.metrics import finalize_students, latest_year_key
 
 
 def daily_student_partials(activity: DataFrame) -> DataFrame:
@@ -31,7 +25,7 @@ def daily_student_partials(activity: DataFrame) -> DataFrame:
     rows = activity.where(F.col("user_id").isNotNull() & F.col("server_timestamp").isNotNull())
     attended = F.when((t == ATTEND_TYPE) & F.col("target_id").isNotNull(), F.col("target_id"))
     return rows.groupBy(day_start(sec).alias("day"), "user_id").agg(
-        F.max(_year_key(sec)).alias("_year"),
+        F.max(latest_year_key(sec)).alias("_year"),
         F.collect_set(attended).alias("_ids"),
         F.count_if(t == POST_TYPE).cast("long").alias("post_count"),
         F.count_if(t == LIKE_TYPE).cast("long").alias("like_count"))

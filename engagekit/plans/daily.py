@@ -8,11 +8,10 @@ from its inputs and writes the same output again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from engagekit.config import DEFAULT_AS_OF, KEEP_WEEKS, LOOKBACK_DAYS, METRIC_DAYS
 from engagekit.operators.activity import trailing
-from engagekit.plans.ingest import run_ingest
+from engagekit.plans.ingest import IngestStore, run_ingest
 from engagekit.plans.report import SECTIONS, refresh_monthly, report_sections, run_date
 from engagekit.plans.summaries import purge_stale_weeks, upsert_recent_weeks
 from engagekit.schemas import ACTIVITY_COLUMNS
@@ -26,27 +25,26 @@ def run_daily(spark: SparkSession, *, lines: DataFrame, listing: DataFrame, acti
               as_of: int = DEFAULT_AS_OF, lookback_days: int = LOOKBACK_DAYS,
               days: int = METRIC_DAYS, keep: int = KEEP_WEEKS) -> DataFrame:
     """Run the daily job at ``as_of``; returns the publication index (empty
-    when the ingest found no rows, in which case nothing is published).
+    when no run has ingested rows of the look-back, in which case nothing is published).
 
     1. Ingest the segments of the look-back into the ingest store.
-    2. Add the newly ingested segments to the activity history (segments the
-       history already holds are not added twice).
+    2. Add the segments that this and earlier runs ingested to the activity history
+       (segments the history already holds are not added twice).
     3. Rewrite the current and previous ISO week of the summaries.
     4. Purge complete weeks older than the newest ``keep``.
     5. Refresh the monthly tables on the 1st (or when none were published),
        otherwise carry the published ones.
     6. Publish the enriched report under the run date.
     """
-    day = run_ingest(spark, lines, listing, ingest_root, as_of, lookback_days)
-    new_rows = spark.read.parquet(f"{ingest_root.rstrip('/')}/lines").where(
-        (F.col("run_date") == day) & (F.col("status") == "accepted")).select(*ACTIVITY_COLUMNS)
-    if new_rows.isEmpty():
+    run_ingest(spark, lines, listing, ingest_root, as_of, lookback_days)
+    ingested = IngestStore(spark, ingest_root).activity()
+    if trailing(ingested, as_of, lookback_days).isEmpty():
         return spark.createDataFrame([], "run_date string, section string, rows long, published_at timestamp")
     # Segments inside the look-back hold rows at most a few days older than
     # their name; only that slice of the history is checked for them.
     slack = lookback_days + 5
     known = trailing(activity, as_of, slack).select("source_file").distinct()
-    history = activity.select(*ACTIVITY_COLUMNS).unionByName(new_rows.join(known, "source_file", "left_anti"))
+    history = activity.select(*ACTIVITY_COLUMNS).unionByName(ingested.join(known, "source_file", "left_anti"))
 
     # The trailing window feeds three metrics and the summaries; write it once.
     window_path = f"{work_root.rstrip('/')}/window"

@@ -32,11 +32,11 @@ SEGMENT_FILES = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
-# Envelope of one NDJSON line.  "payload" is declared as text: a JSON string
-# value is kept as is and an embedded object comes back as its JSON text.
-ENVELOPE_DDL = "timestamp long, payload string, client string, _corrupt_record string"
+# Envelope of one NDJSON line.  The payload is text: a JSON string value is kept as
+# is and an embedded object comes back as its JSON text.
+ENVELOPE_DDL = "timestamp variant, payload string, client variant"
 # Payload fields: e type, id target, t integer metric, u user, yr year.
-PAYLOAD_DDL = "e string, id string, t long, u string, yr string, _corrupt_record string"
+PAYLOAD_DDL = "e variant, id variant, t variant, u variant, yr variant"
 
 WEEK_STUDENTS = T.StructType([
     T.StructField("week_key", T.StringType()),

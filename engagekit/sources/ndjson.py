@@ -2,17 +2,18 @@
 
 A log line is an envelope ``{"timestamp": <int>, "payload": <JSON text or
 object>, ...}``.  Both levels are parsed with ``from_json`` against declared
-schemas (no inference) in permissive mode with a corrupt-record column, so
-one pass per level tells good lines from bad ones without a Python UDF.
+schemas (no inference); fields are read as variants, which keep the type that
+each value has in the text.
 
 Every line gets a ``status``:
 
 * ``blank`` - empty or white space only; ignored.
-* ``rejected`` - not a JSON object (cut-off lines included), timestamp
-  missing, null or not a JSON integer, payload text that is not valid JSON,
+* ``dropped`` - an object whose payload is missing, null, ``{}`` or without
+  ``e``, whatever else it holds; not an error.
+* ``rejected`` - not exactly one JSON object (cut-off lines included), timestamp
+  missing, null or not a JSON integer, payload text that is not one JSON object,
   or a payload field of the wrong type (``t`` not an integer; ``e``, ``id``,
   ``u``, ``yr`` not strings).
-* ``dropped`` - payload missing, null, ``{}`` or without ``e``; not an error.
 * ``accepted`` - decodes into an activity row.
 
 ``fatal`` marks the rejects that condemn their whole segment in strict mode:
@@ -22,69 +23,71 @@ all of them except a missing or null timestamp.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.schemas import ENVELOPE_DDL, PAYLOAD_DDL
 
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+PARTITIONS_CONF = "spark.engagekit.parse.partitions"
 
-# A string field of the payload given as a number, object, array or boolean.
-# Spark's JSON reader turns such values into text, so they are caught here.
-_NON_STRING_FIELD = r'(?<!\\)"(?:e|id|u|yr)"\s*:\s*(?:[-0-9\[{]|true|false)'
-# The envelope's client field given as a string.
-_CLIENT_STRING = r'(?<!\\)"client"\s*:\s*"'
 
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object; false for null.
+
+    Spark's reader stops at the end of the first value.  Inside an array that is closed
+    after the text, anything that follows the value shows as a wrong last element.
+    """
+    closed = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", _STRICT)
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(closed) == 2) & (F.get(closed, 1) == "end"), F.lit(False))
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over the cluster when they arrive in fewer partitions
-    than there are cores (one large file read as one split, say), so the
-    JSON parsing that follows uses every core.  Inputs that are already
-    split finely are left as they are: no shuffle."""
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores * 2)
-    return lines
 
+def _kind(value: Column) -> Column:
+    """Type name of a JSON value; null if it is missing or null."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind != "VOID", kind)
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+
+def parse_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Classify raw lines ``(source_file, line_no, line)``.
 
-    Adds ``status``, ``fatal``, the envelope fields ``timestamp``,
-    ``payload`` and ``client`` and the decoded activity columns.
+    Adds ``status``, ``fatal``, the envelope fields ``timestamp``, ``payload`` and ``client``
+    and the decoded activity columns.  ``partitions`` spreads lines that arrive in few
+    large files over that many tasks first; the default is the session's
+    ``spark.engagekit.parse.partitions``, and without either there is no shuffle.
     """
-    lines = spread(lines)
+    partitions = partitions or int(lines.sparkSession.conf.get(PARTITIONS_CONF, "0"))
+    if partitions:
+        lines = lines.repartition(partitions)
     line = F.col("line")
-    env = F.from_json(line, ENVELOPE_DDL, _CORRUPT)
-    staged = lines.withColumn("_env", env)
+    staged = lines.withColumns({"_object": is_json_object(line), "_env": F.from_json(line, ENVELOPE_DDL, _STRICT)})
+    staged = staged.withColumn("_payload", F.when(F.col("_object"), F.col("_env.payload")))
+    text = F.col("_payload")
+    staged = staged.withColumns({"_valid": is_json_object(text), "_p": F.from_json(text, PAYLOAD_DDL, _STRICT)})
     blank = line.isNull() | line.rlike(r"^\s*$")
-    env_bad = F.col("_env._corrupt_record").isNotNull()
-    # A corrupt envelope may still be an object whose timestamp is not an
-    # integer (payload and client are text and never fail); only those rare
-    # lines pay for the second look at the keys.
-    is_object = F.when(blank, F.lit(False)).when(~env_bad, F.lit(True)).otherwise(
-        F.json_object_keys(line).isNotNull())
-    ts = F.col("_env.timestamp")
-    ts_bad = is_object & env_bad
-    ts_missing = is_object & ~env_bad & ts.isNull()
-    payload = F.col("_env.payload")
-    staged = staged.withColumn("_p", F.when(payload.isNotNull(), F.from_json(payload, PAYLOAD_DDL, _CORRUPT)))
-    p_bad = payload.isNotNull() & (F.col("_p._corrupt_record").isNotNull() | payload.rlike(_NON_STRING_FIELD))
-    no_type = payload.isNull() | F.col("_p.e").isNull()
-    status = (F.when(blank, F.lit("blank"))
-               .when(~is_object | ts_bad | ts_missing | p_bad, F.lit("rejected"))
-               .when(no_type, F.lit("dropped"))
-               .otherwise(F.lit("accepted")))
-    fatal = ~blank & (~is_object | ts_bad | p_bad)
-    client = F.when(F.col("_env.client").isNotNull() & line.rlike(_CLIENT_STRING), F.col("_env.client"))
+    is_object, valid = F.col("_object"), F.col("_valid")
+    ts_kind = _kind(F.col("_env.timestamp"))
+    wrong_type = F.coalesce(_kind(F.col("_p.t")) != "BIGINT", F.lit(False))
+    for name in ("e", "id", "u", "yr"):
+        wrong_type |= F.coalesce(_kind(F.col(f"_p.{name}")) != "STRING", F.lit(False))
+    no_type = is_object & (text.isNull() | (valid & _kind(F.col("_p.e")).isNull()))
+    p_bad = text.isNotNull() & (~valid | wrong_type)
+    ts_bad = F.coalesce(ts_kind != "BIGINT", F.lit(False))
+    fatal = ~blank & ~no_type & (~is_object | ts_bad | p_bad)
+    status = (F.when(blank, "blank").when(no_type, "dropped")
+              .when(fatal | ts_kind.isNull(), "rejected").otherwise("accepted"))
+
+    def value(field: str, kind: str, as_type: str) -> Column:
+        given = F.col(field)
+        return F.when(_kind(given) == kind, F.try_variant_get(given, "$", as_type))
+
     parsed = staged.select(
-        "source_file", "line_no", "line", status.alias("status"), fatal.alias("fatal"),
-        is_object.alias("is_object"),
-        ts.alias("timestamp"), payload.alias("payload"), client.alias("client"),
-        F.col("_p.e").alias("event_type"), F.col("_p.id").alias("target_id"),
-        F.col("_p.t").alias("metric_value"), F.col("_p.u").alias("user_id"),
-        F.col("_p.yr").alias("college_year"))
+        "source_file", "line_no", "line", status.alias("status"), fatal.alias("fatal"), is_object.alias("is_object"),
+        F.when(is_object, value("_env.timestamp", "BIGINT", "long")).alias("timestamp"), text.alias("payload"),
+        F.when(is_object, value("_env.client", "STRING", "string")).alias("client"),
+        value("_p.e", "STRING", "string").alias("event_type"), value("_p.id", "STRING", "string").alias("target_id"),
+        value("_p.t", "BIGINT", "long").alias("metric_value"), value("_p.u", "STRING", "string").alias("user_id"),
+        value("_p.yr", "STRING", "string").alias("college_year"))
     # A generator is a barrier the optimizer does not push filters through, so
     # a later filter on the status reads the parsed values instead of parsing
     # each line again for every reference.

@@ -1,12 +1,10 @@
-"""Streaming aggregates over activity rows.
-
-Sliding windows are seven days long and start at every UTC midnight; ISO
-weeks are tumbling seven-day windows shifted to start on Monday.  Aggregates
-run in update mode: each micro-batch emits the windows it changed, with their
-full current values.  The watermark delay bounds the state kept: windows end
-more than ``lateness`` before the latest event time seen are dropped from
-state, and rows arriving later than that are no longer counted.  The default
-covers the retention horizon of the monthly tables.
+"""Aggregates kept current by streams, without stream state.
+
+Each micro-batch is reduced to *daily partials*: one row for each UTC day, activity
+type, target and user, with the number of rows and the latest college year.  Partials
+of all batches add up, whenever their rows happened and however late they came, so no
+row is ever too late to count.  The functions below turn them into results on reading.
+Distinct users stay rows, so no task holds all users of a busy event.
 """
 
 from __future__ import annotations
@@ -14,97 +12,97 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.config import (ATTEND_TYPE, COMMENT_VIEW_TYPE, EVENT_METRIC_TYPES, EVENT_VIEW_TYPE,
-                              LIKE_TYPE, POST_METRIC_TYPES, POST_TYPE, POST_VIEW_TYPE, RSVP_TYPE)
+from engagekit.config import (ATTEND_TYPE, COMMENT_VIEW_TYPE, EVENT_METRIC_TYPES, EVENT_VIEW_TYPE, LIKE_TYPE,
+                              POST_METRIC_TYPES, POST_TYPE, POST_VIEW_TYPE, RSVP_TYPE, SECONDS_PER_DAY)
 from engagekit.functions.categories import category_of
-from engagekit.functions.timecols import epoch_seconds, iso_week_key_of_date, utc_day, utc_timestamp
-from engagekit.operators.metrics import finalize_events, finalize_posts, finalize_students
+from engagekit.functions.timecols import day_start, epoch_seconds, iso_week_key_of_date, utc_day, utc_timestamp
+from engagekit.operators.metrics import finalize_posts, finalize_students, latest_year_key, with_turnout
 
-DEFAULT_LATENESS = "35 days"
-DAY = "1 day"
-WEEK = "7 days"
-# The epoch began on a Thursday; ISO weeks start four days later, on Monday.
-MONDAY_OFFSET = "4 days"
+PARTIAL_KEYS = ["day", "event_type", "target_id", "user_id"]
+WINDOW_DAYS = 7
 
 
-def timed(activity: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Rows with a time, with ``sec`` and the event-time column ``ts``."""
+def daily_partials(activity: DataFrame) -> DataFrame:
+    """Reduce activity rows to mergeable daily partials; rows without a time are left out."""
     sec = epoch_seconds("server_timestamp")
-    rows = activity.where(F.col("server_timestamp").isNotNull()).withColumn("sec", sec)
-    return rows.withColumn("ts", utc_timestamp(F.col("sec"))).withWatermark("ts", lateness)
+    rows = activity.where(F.col("server_timestamp").isNotNull()).withColumn("day", day_start(sec))
+    return rows.groupBy(*PARTIAL_KEYS).agg(F.count(F.lit(1)).alias("n"), F.max(latest_year_key(sec)).alias("year"))
+
+
+def merged(partials: DataFrame) -> DataFrame:
+    """Add up partials with the same keys, those of different batches for example."""
+    return partials.groupBy(*PARTIAL_KEYS).agg(F.sum("n").alias("n"), F.max("year").alias("year"))
+
+
+def _sum_of(event_type: str) -> F.Column:
+    return F.coalesce(F.sum(F.when(F.col("event_type") == event_type, F.col("n"))), F.lit(0)).cast("long")
+
+
+def _students(partials: DataFrame, period: str) -> DataFrame:
+    attended = F.when(F.col("event_type") == ATTEND_TYPE, F.col("target_id"))
+    return partials.where(F.col("user_id").isNotNull()).groupBy(period, "user_id").agg(
+        F.max("year").alias("year"), F.collect_set(attended).alias("ids"),
+        _sum_of(POST_TYPE).alias("post_count"), _sum_of(LIKE_TYPE).alias("like_count"))
 
 
-def _year_key() -> F.Column:
-    yr = F.col("college_year")
-    return F.when(yr.isNotNull(), F.struct(F.col("sec").alias("s"), F.col("source_file").alias("f"),
-                                           F.col("seq").alias("q"), yr.alias("y")))
+def _in_windows(daily: DataFrame) -> DataFrame:
+    """Copy rows of a day to the seven-day windows that contain it."""
+    back = F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1)))
+    return daily.withColumn("back", back).withColumn("start", F.col("day") - F.col("back") * SECONDS_PER_DAY).drop("back", "day")
 
 
-def _student_aggs():
-    t = F.col("event_type")
-    attended = F.when((t == ATTEND_TYPE) & F.col("target_id").isNotNull(), F.col("target_id"))
-    return [F.max(_year_key()).getField("y").alias("college_year"),
-            F.collect_set(attended).alias("_ids"),
-            F.count_if(t == POST_TYPE).cast("long").alias("post_count"),
-            F.count_if(t == LIKE_TYPE).cast("long").alias("like_count")]
+def _window_times(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"window_start": utc_timestamp(F.col("start")),
+                             "window_end": utc_timestamp(F.col("start") + WINDOW_DAYS * SECONDS_PER_DAY)})
 
 
-def rolling_student_scores(activity: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def rolling_student_scores(partials: DataFrame) -> DataFrame:
     """Student scores per seven-day window sliding by one UTC day."""
-    rows = timed(activity, lateness).where(F.col("user_id").isNotNull())
-    agg = rows.groupBy(F.window("ts", WEEK, DAY).alias("w"), "user_id").agg(*_student_aggs())
-    agg = agg.withColumn("attended_event_ids", F.array_sort("_ids")).drop("_ids")
-    agg = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*")
-    out = finalize_students(agg, by=["window_start", "window_end"])
+    windows = _in_windows(_students(partials, "day")).groupBy("start", "user_id").agg(
+        F.max("year").getField("y").alias("college_year"),
+        F.array_distinct(F.flatten(F.collect_list("ids"))).alias("attended_event_ids"),
+        F.sum("post_count").alias("post_count"), F.sum("like_count").alias("like_count"))
+    out = finalize_students(_window_times(windows), by=["window_start", "window_end"])
     return out.select("window_start", "window_end", "user_id", "college_year", "attend_count",
                       "post_count", "like_count", "total_score")
 
 
-def rolling_event_performance(activity: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def rolling_event_performance(partials: DataFrame) -> DataFrame:
     """Event turnout per seven-day window sliding by one UTC day."""
-    t = F.col("event_type")
-    rows = timed(activity, lateness).where(F.col("target_id").isNotNull() & t.isin(list(EVENT_METRIC_TYPES)))
-    attendee = F.when((t == ATTEND_TYPE) & F.col("user_id").isNotNull(), F.col("user_id"))
-    agg = rows.groupBy(F.window("ts", WEEK, DAY).alias("w"), "target_id").agg(
-        F.count_if(t == EVENT_VIEW_TYPE).cast("long").alias("views"),
-        F.count_if(t == RSVP_TYPE).cast("long").alias("total_rsvps"),
-        F.collect_set(attendee).alias("attendee_user_ids"))
-    agg = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*")
-    out = finalize_events(agg, by=["window_start", "window_end"])
-    return out.select("window_start", "window_end", "target_id", "views", "total_rsvps", "actual_attended",
-                      "rsvp_to_attendance_ratio", "turnout_vs_rsvp_pct")
-
-
-def rolling_post_performance(activity: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    rows = partials.where(F.col("target_id").isNotNull() & F.col("event_type").isin(list(EVENT_METRIC_TYPES)))
+    attendee = F.when(F.col("event_type") == ATTEND_TYPE, F.col("user_id"))
+    daily = rows.groupBy("day", "target_id", attendee.alias("attendee")).agg(
+        _sum_of(EVENT_VIEW_TYPE).alias("views"), _sum_of(RSVP_TYPE).alias("total_rsvps"))
+    people = _in_windows(daily).groupBy("start", "target_id", "attendee").agg(
+        F.sum("views").alias("views"), F.sum("total_rsvps").alias("total_rsvps"))
+    windows = people.groupBy("start", "target_id").agg(
+        F.sum("views").alias("views"), F.sum("total_rsvps").alias("total_rsvps"),
+        F.count("attendee").alias("actual_attended"))
+    return with_turnout(_window_times(windows)).select(
+        "window_start", "window_end", "target_id", "views", "total_rsvps", "actual_attended",
+        "rsvp_to_attendance_ratio", "turnout_vs_rsvp_pct")
+
+
+def rolling_post_performance(partials: DataFrame) -> DataFrame:
     """Post engagement per seven-day window sliding by one UTC day."""
-    t = F.col("event_type")
-    rows = timed(activity, lateness).where(F.col("target_id").isNotNull() & t.isin(list(POST_METRIC_TYPES)))
-    agg = rows.groupBy(F.window("ts", WEEK, DAY).alias("w"), "target_id").agg(
-        F.count_if(t == POST_VIEW_TYPE).cast("long").alias("views"),
-        F.count_if(t == LIKE_TYPE).cast("long").alias("likes"),
-        F.count_if(t == COMMENT_VIEW_TYPE).cast("long").alias("comment_views"))
-    agg = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*")
-    return finalize_posts(agg, by=["window_start", "window_end"])
-
-
-def weekly_student_summary(activity: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """The mergeable student summary per tumbling ISO week (Monday to Monday)."""
-    rows = timed(activity, lateness).where(F.col("user_id").isNotNull())
-    agg = rows.groupBy(F.window("ts", WEEK, WEEK, MONDAY_OFFSET).alias("w"), "user_id").agg(*_student_aggs())
-    week = iso_week_key_of_date(utc_day(F.unix_seconds(F.col("w.start"))))
-    return agg.select(week.alias("week_key"), "user_id",
-                      "college_year", F.array_sort("_ids").alias("attended_event_ids"),
-                      "post_count", "like_count")
-
-
-def daily_category_counts(activity: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Rows and exact distinct users per UTC day and category.
-
-    Exact distinct counts are not available on streams, so each group keeps
-    its set of users in state; a day's set is bounded by the active users.
-    """
-    rows = timed(activity, lateness).withColumn("category", category_of("event_type"))
-    agg = rows.groupBy(F.window("ts", DAY).alias("w"), "category").agg(
-        F.count(F.lit(1)).alias("rows"), F.collect_set("user_id").alias("_users"))
-    return agg.select(utc_day(F.unix_seconds(F.col("w.start"))).alias("day"), "category", "rows",
-                      F.size("_users").cast("long").alias("users"))
+    rows = partials.where(F.col("target_id").isNotNull() & F.col("event_type").isin(list(POST_METRIC_TYPES)))
+    daily = rows.groupBy("day", "target_id").agg(_sum_of(POST_VIEW_TYPE).alias("views"), _sum_of(LIKE_TYPE).alias("likes"),
+                                                 _sum_of(COMMENT_VIEW_TYPE).alias("comment_views"))
+    windows = _in_windows(daily).groupBy("start", "target_id").agg(
+        *(F.sum(c).alias(c) for c in ("views", "likes", "comment_views")))
+    return finalize_posts(_window_times(windows), by=["window_start", "window_end"])
+
+
+def weekly_student_summary(partials: DataFrame) -> DataFrame:
+    """The mergeable student summary per ISO week (Monday to Monday)."""
+    weeks = partials.withColumn("week_key", iso_week_key_of_date(utc_day(F.col("day"))))
+    return _students(weeks, "week_key").select(
+        "week_key", "user_id", F.col("year").getField("y").alias("college_year"),
+        F.array_sort("ids").alias("attended_event_ids"), "post_count", "like_count")
+
+
+def daily_category_counts(partials: DataFrame) -> DataFrame:
+    """Rows and exact distinct users per UTC day and category."""
+    people = partials.groupBy("day", category_of("event_type").alias("category"), "user_id").agg(F.sum("n").alias("n"))
+    return people.groupBy(utc_day(F.col("day")).alias("day"), "category").agg(
+        F.sum("n").alias("rows"), F.count("user_id").alias("users"))

@@ -30,78 +30,39 @@ def activity_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
     return reader.parquet(folder)
 
 
-def run_aggregate(stream: DataFrame, sink_path: str, checkpoint: str, keys: list[str],
-                  after_batch: Callable[[DataFrame, int, BatchTable], None] | None = None) -> BatchTable:
-    """Run an update-mode aggregate until caught up; each batch's changed rows
-    go to a ``BatchTable`` keyed by ``keys``, then ``after_batch`` runs."""
-    table = BatchTable(sink_path, keys)
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        table.write(df, batch_id)
-        if after_batch is not None:
-            after_batch(df, batch_id, table)
-
-    query = (stream.writeStream.outputMode("update")
-                   .foreachBatch(handle)
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table
-
-
 # Schema of the binary-file source.
 BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-STREAMS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] = {
-    "rolling_scores": (aggregates.rolling_student_scores, ["window_start", "user_id"]),
-    "rolling_events": (aggregates.rolling_event_performance, ["window_start", "target_id"]),
-    "rolling_posts": (aggregates.rolling_post_performance, ["window_start", "target_id"]),
-    "weekly_students": (aggregates.weekly_student_summary, ["week_key", "user_id"]),
-    "category_counts": (aggregates.daily_category_counts, ["day", "category"]),
+STREAMS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "rolling_scores": aggregates.rolling_student_scores,
+    "rolling_events": aggregates.rolling_event_performance,
+    "rolling_posts": aggregates.rolling_post_performance,
+    "weekly_students": aggregates.weekly_student_summary,
+    "category_counts": aggregates.daily_category_counts,
 }
 
 
-def rank_touched_windows(ranked_path: str) -> Callable[[DataFrame, int, BatchTable], None]:
-    """Sink-side ranking: after a batch, re-rank every window the batch
-    changed, from the current state, and replace those windows' partitions of
-    the ranked leaderboard (dynamic overwrite by ``window_start``)."""
-
-    def rank(batch: DataFrame, batch_id: int, table: BatchTable) -> None:
-        spark = batch.sparkSession
-        touched = batch.select("window_start").distinct()
-        current = table.read_current(spark).join(touched, "window_start", "left_semi")
-        (ranked_windows(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("window_start").parquet(ranked_path))
+def run_activity_stream(spark: SparkSession, kind: str, folder: str, work_root: str,
+                        file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """Take in the activity files that arrived in ``folder`` and return the current result.
 
-    return rank
+    ``work_root`` holds the checkpoint and the daily partials of every batch; run again with
+    the same ``work_root`` to resume.  All kinds read the same partials.
+    """
+    table = BatchTable(f"{work_root}/partials")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.write(aggregates.daily_partials(batch), batch_id)
 
-def run_activity_stream(spark: SparkSession, kind: str, folder: str, work_root: str,
-                        file_glob: str = "*.parquet", files_per_batch: int | None = None,
-                        lateness: str = aggregates.DEFAULT_LATENESS) -> DataFrame:
-    """Run one of the activity streams over ``folder`` and return its current
-    result.  ``work_root`` holds the checkpoint and the sink; run again with
-    the same ``work_root`` to resume.  ``lateness`` is the watermark delay:
-    it bounds the state kept and how late a row may arrive and still count.
-    The rolling leaderboard also keeps a ranked copy of every window under
-    ``work_root/ranked``."""
-    build, keys = STREAMS[kind]
-    stream = build(activity_stream(spark, folder, file_glob, files_per_batch), lateness)
-    after = rank_touched_windows(f"{work_root}/ranked") if kind == "rolling_scores" else None
-    table = run_aggregate(stream, f"{work_root}/sink", f"{work_root}/checkpoint", keys, after)
-    return table.read_current(spark)
-
-
-def ranked_leaderboards(spark: SparkSession, work_root: str) -> DataFrame:
-    """The sink-side ranked leaderboard of every window of a rolling stream."""
-    return spark.read.parquet(f"{work_root}/ranked")
+    query = (activity_stream(spark, folder, file_glob, files_per_batch).writeStream.foreachBatch(handle)
+             .option("checkpointLocation", f"{work_root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    schema = aggregates.daily_partials(spark.createDataFrame([], ACTIVITY)).schema
+    return STREAMS[kind](aggregates.merged(table.read_all(spark, schema)))
 
 
 def ranked_windows(scores: DataFrame) -> DataFrame:
-    """Sink-side leaderboard of every window: rank by score then user id.
-
-    A window partitioned by window start, so each window's students are
-    ranked in their own task."""
+    """Leaderboard of every window: rank by score then user id."""
     w = Window.partitionBy("window_start").orderBy(F.col("total_score").desc(), F.col("user_id").asc())
     return scores.withColumn("rank", F.row_number().over(w).cast("long"))
 

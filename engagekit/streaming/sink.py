@@ -1,50 +1,34 @@
-"""Idempotent micro-batch sinks.
+"""Idempotent micro-batch sink.
 
-``BatchTable`` writes each micro-batch under ``batch_id=<n>`` with dynamic
-partition overwrite: a batch that is replayed after a restart rewrites the
-same partition, so nothing is lost or doubled.  For update-mode aggregations
-the current value of a key is its row from the greatest batch id.
+``BatchTable`` writes each micro-batch under ``batch_id=<n>`` with dynamic partition
+overwrite: a batch that is replayed after a restart rewrites the same partition, so
+nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class BatchTable:
     """A Parquet table written one micro-batch at a time."""
 
-    def __init__(self, path: str, keys: Sequence[str] = ()):
+    def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.keys = list(keys)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn("batch_id", F.lit(int(batch_id)))
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("batch_id").parquet(self.path))
 
-    def read_all(self, spark: SparkSession) -> DataFrame | None:
+    def read_all(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The rows of all batches; none before the first batch."""
         try:
-            df = spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            return spark.read.schema(schema).parquet(self.path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-        return df
-
-    def read_current(self, spark: SparkSession) -> DataFrame | None:
-        """For each key, the row written by the latest batch.
-
-        A partial aggregate (max of a struct led by the batch id), so a key
-        updated in many batches costs one row per task before the shuffle.
-        """
-        df = self.read_all(spark)
-        if df is None:
-            return None
-        values = [c for c in df.columns if c not in self.keys and c != "batch_id"]
-        latest = F.max(F.struct(F.col("batch_id").alias("_b"), *[F.col(c) for c in values]))
-        out = df.groupBy(*self.keys).agg(latest.alias("_row"))
-        return out.select(*self.keys, *[F.col("_row." + c).alias(c) for c in values])
+            return spark.createDataFrame([], schema)

@@ -12,7 +12,8 @@ from engagekit.operators.traffic import category_daily_counts
 from engagekit.plans.summaries import calendar_students
 from engagekit.session import read_table
 from engagekit.sources.ndjson import activity_rows, parse_lines, read_segment_lines
-from engagekit.streaming.jobs import ingested, run_activity_stream, run_ingest_stream
+from engagekit.streaming import aggregates
+from engagekit.streaming.jobs import STREAMS, ingested, run_activity_stream, run_ingest_stream
 
 
 def _split(spark, df, folder, parts):
@@ -65,13 +66,20 @@ def test_ingest_stream_restart_loses_and_repeats_nothing(spark, data_dir):
     assert got.groupBy("source_file", "seq").count().where("count > 1").count() == 0
 
 
-def test_rolling_stream_ranks_on_the_sink_side(spark, data_dir):
-    from engagekit.streaming.jobs import ranked_leaderboards, ranked_windows
+def test_rows_a_year_late_or_early_count_in_every_stream(spark, data_dir):
     activity = read_table(spark, os.path.join(data_dir, "sf0.001"), "activity")
+    year = 365 * 86400
+    shifted = [activity.limit(40).withColumn("server_timestamp", F.col("server_timestamp") + k) for k in (year, -year)]
     arrive = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _split(spark, activity, arrive, 3)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    scores = run_activity_stream(spark, "rolling_scores", arrive, work, files_per_batch=1)
-    ranked = ranked_leaderboards(spark, work).select("window_start", "user_id", "total_score", "rank")
-    expect = ranked_windows(scores).select("window_start", "user_id", "total_score", "rank")
-    assert ranked.exceptAll(expect).count() == 0 and expect.exceptAll(ranked).count() == 0
+    batches = [shifted[0], activity, shifted[1]]  # the year ahead comes first
+    whole = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    for i, rows in enumerate(batches):
+        staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        (name,) = _split(spark, rows.coalesce(1), staging, 1)
+        os.link(os.path.join(staging, name), os.path.join(arrive, f"{i}-{name}"))
+        run_activity_stream(spark, "category_counts", arrive, work)
+    for kind, build in STREAMS.items():
+        got = run_activity_stream(spark, kind, arrive, work)
+        want = build(aggregates.daily_partials(whole))
+        assert got.count() and sorted(map(str, got.collect())) == sorted(map(str, want.collect())), kind
