@@ -132,3 +132,34 @@ def test_report_document_shape(spark, data_dir):
     assert len(doc["student_leaderboard"]) <= 25 and len(doc["monthly"]["events"]) <= 12
     scores = [s["total_score"] for s in doc["student_leaderboard"]]
     assert scores == sorted(scores, reverse=True)
+
+
+def test_daily_runs_keep_earlier_days_and_publish_without_new_segments(spark, data_dir):
+    from engagekit.plans.daily import run_daily
+    from engagekit.plans.ingest import IngestStore
+
+    root = os.path.join(data_dir, "sf0.001")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = SummaryStore(spark, f"{base}/summaries")
+    store.seed(*(read_table(spark, root, t).limit(0) for t in ("week_students", "week_events", "week_posts", "summary_writes")))
+
+    def run(day, users):
+        # Made-up log lines: one segment with a like and a broken line for each user.
+        names = [f"segment_{AS_OF - 3600 + i}_n{u}.log.gz" for i, u in enumerate(users)]
+        rows = [row for n, u in zip(names, users) for row in (
+            (n, 1, '{"timestamp": %d, "payload": {"e": "like", "id": "p1", "u": "%s"}}' % (AS_OF - 7200, u)), (n, 2, "broken"))]
+        listing = spark.createDataFrame([(n,) for n in names], "file_name string")
+        return run_daily(
+            spark, lines=spark.createDataFrame(rows, "source_file string, line_no long, line string"), listing=listing,
+            activity=read_table(spark, root, "activity").limit(0), users=read_table(spark, root, "app_users"),
+            events_dim=read_table(spark, root, "campus_events"), posts_dim=read_table(spark, root, "feed_posts"),
+            ingest_root=f"{base}/ingest", summary_root=store.root, reports_root=f"{base}/reports",
+            work_root=f"{base}/work", as_of=AS_OF + day * 3600 * 12)
+
+    assert run(0, []).count() == 0
+    assert run(1, ["a"]).count() > 0
+    assert run(2, ["a", "b"]).count() > 0
+    assert {r.user_id for r in store.read("students").collect()} == {"a", "b"}
+    assert run(4, ["a", "b"]).count() > 0
+    assert {r.user_id for r in store.read("students").collect()} == {"a", "b"}
+    assert IngestStore(spark, f"{base}/ingest").rejects().count() == 2
