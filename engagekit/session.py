@@ -50,13 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The setting is read from the session.  When it is unset a fresh folder is
     made and recorded on the session, so later calls in the same application
-    share it.
+    share it.  A cluster needs the setting: its executors cannot see a local folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="engagekit-")
         spark.conf.set(CHECKPOINT_CONF, root)
