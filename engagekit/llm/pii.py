@@ -85,7 +85,7 @@ def with_personal_data(docs: DataFrame, text: str = "text", kinds: tuple[str, ..
 
     Places count code points from 0, the end exclusive, ordered by kind as listed
     and then by start.  The score is 1.0 with a fitting word among the 40 characters
-    before the span and 0.7 without; nothing is left out for a low score.  A null or
+    before the span, back to the last match of its kind at most, and 0.7 without; nothing is left out for a low score.  A null or
     empty text gives an empty array.  An existing column of that name is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
