@@ -23,8 +23,8 @@ from engagekit.llm.words import AS_WRITTEN, SPACE, Words, blocks, runs, split_wo
 
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 3
-SEND_BYTES = 4 << 20     # text that is packed at once
-COUNT_BYTES = 8 << 20    # packed strings whose windows are sorted at once
+SEND_BYTES = 2 << 20     # text that is packed at once
+COUNT_BYTES = 2 << 20    # packed strings whose windows are sorted at once
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,18 +54,15 @@ def super_windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np
     return fits[begin], np.diff(np.append(begin, len(fits))), least[fits[begin]]
 
 
-def _joined(words: Words, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words of several runs, each followed by one space, and the bytes of each run."""
+def _spaced(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """All words, each followed by one space, and where each begins."""
     lengths = words.end - words.start + 1
     sums = np.concatenate(([0], np.cumsum(lengths)))
     packed = np.full(sums[-1], SPACE, np.uint8)
     shift = np.repeat(sums[:-1] - words.start, lengths - 1)
     to = np.arange(len(shift)) + np.repeat(np.arange(len(lengths)), lengths - 1)
     packed[to] = words.data[to - shift]
-    size = sums[first + count] - sums[first]
-    total = int(size.sum())
-    begin = np.repeat(sums[first] - np.concatenate(([0], np.cumsum(size)[:-1])), size)
-    return packed[begin + np.arange(total)], size
+    return packed, sums
 
 
 def _packets(keys: np.ndarray, words: Words, window: int, buckets: int):
@@ -76,10 +73,13 @@ def _packets(keys: np.ndarray, words: Words, window: int, buckets: int):
     bucket = (least % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     text = words.text_of()[first]
+    packed, sums = _spaced(words)
+    begin, end = sums[first], sums[first + count + window - 1]
     for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-        strings, size = _joined(words, first[own], count[own] + window - 1)
-        numbers = np.concatenate(([len(own)], keys[text[own]], first[own] - words.first[text[own]], count[own], size))
-        yield int(bucket[own[0]]), zstandard.compress(numbers.astype(np.int64).tobytes() + strings.tobytes(), 3)
+        strings = b"".join(packed[a:b].tobytes() for a, b in zip(begin[own].tolist(), end[own].tolist()))
+        numbers = np.concatenate(([len(own)], keys[text[own]], first[own] - words.first[text[own]], count[own],
+                                  end[own] - begin[own]))
+        yield int(bucket[own[0]]), zstandard.compress(numbers.astype(np.int64).tobytes() + strings, 3)
 
 
 def _windows(packets: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,9 +193,8 @@ def without_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW_WO
                 np.add.at(edges, begin + spans.flatten().field(name).to_numpy(), step)
             stays = np.cumsum(edges[:-1]) == 0
             left = np.concatenate(([0], np.cumsum(stays)))[words.first]
-            kept, size = _joined(Words(words.data, words.start[stays], words.end[stays], left), left[:-1], np.diff(left))
-            ends = np.cumsum(size)
-            texts = [kept[a:max(a, b - 1)].tobytes().decode() for a, b in zip(ends - size, ends)]
+            kept, sums = _spaced(Words(words.data, words.start[stays], words.end[stays], left))
+            texts = [kept[a:max(a, b - 1)].tobytes().decode() for a, b in zip(sums[left[:-1]], sums[left[1:]])]
             yield pa.RecordBatch.from_arrays(
                 [block[f"_{i}"] for i in range(len(keep))]
                 + [pa.array(words.per_text()), pa.array(words.per_text() - np.diff(left)), pa.array(texts, pa.string())],
