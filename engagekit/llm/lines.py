@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.llm.storage import stored
-from engagekit.llm.words import LOWER_CASE, blocks, bucket_counts, mixed, split_words, word_buckets
+from engagekit.llm.words import COUNT_BITS, LOWER_CASE, blocks, bucket_counts, mixed, split_words, word_buckets
 
 SIMILARITY = 0.8
 LEAST_WORDS = 5        # shorter lines always stay
@@ -44,11 +44,18 @@ def text_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lines, np.repeat(np.arange(len(count)), count), count
 
 
-def word_sets(lines: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of every line, rarest first: line, word hash and place in its line."""
+def word_sets(lines: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of every line, rarest first: line, word hash and place in its line.
+
+    ``rarity`` numbers the hash buckets of words from the rarest.  A bucket is the first bits of
+    a hash, so with its number there instead, hashes sort by rarity.
+    """
     words = split_words(lines, LOWER_CASE)
     hashes, line = words.hashes(), words.text_of()
-    order = np.lexsort((hashes, counts[word_buckets(hashes)], line))
+    rest = np.uint64(64 - COUNT_BITS)
+    ranked = rarity[word_buckets(hashes)] << rest | hashes & (np.uint64(1) << rest) - np.uint64(1)
+    order = np.argsort(ranked)
+    order = order[np.argsort(line[order], kind="stable")]
     hashes, line = hashes[order], line[order]
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1]))[:len(hashes)]
     hashes, line = hashes[new], line[new]
@@ -77,10 +84,10 @@ def _differ(rows: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.where(long, split, np.bitwise_count(apart[0].view(np.uint64)))
 
 
-def _packets(block: pa.RecordBatch, counts: np.ndarray, buckets: int, similarity: float):
+def _packets(block: pa.RecordBatch, rarity: np.ndarray, buckets: int, similarity: float):
     """For each bucket of words, the lines that have such a word in their prefix."""
     lines, text, per_text = text_lines(block["text"])
-    line, word, place = word_sets(lines, counts)
+    line, word, place = word_sets(lines, rarity)
     if not len(line):
         return
     begin = np.flatnonzero(place == 0)
@@ -100,7 +107,7 @@ def _packets(block: pa.RecordBatch, counts: np.ndarray, buckets: int, similarity
         if len(part):
             entries = sent[part]
             rows = np.concatenate((table[:, index[entries]], [word[entries].view(np.int64), place[entries]]))
-            yield int(bucket[part[0]]), zstandard.compress(np.ascontiguousarray(rows).tobytes(), 3)
+            yield int(bucket[part[0]]), zstandard.compress(np.ascontiguousarray(rows).tobytes(), 1)
 
 
 def _earliest(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,13 +115,30 @@ def _earliest(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Returns the sorted entries that stay, and pairs of each other line with the first.
     """
-    rows = rows[:, np.lexsort((rows[2], rows[1], rows[0], rows[KEY], rows[WORD]))]
-    first = np.append(True, (rows[WORD, 1:] != rows[WORD, :-1]) | (rows[KEY, 1:] != rows[KEY, :-1]))
-    leader = np.flatnonzero(first)[np.cumsum(first) - 1]
-    again = np.flatnonzero(~first & (rows[AT] == 0))  # told once, at the rarest word
-    pairs = np.concatenate((rows[:3, again], rows[:3, leader[again]], np.ones((1, len(again)), np.int64)))
-    rows = rows[:, first]
-    return rows[:, np.lexsort((rows[2], rows[1], rows[0], rows[WORD]))], pairs
+    order = np.lexsort((rows[2], rows[1], rows[0]))
+    words = order[np.argsort((mixed(rows[WORD].view(np.uint64)) ^ rows[KEY].view(np.uint64))[order], kind="stable")]
+    word, key = rows[WORD, words], rows[KEY, words]
+    first = np.append(True, (word[1:] != word[:-1]) | (key[1:] != key[:-1]))
+    leader = words[np.flatnonzero(first)[np.cumsum(first) - 1]]
+    again = np.flatnonzero(~first & (rows[AT, words] == 0))  # told once, at the rarest word
+    pairs = np.concatenate((rows[:3, words[again]], rows[:3, leader[again]], np.ones((1, len(again)), np.int64)))
+    stays = np.zeros(len(order), bool)
+    stays[words[first]] = True
+    order = order[stays[order]]
+    return rows[:, order[np.argsort(rows[WORD, order], kind="stable")]], pairs
+
+
+def _asked(rows: np.ndarray, asking: np.ndarray) -> np.ndarray:
+    """Which entries belong to lines that are marked in ``asking``."""
+    return asking[(rows[1] >> (64 - ASKING_BITS) ^ rows[2]) & (1 << ASKING_BITS) - 1]
+
+
+def _sharing(rows: np.ndarray, asking: np.ndarray) -> np.ndarray:
+    """The entries whose word a marked line has too (and a few more, whose words hash alike)."""
+    word = rows[WORD] >> (64 - ASKING_BITS) & (1 << ASKING_BITS) - 1
+    wanted = np.zeros(1 << ASKING_BITS, bool)
+    wanted[word[_asked(rows, asking)]] = True
+    return rows[:, wanted[word]]
 
 
 def _similar(rows: np.ndarray, similarity: float, most: int, asking: np.ndarray | None) -> np.ndarray:
@@ -127,7 +151,7 @@ def _similar(rows: np.ndarray, similarity: float, most: int, asking: np.ndarray
     group = np.searchsorted(word, word)
     active = np.arange(len(word))
     if asking is not None:
-        active = active[asking[(rows[1] >> (64 - ASKING_BITS) ^ rows[2]) & (1 << ASKING_BITS) - 1]]
+        active = active[_asked(rows, asking)]
     found, told, step = [np.empty((2, 0), np.int64)], np.zeros(len(word), np.int64), 0
     while len(active := active[group[active] + step < active]):
         other = group[active] + step
@@ -146,27 +170,30 @@ def _similar(rows: np.ndarray, similarity: float, most: int, asking: np.ndarray
     return np.unique(pairs, axis=1) if pairs.shape[1] else pairs
 
 
-def _candidates(keyed: DataFrame, counts: np.ndarray, similarity: float, asking: np.ndarray | None = None) -> DataFrame:
-    """Pairs of a line and an earlier one that may be similar; ``same`` if their words are equal."""
-    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
+def _sent(keyed: DataFrame, rarity: np.ndarray, similarity: float, buckets: int) -> DataFrame:
+    """All lines, packed by the buckets of their prefix words: bucket and packet."""
     def send(batches):
         for block in blocks(batches, "text", SEND_BYTES):
-            for bucket, packet in _packets(block, counts, partitions, similarity):
+            for bucket, packet in _packets(block, rarity, buckets, similarity):
                 yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([packet], pa.binary())],
                                                  names=["bucket", "packet"])
 
+    return keyed.select("position", "text_key", "text").mapInArrow(send, "bucket int, packet binary")
+
+
+def _candidates(packets: DataFrame, buckets: int, similarity: float, asking: np.ndarray | None = None) -> DataFrame:
+    """Pairs of a line and an earlier one that may be similar; ``same`` if their words are equal."""
     def meet(batches):
         parts = [np.frombuffer(zstandard.decompress(p.as_buffer()), np.int64).reshape(AT + 1, -1)
                  for b in batches for p in b["packet"]]
         if parts:
-            rows, same = _earliest(np.concatenate(parts, axis=1))
+            rows = np.concatenate(parts, axis=1)
+            rows, same = _earliest(rows if asking is None else _sharing(rows, asking))
             pairs = np.concatenate((same, _similar(rows, similarity, FIRST_TRY, asking)), axis=1)
             yield pa.RecordBatch.from_arrays([*map(pa.array, pairs[:6]), pa.array(pairs[6] == 1)],
                                              names=[*PLACE, *(f"{c}_b" for c in PLACE), "same"])
 
-    return (keyed.select("position", "text_key", "text").mapInArrow(send, "bucket int, packet binary")
-            .repartition(partitions, "bucket").mapInArrow(meet, PAIR).distinct())
+    return packets.repartition(buckets, "bucket").mapInArrow(meet, PAIR).distinct()
 
 
 def _verified(pairs: DataFrame, keyed: DataFrame, similarity: float) -> DataFrame:
@@ -210,8 +237,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     line stays or not.  Lines of fewer than five different words always stay.
     """
     keyed = _keyed(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", "text")
-    counts = bucket_counts(keyed, "text", LOWER_CASE)
-    pairs = stored(_candidates(keyed, counts, similarity), "line-pairs")
+    rarity = np.argsort(np.argsort(bucket_counts(keyed, "text", LOWER_CASE), kind="stable")).astype(np.uint64)
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packets = stored(_sent(keyed, rarity, similarity, buckets), "line-packets")
+    pairs = stored(_candidates(packets, buckets, similarity), "line-pairs")
     gone = stored(pairs.where("same").select(*PLACE).distinct(), "lines")
     near = stored(pairs.where("not same").join(gone, PLACE, "left_anti"), "line-pairs")
     gone = stored(gone.unionByName(_verified(near, keyed, similarity)), "lines")
@@ -222,7 +251,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if len(marked):
         asking = np.zeros(1 << ASKING_BITS, bool)
         asking[marked] = True
-        rest = _candidates(keyed, counts, similarity, asking).where("not same").join(tried, PLACE, "left_semi")
+        rest = _candidates(packets, buckets, similarity, asking).where("not same").join(tried, PLACE, "left_semi")
         gone = gone.unionByName(_verified(stored(rest, "line-pairs"), keyed, similarity))
     return gone
 
