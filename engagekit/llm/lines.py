@@ -19,15 +19,15 @@ from engagekit.llm.words import COUNT_BITS, LOWER_CASE, blocks, bucket_counts, m
 
 SIMILARITY = 0.8
 LEAST_WORDS = 5        # shorter lines always stay
-SEND_BYTES = 4 << 20
+SEND_BYTES = 2 << 20
 FIRST_TRY = 2          # earlier lines with a shared word that are checked first; all others only if these differ
 SKETCH_WORDS = 4       # a line's sketch has 256 bits; short lines use the first 64
 LONG_LINE = 80
-ASKING_BITS = 20
+MARK_BITS = 20         # lines and words of the second pass are first tested against tables of 2^20 marks
 PLACE = ["position", "text_key", "line"]
 # Rows of the table of lines that share a word: three for the place, then these.
 KEY, SIZE, SKETCH, WORD, AT = 3, 4, slice(5, 9), 9, 10
-PAIR = "position long, text_key long, line long, position_b long, text_key_b long, line_b long, same boolean"
+PAIR = "position long, text_key long, line long, position_b long, text_key_b long, line_b long, same boolean, mark long"
 
 
 def text_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -84,8 +84,15 @@ def _differ(rows: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.where(long, split, np.bitwise_count(apart[0].view(np.uint64)))
 
 
-def _packets(block: pa.RecordBatch, rarity: np.ndarray, buckets: int, similarity: float):
-    """For each bucket of words, the lines that have such a word in their prefix."""
+def _mark(words: np.ndarray) -> np.ndarray:
+    return words.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+
+
+def _packets(block: pa.RecordBatch, rarity: np.ndarray, buckets: int, similarity: float, wanted: np.ndarray | None):
+    """For each bucket of words, the lines that have such a word in their prefix.
+
+    With ``wanted``, only words marked there count.
+    """
     lines, text, per_text = text_lines(block["text"])
     line, word, place = word_sets(lines, rarity)
     if not len(line):
@@ -101,6 +108,8 @@ def _packets(block: pa.RecordBatch, rarity: np.ndarray, buckets: int, similarity
     total = size[index]
     prefix = total - np.ceil(similarity * total - 1e-9).astype(np.int64) + 1
     sent = np.flatnonzero((place < prefix) & (total >= LEAST_WORDS))
+    if wanted is not None:
+        sent = sent[wanted[_mark(word[sent])]]
     sent = sent[np.argsort(word[sent] % np.uint64(buckets), kind="stable")]
     bucket = (word[sent] % np.uint64(buckets)).astype(np.int64)
     for part in np.split(np.arange(len(sent)), np.flatnonzero(np.diff(bucket)) + 1):
@@ -121,26 +130,13 @@ def _earliest(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first = np.append(True, (word[1:] != word[:-1]) | (key[1:] != key[:-1]))
     leader = words[np.flatnonzero(first)[np.cumsum(first) - 1]]
     again = np.flatnonzero(~first & (rows[AT, words] == 0))  # told once, at the rarest word
-    pairs = np.concatenate((rows[:3, words[again]], rows[:3, leader[again]], np.ones((1, len(again)), np.int64)))
+    pairs = np.concatenate((rows[:3, words[again]], rows[:3, leader[again]], np.full((2, len(again)), [[1], [0]])))
     stays = np.zeros(len(order), bool)
     stays[words[first]] = True
     order = order[stays[order]]
     return rows[:, order[np.argsort(rows[WORD, order], kind="stable")]], pairs
 
 
-def _asked(rows: np.ndarray, asking: np.ndarray) -> np.ndarray:
-    """Which entries belong to lines that are marked in ``asking``."""
-    return asking[(rows[1] >> (64 - ASKING_BITS) ^ rows[2]) & (1 << ASKING_BITS) - 1]
-
-
-def _sharing(rows: np.ndarray, asking: np.ndarray) -> np.ndarray:
-    """The entries whose word a marked line has too (and a few more, whose words hash alike)."""
-    word = rows[WORD] >> (64 - ASKING_BITS) & (1 << ASKING_BITS) - 1
-    wanted = np.zeros(1 << ASKING_BITS, bool)
-    wanted[word[_asked(rows, asking)]] = True
-    return rows[:, wanted[word]]
-
-
 def _similar(rows: np.ndarray, similarity: float, most: int, asking: np.ndarray | None) -> np.ndarray:
     """Pairs (later line, earlier line) that share a prefix word and pass the filters.
 
@@ -151,7 +147,7 @@ def _similar(rows: np.ndarray, similarity: float, most: int, asking: np.ndarray
     group = np.searchsorted(word, word)
     active = np.arange(len(word))
     if asking is not None:
-        active = active[_asked(rows, asking)]
+        active = active[asking[(rows[1] >> (64 - MARK_BITS) ^ rows[2]) & (1 << MARK_BITS) - 1]]
     found, told, step = [np.empty((2, 0), np.int64)], np.zeros(len(word), np.int64), 0
     while len(active := active[group[active] + step < active]):
         other = group[active] + step
@@ -166,38 +162,48 @@ def _similar(rows: np.ndarray, similarity: float, most: int, asking: np.ndarray
         if asking is None:
             active = active[told[active] < most]
     later, earlier = np.concatenate(found, axis=1)
-    pairs = np.concatenate((rows[:3, later], rows[:3, earlier], np.zeros((1, len(later)), np.int64)))
+    pairs = np.concatenate((rows[:3, later], rows[:3, earlier], np.zeros((1, len(later)), np.int64),
+                            _mark(word[later])[None].view(np.int64)))
     return np.unique(pairs, axis=1) if pairs.shape[1] else pairs
 
 
-def _sent(keyed: DataFrame, rarity: np.ndarray, similarity: float, buckets: int) -> DataFrame:
-    """All lines, packed by the buckets of their prefix words: bucket and packet."""
+def _candidates(keyed: DataFrame, rarity: np.ndarray, similarity: float, asking: np.ndarray | None = None,
+                wanted: np.ndarray | None = None) -> DataFrame:
+    """Pairs of a line and an earlier one that may be similar; ``same`` if their words are equal.
+
+    ``mark`` belongs to the word that they share.
+    """
+    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def send(batches):
         for block in blocks(batches, "text", SEND_BYTES):
-            for bucket, packet in _packets(block, rarity, buckets, similarity):
+            for bucket, packet in _packets(block, rarity, partitions, similarity, wanted):
                 yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([packet], pa.binary())],
                                                  names=["bucket", "packet"])
 
-    return keyed.select("position", "text_key", "text").mapInArrow(send, "bucket int, packet binary")
-
-
-def _candidates(packets: DataFrame, buckets: int, similarity: float, asking: np.ndarray | None = None) -> DataFrame:
-    """Pairs of a line and an earlier one that may be similar; ``same`` if their words are equal."""
     def meet(batches):
         parts = [np.frombuffer(zstandard.decompress(p.as_buffer()), np.int64).reshape(AT + 1, -1)
                  for b in batches for p in b["packet"]]
         if parts:
-            rows = np.concatenate(parts, axis=1)
-            rows, same = _earliest(rows if asking is None else _sharing(rows, asking))
+            rows, same = _earliest(np.concatenate(parts, axis=1))
             pairs = np.concatenate((same, _similar(rows, similarity, FIRST_TRY, asking)), axis=1)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, pairs[:6]), pa.array(pairs[6] == 1)],
-                                             names=[*PLACE, *(f"{c}_b" for c in PLACE), "same"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, pairs[:6]), pa.array(pairs[6] == 1), pa.array(pairs[7])],
+                                             names=[*PLACE, *(f"{c}_b" for c in PLACE), "same", "mark"])
+
+    return (keyed.select("position", "text_key", "text").mapInArrow(send, "bucket int, packet binary")
+            .repartition(partitions, "bucket").mapInArrow(meet, PAIR))
+
 
-    return packets.repartition(buckets, "bucket").mapInArrow(meet, PAIR).distinct()
+def _marks(column: F.Column, rows: DataFrame) -> np.ndarray:
+    """A table of 2^20 marks in which the values of ``column`` are set."""
+    marks = np.zeros(1 << MARK_BITS, bool)
+    marks[rows.select(column.alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True  # at most 2^20 numbers
+    return marks
 
 
 def _verified(pairs: DataFrame, keyed: DataFrame, similarity: float) -> DataFrame:
     """The later lines of pairs whose sets of words are similar enough."""
+    pairs = pairs.drop("mark").distinct()
     ends = pairs.select(*PLACE).unionByName(pairs.select(*(F.col(f"{c}_b").alias(c) for c in PLACE)))
     wanted = ends.groupBy("position", "text_key").agg(F.collect_set("line").alias("lines"))
 
@@ -238,20 +244,16 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     keyed = _keyed(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", "text")
     rarity = np.argsort(np.argsort(bucket_counts(keyed, "text", LOWER_CASE), kind="stable")).astype(np.uint64)
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packets = stored(_sent(keyed, rarity, similarity, buckets), "line-packets")
-    pairs = stored(_candidates(packets, buckets, similarity), "line-pairs")
+    pairs = stored(_candidates(keyed, rarity, similarity), "line-pairs")
     gone = stored(pairs.where("same").select(*PLACE).distinct(), "lines")
     near = stored(pairs.where("not same").join(gone, PLACE, "left_anti"), "line-pairs")
     gone = stored(gone.unionByName(_verified(near, keyed, similarity)), "lines")
-    tried = near.groupBy(*PLACE).count().where(F.col("count") >= FIRST_TRY).select(*PLACE).join(gone, PLACE, "left_anti")
-    tried = stored(tried, "lines")
-    mark = F.shiftright("text_key", 64 - ASKING_BITS).bitwiseXOR(F.col("line")).bitwiseAND(F.lit((1 << ASKING_BITS) - 1))
-    marked = tried.select(mark.alias("mark")).distinct().toArrow()["mark"].to_numpy()  # at most 2^20 numbers
-    if len(marked):
-        asking = np.zeros(1 << ASKING_BITS, bool)
-        asking[marked] = True
-        rest = _candidates(packets, buckets, similarity, asking).where("not same").join(tried, PLACE, "left_semi")
+    tried = near.groupBy(*PLACE, "mark").count().where(F.col("count") >= FIRST_TRY).join(gone, PLACE, "left_anti")
+    tried = stored(tried.select(*PLACE, "mark"), "lines")
+    if not tried.isEmpty():
+        line = F.shiftright("text_key", 64 - MARK_BITS).bitwiseXOR(F.col("line")).bitwiseAND(F.lit((1 << MARK_BITS) - 1))
+        rest = _candidates(keyed, rarity, similarity, _marks(line, tried), _marks(F.col("mark"), tried))
+        rest = rest.where("not same").join(tried, PLACE, "left_semi")
         gone = gone.unionByName(_verified(stored(rest, "line-pairs"), keyed, similarity))
     return gone
 
