@@ -71,7 +71,9 @@ def with_snippet(df: DataFrame, posts: DataFrame, id_col: str = "target_id",
     """Add ``matched`` and ``content_snippet``: content cut at ``limit``
     characters plus '...', 'Post' when null, ``Post (<8 chars>)`` when the id
     is unknown."""
-    dim = dedup_posts(posts).select(F.col("id").alias("_pid"), F.col("content").alias("_content"))
+    # One character more than is shown tells whether a text goes on.
+    short = posts.select("id", F.left("content", F.lit(limit + 1)).alias("content"))
+    dim = dedup_posts(short).select(F.col("id").alias("_pid"), F.col("content").alias("_content"))
     joined = df.join(dim, F.col(id_col) == F.col("_pid"), "left")
     matched = F.col("_pid").isNotNull()
     text = F.when(F.col("_content").isNull(), F.lit(UNKNOWN_POST_SNIPPET)).otherwise(

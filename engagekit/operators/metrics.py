@@ -107,10 +107,22 @@ def accumulate_events(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mergeable event summary: views, RSVPs and the set of checked-in users.
 
     One row per ``by`` + non-null ``target_id`` with a view, RSVP or check-in.
+    """
+    return _per_event(df, by, F.array_sort(F.collect_list("_user")).alias("attendee_user_ids"))
+
+
+def event_turnout(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Event turnout with the number of checked-in users, without their list."""
+    return with_turnout(_per_event(df, by, F.count("_user").alias("actual_attended")))
+
+
+def _per_event(df: DataFrame, by: Sequence[str], attendees: Column) -> DataFrame:
+    """Views, RSVPs and ``attendees``, an aggregate over the distinct checked-in users.
+
     One scan, two aggregation levels: first by ``(event, checked-in user)``,
     where the user is null for rows that are not check-ins, which deduplicates
     attendees and spreads a hot event over the shuffle by user; then by event,
-    summing the partial counters and gathering the now unique users.
+    summing the partial counters and aggregating the now unique users.
     """
     keys = list(by) + ["target_id"]
     t = F.col("event_type")
@@ -120,8 +132,7 @@ def accumulate_events(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         _count_if(t == EVENT_VIEW_TYPE).alias("_views"), _count_if(t == RSVP_TYPE).alias("_rsvps"))
     return pairs.groupBy(*keys).agg(
         F.sum("_views").cast("long").alias("views"),
-        F.sum("_rsvps").cast("long").alias("total_rsvps"),
-        F.array_sort(F.collect_list("_user")).alias("attendee_user_ids"))
+        F.sum("_rsvps").cast("long").alias("total_rsvps"), attendees)
 
 
 def with_turnout(counts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from engagekit.config import DEFAULT_AS_OF, KEEP_WEEKS, LOOKBACK_DAYS, METRIC_DAYS
 from engagekit.operators.activity import trailing
 from engagekit.plans.ingest import IngestStore, run_ingest
-from engagekit.plans.report import SECTIONS, refresh_monthly, report_sections, run_date
+from engagekit.plans.report import SECTIONS, ranked, refresh_monthly, report_sections, run_date
 from engagekit.plans.summaries import purge_stale_weeks, upsert_recent_weeks
 from engagekit.schemas import ACTIVITY_COLUMNS
 from engagekit.sources import report_store
@@ -60,4 +60,4 @@ def run_daily(spark: SparkSession, *, lines: DataFrame, listing: DataFrame, acti
     monthly, _ = refresh_monthly(summaries.read("students"), summaries.read("events"),
                                  summaries.read("posts"), summaries.writes(), previous, as_of)
     sections = report_sections(trailing(recent, as_of, days), monthly, users, events_dim, posts_dim)
-    return report_store.publish(spark, sections, reports_root, run_date(as_of))
+    return report_store.publish(spark, ranked(sections), reports_root, run_date(as_of))

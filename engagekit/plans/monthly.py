@@ -15,7 +15,7 @@ from engagekit.config import KEEP_WEEKS, TOP_EVENTS, TOP_POSTS, TOP_STUDENTS
 from engagekit.operators import rollups
 from engagekit.operators.enrich import with_event_name
 from engagekit.operators.formatting import events_table, posts_table, students_table
-from engagekit.operators.metrics import finalize_events, finalize_posts, finalize_students
+from engagekit.operators.metrics import finalize_events, finalize_posts, finalize_students, with_turnout
 from engagekit.operators.ranking import rank_rows, top_n
 from engagekit.operators.weeks import active_weeks, in_weeks, week_status
 from engagekit.session import read_table
@@ -72,17 +72,26 @@ def approx_event_attendance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollup_skip_invalid(spark: SparkSession, root: str) -> DataFrame:
-    """Merge guard: every stored week is passed as its own summary, together
-    with an empty summary, one without a required column and a missing one.
+    """Merge guard: each stored summary is merged together with an empty one, one
+    without a required column and a missing one, which are skipped with a warning.
 
-    The unusable inputs are skipped with a warning, so the result equals the
-    merge of all weeks.  The week keys are a handful of values.
+    One row for each student, event and post: summary, id, attended, views and likes,
+    null where a summary has no such figure.
     """
-    weeks = read_table(spark, root, "week_students")
-    keys = [r[0] for r in weeks.select("week_key").distinct().collect()]
-    per_week = [weeks.where(F.col("week_key").eqNullSafe(F.lit(k))) for k in keys]
-    unusable = [spark.createDataFrame([], weeks.schema), weeks.drop("attended_event_ids"), None]
-    return rollups.student_rollup(*per_week, *unusable)
+    def merged(name: str, required: str, rollup) -> DataFrame:
+        weeks = read_table(spark, root, name)
+        return rollup(weeks, spark.createDataFrame([], weeks.schema), weeks.drop(required), None)
+
+    def figures(summary: str, df: DataFrame, key: str, **columns: str) -> DataFrame:
+        return df.select(F.lit(summary).alias("summary"), F.col(key).alias("id"), *(
+            (F.col(columns[c]) if c in columns else F.lit(None).cast("long")).alias(c) for c in ("attended", "views", "likes")))
+
+    students = merged("week_students", "attended_event_ids", rollups.student_rollup)
+    events = merged("week_events", "attendee_user_ids", rollups.event_rollup)
+    posts = merged("week_posts", "views", rollups.post_rollup)
+    return (figures("students", students, "user_id", attended="attend_count", likes="like_count")
+            .unionByName(figures("events", events, "target_id", attended="actual_attended", views="views"))
+            .unionByName(figures("posts", posts, "target_id", views="views", likes="likes")))
 
 
 # ------------------------------------------------------------ active weeks
@@ -113,6 +122,11 @@ def monthly_events(spark: SparkSession, root: str, keep: int = KEEP_WEEKS) -> Da
     return finalize_events(rollups.merge_events(_active(spark, root, "week_events", keep)))
 
 
+def monthly_turnout(spark: SparkSession, root: str, keep: int = KEEP_WEEKS) -> DataFrame:
+    """Monthly event turnout without the lists of attendees."""
+    return with_turnout(rollups.event_attendance_counts(_active(spark, root, "week_events", keep)))
+
+
 def monthly_posts(spark: SparkSession, root: str, keep: int = KEEP_WEEKS) -> DataFrame:
     """Monthly post engagement: merge of the active weeks."""
     return finalize_posts(rollups.merge_posts(_active(spark, root, "week_posts", keep)))
@@ -139,7 +153,7 @@ def top_students(spark: SparkSession, root: str, n: int = TOP_STUDENTS) -> DataF
 
 def top_events(spark: SparkSession, root: str, n: int = TOP_EVENTS) -> DataFrame:
     """The monthly top events by distinct attendees."""
-    top = top_n(monthly_events(spark, root), event_order(), n)
+    top = top_n(monthly_turnout(spark, root), event_order(), n)
     return top.select("rank", "target_id", "views", "total_rsvps", "actual_attended", "turnout_vs_rsvp_pct")
 
 
@@ -156,7 +170,7 @@ def post_of_the_month(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_events_named(spark: SparkSession, root: str) -> DataFrame:
     """Monthly event turnout with event names attached."""
-    ev = monthly_events(spark, root).select("target_id", "actual_attended", "turnout_vs_rsvp_pct")
+    ev = monthly_turnout(spark, root).select("target_id", "actual_attended", "turnout_vs_rsvp_pct")
     return with_event_name(ev, read_table(spark, root, "campus_events")).select(
         "target_id", "actual_attended", "turnout_vs_rsvp_pct", "matched", "name")
 
@@ -250,6 +264,12 @@ from agg
 STUDENT_ROLLUP_SQL = _student_merge_sql("select * from week_students")
 EVENT_ROLLUP_SQL = _event_merge_sql("select * from week_events")
 POST_ROLLUP_SQL = _post_merge_sql("select * from week_posts")
+MERGED_SUMMARIES_SQL = f"""
+select 'students' as summary, user_id as id, attend_count as attended, null::bigint as views, like_count as likes
+  from ({STUDENT_ROLLUP_SQL})
+union all select 'events', target_id, actual_attended, views, null from ({EVENT_ROLLUP_SQL})
+union all select 'posts', target_id, null, views, likes from ({POST_ROLLUP_SQL})
+"""
 MONTHLY_STUDENTS_SQL = _student_merge_sql(
     "select * from week_students where week_key in (" + ACTIVE_WEEKS_SQL.format(keep=4) + ")")
 MONTHLY_EVENTS_SQL = _event_merge_sql(

@@ -13,13 +13,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.config import (DEFAULT_AS_OF, METRIC_DAYS, TOP_EVENTS, TOP_POSTS, TOP_STUDENTS)
+from engagekit.config import (DEFAULT_AS_OF, METRIC_DAYS, SECONDS_PER_DAY, TOP_EVENTS, TOP_POSTS, TOP_STUDENTS)
 from engagekit.operators import rollups
 from engagekit.operators.activity import trailing
 from engagekit.operators.enrich import with_display_name, with_event_name, with_snippet
 from engagekit.operators.metrics import (event_performance, finalize_events, finalize_posts,
                                          finalize_students, post_performance, student_scores)
-from engagekit.operators.ranking import top_n
+from engagekit.operators.ranking import rank_rows, top_n
 from engagekit.operators.weeks import active_weeks, in_weeks
 from engagekit.plans.monthly import event_order, post_order, student_order
 from engagekit.session import fresh_work_dir, read_table
@@ -86,6 +86,14 @@ def report_sections(window: DataFrame, monthly: dict[str, DataFrame], users: Dat
     }
 
 
+def ranked(sections: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The sections with the rank of every row, as they are published."""
+    orders = {"student_leaderboard": student_order, "weekly_events": event_order, "weekly_posts": weekly_post_order,
+              "monthly_students": student_order, "monthly_events": event_order, "monthly_posts": post_order,
+              "post_of_the_month": post_order}
+    return {name: rank_rows(df, orders[name]()) for name, df in sections.items()}
+
+
 def sections_from_tables(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                          days: int = METRIC_DAYS) -> dict[str, DataFrame]:
     """Report sections straight from the stored tables of a data folder."""
@@ -138,7 +146,7 @@ def report_publish(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                    reports_root: str | None = None) -> DataFrame:
     """Publish every report section under the run date; returns the index."""
     reports_root = reports_root or fresh_work_dir(spark, "reports")
-    return report_store.publish(spark, sections_from_tables(spark, root, as_of), reports_root, run_date(as_of))
+    return report_store.publish(spark, ranked(sections_from_tables(spark, root, as_of)), reports_root, run_date(as_of))
 
 
 def report_roundtrip(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
@@ -146,7 +154,7 @@ def report_roundtrip(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
     """Publish the sections, read back the latest complete publication and
     compare row counts section by section."""
     reports_root = reports_root or fresh_work_dir(spark, "reports")
-    index = report_store.publish(spark, sections_from_tables(spark, root, as_of), reports_root,
+    index = report_store.publish(spark, ranked(sections_from_tables(spark, root, as_of)), reports_root,
                                  run_date(as_of))
     back = report_store.read_sections(spark, reports_root, SECTIONS)
     counts = spark.createDataFrame([(k, int(v.count())) for k, v in back.items()],
@@ -156,12 +164,19 @@ def report_roundtrip(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
 
 def monthly_refresh(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                     reports_root: str | None = None) -> DataFrame:
-    """Monthly students after the refresh decision, with ``refreshed`` telling
-    whether they were recomputed or carried from the last publication."""
-    previous = (report_store.read_sections(spark, reports_root, SECTIONS, before=run_date(as_of))
-                if reports_root else None)
-    tables, refreshed = refresh_monthly(read_table(spark, root, "week_students"),
-                                        read_table(spark, root, "week_events"),
-                                        read_table(spark, root, "week_posts"),
-                                        read_table(spark, root, "summary_writes"), previous, as_of)
-    return tables["monthly_students"].withColumn("refreshed", F.lit(refreshed))
+    """Publish the monthly tables on two days in a row, the second one at ``as_of``.
+
+    Each day recomputes them if it is the 1st or none were published before, and
+    otherwise publishes the latest ones again.  Returns for each day and section the
+    rows published and ``refreshed``, whether they were recomputed.
+    """
+    reports_root = reports_root or fresh_work_dir(spark, "reports")
+    tables = [read_table(spark, root, t) for t in ("week_students", "week_events", "week_posts", "summary_writes")]
+
+    def publish(day: int) -> DataFrame:
+        previous = report_store.read_sections(spark, reports_root, MONTHLY_SECTIONS, before=run_date(day))
+        monthly, refreshed = refresh_monthly(*tables, previous, day)
+        index = report_store.publish(spark, monthly, reports_root, run_date(day))
+        return index.select("run_date", "section", "rows", F.lit(refreshed).alias("refreshed"))
+
+    return publish(as_of - SECONDS_PER_DAY).unionByName(publish(as_of))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from engagekit.config import DEFAULT_AS_OF, METRIC_DAYS
 from engagekit.operators.activity import trailing
-from engagekit.operators.metrics import event_performance, post_performance, student_scores
+from engagekit.operators.metrics import event_performance, event_turnout, post_performance, student_scores
 from engagekit.operators.ranking import rank_rows
 from engagekit.session import read_table
 
@@ -55,7 +55,7 @@ def weekly_leaderboard_ranked(spark: SparkSession, root: str, as_of: int = DEFAU
 def weekly_events_ranked(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                          days: int = METRIC_DAYS) -> DataFrame:
     """The published weekly events section, ranked by distinct attendees."""
-    ev = weekly_event_performance(spark, root, as_of, days).select(
+    ev = event_turnout(window_activity(spark, root, as_of, days)).select(
         "target_id", "views", "total_rsvps", "actual_attended")
     ranked = rank_rows(ev, [F.col("actual_attended").desc(), F.col("target_id").asc()])
     return ranked.select("rank", "target_id", "views", "total_rsvps", "actual_attended")

@@ -78,8 +78,8 @@ def read_sections(spark: SparkSession, root: str, sections: list[str],
     for name in sections:
         schema = T.StructType.fromJson(json.loads(schemas[name]))
         try:
-            df = spark.read.schema(schema).option("mode", "DROPMALFORMED").json(f"{root}/{name}/run_date={run_date}")
-            df.limit(1).collect()
+            df = spark.read.schema(schema).option("mode", "FAILFAST").json(f"{root}/{name}/run_date={run_date}")
+            df.write.format("noop").mode("overwrite").save()  # parses every row
         except Exception as exc:
             log.warning("section %s of %s is unreadable, counted as empty: %s", name, run_date, exc)
             df = spark.createDataFrame([], schema)

@@ -1,59 +1,44 @@
-"""The three metrics on hand-built rows: a 23-row campus scenario, then
-nulls, repeats and cancellations."""
+"""The three metrics on hand-built rows: scores and rates, then nulls,
+repeats and cancellations."""
 
 from __future__ import annotations
 
 from engagekit.operators.activity import trailing
-from engagekit.operators.metrics import event_performance, post_performance, student_scores
+from engagekit.operators.metrics import event_performance, event_turnout, post_performance, student_scores
 from engagekit.operators.traffic import route_counts
 from tests.rows import AS_OF, activity
 
-# Four made-up users, three events and three posts, all at one instant.
-SCENARIO = [
-    ("view_post", "P1", "U1", "Freshman"), ("like", "P1", "U1", "Freshman"),
-    ("view_comments", "P1", "U1", "Freshman"), ("view_event", "E1", "U1", "Freshman"),
-    ("rsvp_success", "E1", "U1", "Freshman"), ("qr_scan_success", "E1", "U1", "Freshman"),
-    ("create_post_start", "P3", "U1", "Freshman"),
-    ("view_post", "P1", "U2", "Sophomore"), ("like", "P1", "U2", "Sophomore"),
-    ("view_event", "E1", "U2", "Sophomore"), ("rsvp_success", "E1", "U2", "Sophomore"),
-    ("qr_scan_success", "E1", "U2", "Sophomore"), ("view_event", "E2", "U2", "Sophomore"),
-    ("view_post", "P2", "U3", "Junior"), ("like", "P2", "U3", "Junior"),
-    ("create_post_start", "P2", "U3", "Junior"), ("view_event", "E2", "U3", "Junior"),
-    ("rsvp_success", "E2", "U3", "Junior"),
-    ("view_event", "E3", "U4", "Senior"), ("rsvp_success", "E3", "U4", "Senior"),
-    ("qr_scan_success", "E3", "U4", "Senior"), ("view_post", "P3", "U4", "Senior"),
-    ("like", "P3", "U4", "Senior"),
-]
-
-
 def _by(df, key):
     return {r[key]: r for r in df.collect()}
 
 
-def test_scenario_students(spark):
-    s = _by(student_scores(trailing(activity(spark, SCENARIO), AS_OF)), "user_id")
-    assert [(k, s[k].college_year, s[k].attended_event_ids, s[k].post_count, s[k].like_count,
-             s[k].total_score) for k in sorted(s)] == [
-        ("U1", "Freshman", ["E1"], 1, 1, 21), ("U2", "Sophomore", ["E1"], 0, 1, 16),
-        ("U3", "Junior", [], 1, 1, 6), ("U4", "Senior", ["E3"], 0, 1, 16)]
-
-
-def test_scenario_events_and_posts(spark):
-    df = activity(spark, SCENARIO)
-    e = _by(event_performance(df), "target_id")
-    assert (e["E1"].views, e["E1"].total_rsvps, e["E1"].attendee_user_ids,
-            e["E1"].rsvp_to_attendance_ratio, e["E1"].turnout_vs_rsvp_pct) == (2, 2, ["U1", "U2"], 1.0, 100.0)
-    assert (e["E2"].views, e["E2"].total_rsvps, e["E2"].actual_attended, e["E2"].turnout_vs_rsvp_pct) == (2, 1, 0, 0.0)
-    p = _by(post_performance(df), "target_id")
-    assert (p["P1"].views, p["P1"].likes, p["P1"].comment_views, p["P1"].engagement_rate_pct) == (2, 2, 1, 150.0)
-    assert p["P3"].engagement_rate_pct == 100.0
-
-
-def test_scenario_routing(spark):
-    r = {row.category: 0 for row in route_counts(activity(spark, SCENARIO)).collect()}
-    for row in route_counts(activity(spark, SCENARIO)).collect():
-        r[row.category] += row.rows
-    assert r == {"posts": 11, "events": 12}
+def test_scores_weigh_attendance_posts_and_likes(spark):
+    rows = ([("qr_scan_success", e, "ana", "Senior") for e in ("fair", "choir", "fair")]
+            + [("create_post_start", None, "ana", "Senior")] * 2 + [("like", "p", "ana", "Senior")] * 3
+            + [("rsvp_success", "fair", "bo", "Junior")])
+    s = _by(student_scores(trailing(activity(spark, rows), AS_OF)), "user_id")
+    assert (s["ana"].attended_event_ids, s["ana"].attend_pts, s["ana"].post_pts, s["ana"].like_pts,
+            s["ana"].total_score) == (["choir", "fair"], 30, 10, 3, 43)
+    assert (s["bo"].college_year, s["bo"].total_score) == ("Junior", 0)
+
+
+def test_turnout_with_and_without_the_list_of_attendees(spark):
+    rows = ([("view_event", "fair", None, None)] * 4 + [("rsvp_success", "fair", u, None) for u in "abc"]
+            + [("qr_scan_success", "fair", "b", None)] * 2 + [("view_event", "quiet", "a", None)])
+    full = _by(event_performance(activity(spark, rows)), "target_id")
+    counted = _by(event_turnout(activity(spark, rows)), "target_id")
+    assert full["fair"].attendee_user_ids == ["b"] and full["quiet"].attendee_user_ids == []
+    for e in (full, counted):
+        assert (e["fair"].views, e["fair"].total_rsvps, e["fair"].actual_attended, e["fair"].rsvp_to_attendance_ratio,
+                e["fair"].turnout_vs_rsvp_pct) == (4, 3, 1, 3.0, 33.3)
+        assert (e["quiet"].actual_attended, e["quiet"].turnout_vs_rsvp_pct) == (0, 0.0)
+
+
+def test_engagement_rate_counts_likes_and_comment_views(spark):
+    rows = [("view_post", "p", None, None)] * 8 + [("like", "p", "a", None), ("view_comments", "p", "a", None)] + [
+        ("view_comments", "p", "b", None)]
+    p = post_performance(activity(spark, rows)).first()
+    assert (p.views, p.likes, p.comment_views, p.engagement_rate_pct) == (8, 1, 2, 37.5)
 
 
 # Nulls, repeated check-ins, cancellations and a session row.

@@ -37,3 +37,9 @@ def test_top_n_is_a_top_k(spark, data_dir):
 def test_event_merge_scans_once(spark, data_dir):
     plan = _plan(monthly.event_rollup(spark, os.path.join(data_dir, "sf0.01")))
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
+def test_counted_attendance_builds_no_lists(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    for job in (monthly.top_events, monthly.summary_events_table, monthly.monthly_events_named):
+        assert "collect_list" not in _plan(job(spark, root)), job.__name__

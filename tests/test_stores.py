@@ -117,6 +117,26 @@ def test_monthly_refresh_decision(spark, data_dir):
     assert fresh["monthly_students"].count() == 0 and fresh["post_of_the_month"].count() == 0
 
 
+def test_monthly_tables_are_recomputed_once_and_then_carried(spark, data_dir):
+    from engagekit.plans.report import MONTHLY_SECTIONS, monthly_refresh
+
+    days = {}
+    for r in monthly_refresh(spark, os.path.join(data_dir, "sf0.001")).collect():
+        days.setdefault((r.run_date, r.refreshed), {})[r.section] = r.rows
+    assert set(days) == {("2024-01-30", True), ("2024-01-31", False)}
+    first, second = days.values()
+    assert first == second and set(first) == set(MONTHLY_SECTIONS) and first["monthly_students"] > 0
+
+
+def test_a_partly_damaged_section_counts_as_empty(spark):
+    reports = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/reports"
+    report_store.publish(spark, {"posts": spark.range(3)}, reports, "2024-01-31")
+    folder = f"{reports}/posts/run_date=2024-01-31"
+    with open(f"{folder}/part-damaged.json", "w") as f:  # made-up broken line for the test
+        f.write('{"id": 4}\n{"id": \n')
+    assert report_store.read_sections(spark, reports, ["posts"])["posts"].count() == 0
+
+
 def test_report_document_shape(spark, data_dir):
     import json as _json
 
