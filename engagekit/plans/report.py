@@ -2,13 +2,16 @@
 monthly refresh.
 
 Sections are full tables (every student, event and post), so publishing
-never gathers them.  The single nested document is built from the top-N rows
-of each section only, which bounds it whatever the data size.
+never gathers them.  Events carry the number of their attendees, not the list,
+which the weekly summaries keep.  The single nested document is built from the
+top-N rows of each section only, which bounds it whatever the data size.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,21 +19,23 @@ from pyspark.sql import functions as F
 from engagekit.config import (DEFAULT_AS_OF, METRIC_DAYS, SECONDS_PER_DAY, TOP_EVENTS, TOP_POSTS, TOP_STUDENTS)
 from engagekit.operators import rollups
 from engagekit.operators.activity import trailing
-from engagekit.operators.enrich import with_display_name, with_event_name, with_snippet
-from engagekit.operators.metrics import (event_performance, finalize_events, finalize_posts,
-                                         finalize_students, post_performance, student_scores)
+from engagekit.operators.enrich import referenced, with_display_name, with_event_name, with_snippet
+from engagekit.operators.metrics import (event_turnout, finalize_posts, finalize_students, post_performance,
+                                         student_scores, with_turnout)
 from engagekit.operators.ranking import rank_rows, top_n
 from engagekit.operators.weeks import active_weeks, in_weeks
 from engagekit.plans.monthly import event_order, post_order, student_order
-from engagekit.session import fresh_work_dir, read_table
+from engagekit.session import fresh_work_dir, read_table, stored
 from engagekit.sources import report_store
 
+log = logging.getLogger(__name__)
 
 
 def weekly_post_order():
     """Views descending, then post id."""
     return [F.col("views").desc(), F.col("target_id").asc()]
 
+
 MONTHLY_SECTIONS = ["monthly_students", "monthly_events", "monthly_posts", "post_of_the_month"]
 SECTIONS = ["student_leaderboard", "weekly_events", "weekly_posts"] + MONTHLY_SECTIONS
 
@@ -50,7 +55,7 @@ def monthly_tables(students: DataFrame, events: DataFrame, posts: DataFrame,
     complete week), plus the post of the month."""
     active = active_weeks(writes)
     m_students = finalize_students(rollups.merge_students(in_weeks(students, active)))
-    m_events = finalize_events(rollups.merge_events(in_weeks(events, active)))
+    m_events = with_turnout(rollups.event_attendance_counts(in_weeks(events, active))).drop("weeks")
     m_posts = finalize_posts(rollups.merge_posts(in_weeks(posts, active)))
     winner = top_n(m_posts, post_order(), 1).drop("rank")
     return {"monthly_students": m_students, "monthly_events": m_events,
@@ -61,85 +66,114 @@ def refresh_monthly(students: DataFrame, events: DataFrame, posts: DataFrame, wr
                     previous: dict[str, DataFrame] | None, as_of: int) -> tuple[dict[str, DataFrame], bool]:
     """Recompute the monthly tables on the 1st, or when no monthly students
     were published before; otherwise carry the previous ones forward."""
-    stored = previous.get("monthly_students") if previous else None
-    due = is_monthly_refresh_day(as_of) or stored is None or stored.isEmpty()
+    students_before = previous.get("monthly_students") if previous else None
+    due = is_monthly_refresh_day(as_of) or students_before is None or students_before.isEmpty()
     if due:
         return monthly_tables(students, events, posts, writes), True
     return {k: previous[k] for k in MONTHLY_SECTIONS}, False
 
 
+def metric_sections(window: DataFrame, monthly: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All report sections without names: the weekly leaderboard, weekly events
+    and posts, and the monthly tables and winner."""
+    return {"student_leaderboard": student_scores(window), "weekly_events": event_turnout(window),
+            "weekly_posts": post_performance(window), **monthly}
+
+
+def known_rows(directory: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of a directory that ``ids`` refer to; none if the directory cannot be read.
+
+    Names only label a report, so a failed lookup is logged and the labels fall back to ids.
+    """
+    try:
+        return stored(referenced(directory, ids, key), "names")
+    except Exception as exc:
+        log.warning("directory (%s) is unreadable, ids are used as labels: %s", ", ".join(directory.columns), exc)
+        return directory.sparkSession.createDataFrame([], directory.schema)
+
+
+def with_names(sections: dict[str, DataFrame], users: DataFrame, events_dim: DataFrame,
+               posts_dim: DataFrame) -> dict[str, DataFrame]:
+    """Attach names to all sections, looking up each referenced id once."""
+    out = {name: stored(df, name) for name, df in sections.items()}
+    lookups = [
+        (["student_leaderboard", "monthly_students"], "user_id", users.select("id", "first_name", "last_name"), with_display_name),
+        (["weekly_events", "monthly_events"], "target_id", events_dim.select("id", "name"), with_event_name),
+        (["weekly_posts", "monthly_posts", "post_of_the_month"], "target_id", posts_dim.select("id", "content"), with_snippet)]
+    for names, key, directory, attach in lookups:
+        ids = reduce(DataFrame.union, [out[name].select(key) for name in names])
+        known = known_rows(directory, ids, key)
+        out |= {name: attach(out[name], known).drop("matched") for name in names}
+    return out
+
+
 def report_sections(window: DataFrame, monthly: dict[str, DataFrame], users: DataFrame,
                     events_dim: DataFrame, posts_dim: DataFrame) -> dict[str, DataFrame]:
-    """All report sections, enriched with names: the weekly leaderboard,
-    weekly events and posts, and the monthly tables and winner."""
-    weekly_students = with_display_name(student_scores(window), users).drop("matched")
-    weekly_events = with_event_name(event_performance(window), events_dim).drop("matched")
-    weekly_posts = with_snippet(post_performance(window), posts_dim).drop("matched")
-    return {
-        "student_leaderboard": weekly_students,
-        "weekly_events": weekly_events,
-        "weekly_posts": weekly_posts,
-        "monthly_students": with_display_name(monthly["monthly_students"], users).drop("matched"),
-        "monthly_events": with_event_name(monthly["monthly_events"], events_dim).drop("matched"),
-        "monthly_posts": with_snippet(monthly["monthly_posts"], posts_dim).drop("matched"),
-        "post_of_the_month": with_snippet(monthly["post_of_the_month"], posts_dim).drop("matched"),
-    }
+    """All report sections with names."""
+    return with_names(metric_sections(window, monthly), users, events_dim, posts_dim)
+
+
+def section_orders() -> dict[str, list]:
+    """How the rows of each section are ranked."""
+    return {"student_leaderboard": student_order(), "weekly_events": event_order(), "weekly_posts": weekly_post_order(),
+            "monthly_students": student_order(), "monthly_events": event_order(), "monthly_posts": post_order(),
+            "post_of_the_month": post_order()}
 
 
 def ranked(sections: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The sections with the rank of every row, as they are published."""
-    orders = {"student_leaderboard": student_order, "weekly_events": event_order, "weekly_posts": weekly_post_order,
-              "monthly_students": student_order, "monthly_events": event_order, "monthly_posts": post_order,
-              "post_of_the_month": post_order}
-    return {name: rank_rows(df, orders[name]()) for name, df in sections.items()}
+    orders = section_orders()
+    return {name: rank_rows(df, orders[name]) for name, df in sections.items()}
+
+
+def table_metrics(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF, days: int = METRIC_DAYS) -> dict[str, DataFrame]:
+    """Report sections without names, from the stored tables of a data folder."""
+    window = trailing(read_table(spark, root, "activity"), as_of, days)
+    return metric_sections(window, monthly_tables(*(read_table(spark, root, t) for t in (
+        "week_students", "week_events", "week_posts", "summary_writes"))))
+
+
+def directories(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The users, events and posts of a data folder."""
+    return [read_table(spark, root, t) for t in ("app_users", "campus_events", "feed_posts")]
 
 
 def sections_from_tables(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                          days: int = METRIC_DAYS) -> dict[str, DataFrame]:
-    """Report sections straight from the stored tables of a data folder."""
-    window = trailing(read_table(spark, root, "activity"), as_of, days)
-    monthly = monthly_tables(read_table(spark, root, "week_students"), read_table(spark, root, "week_events"),
-                             read_table(spark, root, "week_posts"), read_table(spark, root, "summary_writes"))
-    return report_sections(window, monthly, read_table(spark, root, "app_users"),
-                           read_table(spark, root, "campus_events"), read_table(spark, root, "feed_posts"))
+    """Report sections with names, from the stored tables of a data folder."""
+    return with_names(table_metrics(spark, root, as_of, days), *directories(spark, root))
 
 
-def document(sections: dict[str, DataFrame], as_of: int) -> DataFrame:
-    """One row holding the top-N of every section, the winner and the update
-    time, plus the whole document as JSON text.
+def document(top: dict[str, DataFrame], as_of: int) -> DataFrame:
+    """One row holding the given top rows of every section, the winner and the
+    update time, plus the whole document as JSON text.
 
-    Each part is at most 25 rows gathered into an array of structs in rank
-    order, so the row stays small for any input size.
+    ``top`` has few rows for each section; they are gathered in rank order.
     """
-    def part(df: DataFrame, order, n: int, name: str) -> DataFrame:
-        top = top_n(df, order, n)
-        cols = [c for c in top.columns if c != "rank"]
-        return top.agg(F.coalesce(F.transform(F.array_sort(F.collect_list(F.struct("rank", *cols))),
-                                              lambda s: s.dropFields("rank")),
-                                  F.array()).alias(name))
-
-    lb = part(sections["student_leaderboard"], student_order(), TOP_STUDENTS, "student_leaderboard")
-    w_ev = part(sections["weekly_events"], event_order(), TOP_EVENTS, "w_events")
-    w_po = part(sections["weekly_posts"], weekly_post_order(), TOP_POSTS, "w_posts")
-    m_st = part(sections["monthly_students"], student_order(), TOP_STUDENTS, "m_students")
-    m_ev = part(sections["monthly_events"], event_order(), TOP_EVENTS, "m_events")
-    m_po = part(sections["monthly_posts"], post_order(), TOP_POSTS, "m_posts")
-    win = part(sections["post_of_the_month"], post_order(), 1, "winner")
-    one = lb.crossJoin(w_ev).crossJoin(w_po).crossJoin(m_st).crossJoin(m_ev).crossJoin(m_po).crossJoin(win)
+    def part(name: str) -> DataFrame:
+        rows = top[name]
+        row = F.struct("rank", *(c for c in rows.columns if c != "rank"))
+        return rows.agg(F.transform(F.array_sort(F.collect_list(row)), lambda s: s.dropFields("rank")).alias(name))
+
+    one = reduce(DataFrame.crossJoin, map(part, SECTIONS))  # one row each
     stamp = F.lit(_dt.datetime.fromtimestamp(int(as_of), tz=_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S+00:00"))
     doc = one.select(
         stamp.alias("last_updated"), "student_leaderboard",
-        F.struct(F.col("w_events").alias("events"), F.col("w_posts").alias("posts")).alias("weekly"),
-        F.struct(F.col("m_students").alias("students"), F.col("m_events").alias("events"),
-                 F.col("m_posts").alias("posts"),
-                 F.element_at(F.col("winner"), 1).alias("post_of_the_month")).alias("monthly"))
+        F.struct(F.col("weekly_events").alias("events"), F.col("weekly_posts").alias("posts")).alias("weekly"),
+        F.struct(F.col("monthly_students").alias("students"), F.col("monthly_events").alias("events"),
+                 F.col("monthly_posts").alias("posts"),
+                 F.get("post_of_the_month", 0).alias("post_of_the_month")).alias("monthly"))
     return doc.withColumn("document", F.to_json(
         F.struct("last_updated", "student_leaderboard", "weekly", "monthly"), {"ignoreNullFields": "false"}))
 
 
 def report_document(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """The nested report document built from the stored tables."""
-    return document(sections_from_tables(spark, root, as_of), as_of)
+    """The nested report document built from the stored tables; only its own rows are given names."""
+    sizes = {"student_leaderboard": TOP_STUDENTS, "weekly_events": TOP_EVENTS, "weekly_posts": TOP_POSTS,
+             "monthly_students": TOP_STUDENTS, "monthly_events": TOP_EVENTS, "monthly_posts": TOP_POSTS, "post_of_the_month": 1}
+    orders = section_orders()
+    top = {name: top_n(df, orders[name], sizes[name]) for name, df in table_metrics(spark, root, as_of).items()}
+    return document(with_names(top, *directories(spark, root)), as_of)
 
 
 def report_publish(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,

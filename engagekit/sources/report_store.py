@@ -1,61 +1,69 @@
 """Published report sections.
 
 Each run writes every section as JSON lines (nulls kept as ``null``) under
-``<root>/<section>/run_date=<D>/`` and then appends one index row per section
-to ``<root>/_published``.  A publication is complete when the index lists all
-of its sections; readers take the latest complete run, so a run that failed
-half-way is never read and no section is overwritten while it is read.
+``<root>/<section>/run_date=<D>/attempt=<id>/`` and then appends one index row
+per section to ``<root>/_published``.  A publication is complete when the index
+lists all of its sections.  Readers take the latest complete attempt, so a run
+that failed half-way is never read, and running a date again overwrites nothing.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
 INDEX = "_published"
+INDEX_SCHEMA = "run_date string, attempt string, section string, rows long, schema string"
+
+
+def _folder(root: str, section: str, run_date: str, attempt: str) -> str:
+    return f"{root}/{section}/run_date={run_date}/attempt={attempt}"
 
 
 def publish(spark: SparkSession, sections: dict[str, DataFrame], root: str, run_date: str) -> DataFrame:
     """Write the sections of one run, then index them; returns the index rows."""
-    root = root.rstrip("/")
-    schemas = {}
-    counted = None
+    root, attempt, entries = root.rstrip("/"), uuid.uuid4().hex, []
     for name, df in sections.items():
-        path = f"{root}/{name}/run_date={run_date}"
-        df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-        schemas[name] = json.dumps(df.schema.jsonValue())
-        rows = spark.read.schema(df.schema).json(path).groupBy().count().select(
-            F.lit(name).alias("section"), F.col("count").alias("rows"))
-        counted = rows if counted is None else counted.unionByName(rows)
-    # Row counts of what was written, read back in one job.
-    entries = [(run_date, r["section"], int(r["rows"]), schemas[r["section"]]) for r in counted.collect()]
-    index = spark.createDataFrame(entries, "run_date string, section string, rows long, schema string")
-    index = index.withColumn("published_at", F.current_timestamp())
-    index.write.mode("append").parquet(f"{root}/{INDEX}")
+        written = Observation()
+        (df.observe(written, F.count(F.lit(1)).alias("rows")).write.option("ignoreNullFields", "false")
+           .json(_folder(root, name, run_date, attempt)))
+        entries.append((run_date, attempt, name, written.get["rows"], json.dumps(df.schema.jsonValue())))
+    index = spark.createDataFrame(entries, INDEX_SCHEMA).withColumn("published_at", F.current_timestamp())
+    index.coalesce(1).write.mode("append").parquet(f"{root}/{INDEX}")  # one file: all sections or none
     return index.select("run_date", "section", "rows", "published_at")
 
 
-def latest_run(spark: SparkSession, root: str, sections: list[str], before: str | None = None) -> str | None:
-    """The newest run date whose index lists every wanted section; with
-    ``before``, the newest one earlier than that date."""
+def _latest(spark: SparkSession, root: str, sections: list[str], run_date: str | None = None,
+            before: str | None = None) -> Row | None:
+    """Date, attempt and schemas of the newest complete publication, if there is one."""
     try:
-        index = spark.read.parquet(f"{root.rstrip('/')}/{INDEX}")
+        index = spark.read.schema(f"{INDEX_SCHEMA}, published_at timestamp").parquet(f"{root}/{INDEX}")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         return None
+    if run_date is not None:
+        index = index.where(F.col("run_date") == run_date)
     if before is not None:
         index = index.where(F.col("run_date") < before)
-    done = (index.where(F.col("section").isin(sections)).groupBy("run_date")
-                 .agg(F.count_distinct("section").alias("n")).where(F.col("n") == len(sections))
-                 .agg(F.max("run_date")).collect())
-    return done[0][0] if done else None
+    attempts = index.where(F.col("section").isin(sections)).groupBy("run_date", "attempt").agg(
+        F.max("published_at").alias("at"), F.map_from_entries(F.collect_list(F.struct("section", "schema"))).alias("schemas"))
+    complete = attempts.where(F.size("schemas") == len(sections))
+    return complete.orderBy(F.desc("run_date"), F.desc("at"), "attempt").first()
+
+
+def latest_run(spark: SparkSession, root: str, sections: list[str], before: str | None = None) -> str | None:
+    """The newest run date whose index lists every wanted section; with
+    ``before``, the newest one earlier than that date."""
+    found = _latest(spark, root.rstrip("/"), sections, before=before)
+    return found and found["run_date"]
 
 
 def read_sections(spark: SparkSession, root: str, sections: list[str],
@@ -65,23 +73,22 @@ def read_sections(spark: SparkSession, root: str, sections: list[str],
 
     A section that cannot be read counts as empty.  Returns None when nothing
     complete has been published.  A run that carries sections forward reads
-    them with ``before`` set to its own date, so it never reads a folder it is
-    about to overwrite, and running the same date again gives the same output.
+    them with ``before`` set to its own date, so running the same date again
+    gives the same output.
     """
     root = root.rstrip("/")
-    run_date = run_date or latest_run(spark, root, sections, before)
-    if run_date is None:
+    found = _latest(spark, root, sections, run_date, before)
+    if found is None:
         return None
-    index = spark.read.parquet(f"{root}/{INDEX}").where(F.col("run_date") == run_date)
-    schemas = {r["section"]: r["schema"] for r in index.select("section", "schema").collect()}
     out = {}
     for name in sections:
-        schema = T.StructType.fromJson(json.loads(schemas[name]))
+        schema = T.StructType.fromJson(json.loads(found["schemas"][name]))
         try:
-            df = spark.read.schema(schema).option("mode", "FAILFAST").json(f"{root}/{name}/run_date={run_date}")
+            df = spark.read.schema(schema).option("mode", "FAILFAST").json(
+                _folder(root, name, found["run_date"], found["attempt"]))
             df.write.format("noop").mode("overwrite").save()  # parses every row
         except Exception as exc:
-            log.warning("section %s of %s is unreadable, counted as empty: %s", name, run_date, exc)
+            log.warning("section %s of %s is unreadable, counted as empty: %s", name, found["run_date"], exc)
             df = spark.createDataFrame([], schema)
         out[name] = df
     return out

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from engagekit.schemas import SUMMARY_WRITES, WEEK_SCHEMAS
 
+PURGES = "week_key string, purged_at timestamp"
 KEY_COLUMN = {"students": "user_id", "events": "target_id", "posts": "target_id"}
 
 
@@ -109,10 +110,23 @@ class SummaryStore:
         if writes is not None:
             writes.select("summary", "week_key", "written_at").write.mode("append").parquet(self.path("writes"))
 
+    def purges(self) -> DataFrame:
+        """The purge log."""
+        try:
+            return self.spark.read.schema(PURGES).parquet(self.path("purges"))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], PURGES)
+
     def purge_weeks(self, weeks: Iterable[str]) -> list[str]:
         """Remove every row of the given weeks from all three summaries, then
-        record the purge.  Purging a purged week again changes nothing."""
-        weeks = sorted(set(weeks))
+        record the purge.  Weeks not written since their last purge are left
+        alone; returns the weeks purged now."""
+        last_write = self.writes().groupBy("week_key").agg(F.max("written_at").alias("written_at"))
+        purged = self.purges().groupBy("week_key").agg(F.max("purged_at").alias("purged_at"))
+        done = purged.join(last_write, "week_key", "left").where("written_at is null or written_at < purged_at")
+        weeks = sorted(set(weeks) - {r["week_key"] for r in done.collect()})  # one row for each week
         if not weeks:
             return []
         for name in WEEK_SCHEMAS:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from engagekit.plans.report import SECTIONS, sections_from_tables
 from engagekit.plans.summaries import purge_stale_weeks, upsert_recent_weeks, write_all_weeks
 from engagekit.schemas import SUMMARY_WRITES, WEEK_STUDENTS
@@ -47,7 +51,10 @@ def test_backfill_and_purge(spark, data_dir):
     assert purged == weeks[:-4]
     left = {r.week_key for r in store.read("students").select("week_key").distinct().collect()}
     assert left == set(weeks[-4:])
-    assert purge_stale_weeks(spark, store.root, keep=4) == weeks[:-4]
+    assert purge_stale_weeks(spark, store.root, keep=4) == []
+    # A stale week that is written again is purged again.
+    store.replace_weeks("students", store.read("students").limit(1).withColumn("week_key", F.lit(weeks[0])))
+    assert purge_stale_weeks(spark, store.root, keep=4) == weeks[:1]
     assert {r.week_key for r in store.read("events").select("week_key").distinct().collect()} <= set(weeks[-4:])
 
 
@@ -60,11 +67,9 @@ def test_report_publication_round_trip(spark, data_dir):
     assert {k: v.count() for k, v in back.items()} == index
     assert report_store.latest_run(spark, reports, SECTIONS) == "2024-01-31"
     # A section made unreadable (bytes that are no JSON) counts as empty.
-    folder = f"{reports}/weekly_posts/run_date=2024-01-31"
-    for name in os.listdir(folder):
-        if name.endswith(".json"):
-            with open(os.path.join(folder, name), "wb") as f:
-                f.write(b"\x00\x01 not json\n")
+    for path in glob.glob(f"{reports}/weekly_posts/run_date=2024-01-31/*/*.json"):
+        with open(path, "wb") as f:
+            f.write(b"\x00\x01 not json\n")
     again = report_store.read_sections(spark, reports, SECTIONS)
     assert again["weekly_posts"].count() == 0
     assert again["student_leaderboard"].count() == index["student_leaderboard"]
@@ -131,12 +136,35 @@ def test_monthly_tables_are_recomputed_once_and_then_carried(spark, data_dir):
 def test_a_partly_damaged_section_counts_as_empty(spark):
     reports = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/reports"
     report_store.publish(spark, {"posts": spark.range(3)}, reports, "2024-01-31")
-    folder = f"{reports}/posts/run_date=2024-01-31"
+    folder, = glob.glob(f"{reports}/posts/run_date=2024-01-31/*")
     with open(f"{folder}/part-damaged.json", "w") as f:  # made-up broken line for the test
         f.write('{"id": 4}\n{"id": \n')
     assert report_store.read_sections(spark, reports, ["posts"])["posts"].count() == 0
 
 
+def test_a_date_published_again_replaces_the_earlier_attempt_only_when_complete(spark):
+    reports = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/reports"
+    report_store.publish(spark, {"a": spark.range(3), "b": spark.range(3)}, reports, "2024-01-31")
+    broken = spark.range(4).select(F.raise_error(F.lit("made-up failure")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        report_store.publish(spark, {"a": spark.range(4), "b": broken}, reports, "2024-01-31")
+    assert {k: v.count() for k, v in report_store.read_sections(spark, reports, ["a", "b"]).items()} == {"a": 3, "b": 3}
+    report_store.publish(spark, {"a": spark.range(5), "b": spark.range(0)}, reports, "2024-01-31")
+    assert {k: v.count() for k, v in report_store.read_sections(spark, reports, ["a", "b"]).items()} == {"a": 5, "b": 0}
+
+
+def test_an_unreadable_directory_leaves_ids_as_labels(spark, data_dir):
+    from engagekit.plans.report import directories, known_rows
+    from engagekit.operators.enrich import with_display_name
+
+    users = directories(spark, os.path.join(data_dir, "sf0.001"))[0].select("id", "first_name", "last_name")
+    broken = users.withColumn("last_name", F.raise_error(F.lit("made-up failure")).cast("string"))
+    ids = users.limit(1).select(F.col("id").alias("user_id"))
+    assert known_rows(users, ids, "user_id").select("id").distinct().count() == 1
+    label = with_display_name(ids, known_rows(broken, ids, "user_id")).first()
+    assert not label.matched and label.display_name == f"User ({label.user_id[:8]})"
+
+
 def test_report_document_shape(spark, data_dir):
     import json as _json
 
@@ -150,6 +178,7 @@ def test_report_document_shape(spark, data_dir):
     assert {"user_id", "college_year", "total_score", "display_name"} <= set(first)
     assert "events" in doc["weekly"] and "posts" in doc["weekly"]
     assert len(doc["student_leaderboard"]) <= 25 and len(doc["monthly"]["events"]) <= 12
+    assert all("attendee_user_ids" not in e for e in doc["weekly"]["events"] + doc["monthly"]["events"])
     scores = [s["total_score"] for s in doc["student_leaderboard"]]
     assert scores == sorted(scores, reverse=True)
 
