@@ -18,7 +18,6 @@ from engagekit.llm.storage import stored
 from engagekit.llm.words import COUNT_BITS, LOWER_CASE, blocks, bucket_counts, mixed, split_words, word_buckets
 
 SIMILARITY = 0.8
-LEAST_WORDS = 5        # shorter lines always stay
 SEND_BYTES = 2 << 20
 FIRST_TRY = 2          # earlier lines with a shared word that are checked first; all others only if these differ
 SKETCH_WORDS = 4       # a line's sketch has 256 bits; short lines use the first 64
@@ -107,7 +106,7 @@ def _packets(block: pa.RecordBatch, rarity: np.ndarray, buckets: int, similarity
     index = np.repeat(np.arange(len(own)), size)
     total = size[index]
     prefix = total - np.ceil(similarity * total - 1e-9).astype(np.int64) + 1
-    sent = np.flatnonzero((place < prefix) & (total >= LEAST_WORDS))
+    sent = np.flatnonzero(place < prefix)
     if wanted is not None:
         sent = sent[wanted[_mark(word[sent])]]
     sent = sent[np.argsort(word[sent] % np.uint64(buckets), kind="stable")]
@@ -240,7 +239,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     A line goes if any line before it, in the order of ids and then of lines, has a
     Jaccard similarity of at least ``similarity`` in words with A-Z in lower case, whether that
-    line stays or not.  Lines of fewer than five different words always stay.
+    line stays or not.  Only lines without words always stay.
     """
     keyed = _keyed(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", "text")
     rarity = np.argsort(np.argsort(bucket_counts(keyed, "text", LOWER_CASE), kind="stable")).astype(np.uint64)

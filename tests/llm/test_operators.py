@@ -112,7 +112,7 @@ def test_repeated_lines(docs, texts, nothing):
         want[i] = []
         for k, line in enumerate((t or "").lower().split("\n")):
             own = set(line.split())
-            if len(own) >= 5:
+            if own:
                 if any(len(own & x) >= 0.8 * len(own | x) - 1e-9 for x in before):
                     want[i].append(k)
                 before.append(own)
@@ -122,6 +122,12 @@ def test_repeated_lines(docs, texts, nothing):
     assert lines.line_report(nothing).count() == 0
 
 
+def test_short_lines_go_too(spark):
+    texts = ["All rights reserved.\n版权所有不得转载\n\none two three four", "all rights reserved.\n版权所有不得转载\n\n \none two three four five", "all rights\nreserved."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.removed_lines for r in lines.line_report(table).collect()} == {0: [], 1: [0, 1, 4], 2: []}
+
+
 def test_benchmark_items(spark, docs, texts, nothing):
     source = texts[6].split()
     items = {"a": " ".join(source[10:40]), "b": " ".join(source[60:64]).upper(), "c": "one", "d": "never said before " * 5, "e": None, "f": "?"}
