@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.llm.storage import stored
@@ -121,7 +121,8 @@ def _packets(block: pa.RecordBatch, rarity: np.ndarray, buckets: int, similarity
 def _earliest(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort entries by word and place; of lines with equal words only the first stays.
 
-    Returns the sorted entries that stay, and pairs of each other line with the first.
+    Returns the sorted entries that stay, and pairs of each other line with the first.  Rows
+    with the same id and text have the same places, so a line can be paired with itself.
     """
     order = np.lexsort((rows[2], rows[1], rows[0]))
     words = order[np.argsort((mixed(rows[WORD].view(np.uint64)) ^ rows[KEY].view(np.uint64))[order], kind="stable")]
@@ -228,23 +229,32 @@ def _verified(pairs: DataFrame, keyed: DataFrame, similarity: float) -> DataFram
     return pairs.join(sets, PLACE).join(other, [f"{c}_b" for c in PLACE]).where(alike).select(*PLACE).distinct()
 
 
+def _place(doc_id: str, text: str) -> tuple[F.Column, F.Column]:
+    """Position and key of a row in the corpus; rows without an id come last."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1)), F.xxhash64(text)
+
+
 def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Rows by their place in the corpus; those without an id come last."""
-    position = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
-    return docs.withColumns({"position": position, "text_key": F.xxhash64(text)})
+    return docs.withColumns(dict(zip(("position", "text_key"), _place(doc_id, text))))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """Lines that resemble an earlier line: position, text_key and line (from 0).
+    """Lines that resemble an earlier line: position, text_key, line (from 0) and in_first.
 
     A line goes if any line before it, in the order of ids and then of lines, has a
     Jaccard similarity of at least ``similarity`` in words with A-Z in lower case, whether that
     line stays or not.  Only lines without words always stay.
+    Where rows share their id and text, ``in_first`` is false for lines that the first of these
+    rows has too: they go from the others, and from the first only if also listed as true.
     """
     keyed = _keyed(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", "text")
     rarity = np.argsort(np.argsort(bucket_counts(keyed, "text", LOWER_CASE), kind="stable")).astype(np.uint64)
     pairs = stored(_candidates(keyed, rarity, similarity), "line-pairs")
-    gone = stored(pairs.where("same").select(*PLACE).distinct(), "lines")
+    itself = F.lit(True)
+    for c in PLACE:
+        itself = itself & (F.col(c) == F.col(f"{c}_b"))
+    again = pairs.where(F.col("same") & itself).select(*PLACE).distinct()
+    gone = stored(pairs.where(F.col("same") & ~itself).select(*PLACE).distinct(), "lines")
     near = stored(pairs.where("not same").join(gone, PLACE, "left_anti"), "line-pairs")
     gone = stored(gone.unionByName(_verified(near, keyed, similarity)), "lines")
     tried = near.groupBy(*PLACE, "mark").count().where(F.col("count") >= FIRST_TRY).join(gone, PLACE, "left_anti")
@@ -254,20 +264,34 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         rest = _candidates(keyed, rarity, similarity, _marks(line, tried), _marks(F.col("mark"), tried))
         rest = rest.where("not same").join(tried, PLACE, "left_semi")
         gone = gone.unionByName(_verified(stored(rest, "line-pairs"), keyed, similarity))
-    return gone
+    return gone.withColumn("in_first", F.lit(True)).unionByName(again.withColumn("in_first", F.lit(False)))
+
+
+def _with_gone(docs: DataFrame, doc_id: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
+    """Add ``_gone``, the numbers of the lines to remove from each row (sorted, null if there are none).
+
+    Of rows with the same id and text, one counts as the first and the others repeat it.
+    """
+    lines = repeated_lines(docs, doc_id, text, similarity).groupBy("position", "text_key").agg(
+        F.sort_array(F.collect_set(F.when(F.col("in_first"), F.col("line")))).alias("_first"),
+        F.sort_array(F.collect_set("line")).alias("_later"))
+    place = ["_position", "_text_key"]
+    lines = lines.withColumnsRenamed({"position": "_position", "text_key": "_text_key"})
+    rows = docs.withColumns(dict(zip(place, _place(doc_id, text))))
+    rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*place).orderBy(*place)))
+    gone = F.when(F.col("_copy") == 1, F.col("_first")).otherwise(F.col("_later"))
+    return rows.join(lines, place, "left").select(*docs.columns, F.when(F.size(gone) > 0, gone).alias("_gone"))
 
 
 def line_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document its number of lines and the numbers of those to remove.
 
-    Columns: the id, n_lines, n_removed and removed_lines (sorted, from 0).  A null text has no
-    lines.  Rows with the same id and text are judged alike.
+    Columns: the id, n_lines, n_removed and removed_lines (sorted, from 0).  A null text has no lines.
     """
-    gone = repeated_lines(docs, doc_id, text).groupBy("position", "text_key").agg(F.sort_array(F.collect_set("line")).alias("gone"))
     lines = F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
-    rows = _keyed(docs.select(doc_id, text), doc_id, text).select(doc_id, "position", "text_key", lines.cast("long").alias("n_lines"))
-    removed = F.coalesce("gone", F.array().cast("array<long>"))
-    return rows.join(gone, ["position", "text_key"], "left").select(
+    counted = docs.select(doc_id, text, lines.cast("long").alias("n_lines"))
+    removed = F.coalesce("_gone", F.array().cast("array<long>"))
+    return _with_gone(counted, doc_id, text).select(
         doc_id, "n_lines", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines"))
 
 
@@ -276,10 +300,6 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     A document all of whose lines go keeps its row, with an empty text.
     """
-    gone = repeated_lines(docs, doc_id, text).groupBy("position", "text_key").agg(F.collect_set("line").alias("gone"))
-    gone = gone.select(F.col("position").alias("_position"), F.col("text_key").alias("_text_key"), F.col("gone").alias("_gone"))
-    position = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
     kept = F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("_gone", i.cast("long")))
     clean = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    return docs.join(gone, (position == F.col("_position")) & (F.xxhash64(text) == F.col("_text_key")), "left").select(
-        *(clean.alias(c) if c == text else docs[c] for c in docs.columns))
+    return _with_gone(docs, doc_id, text).select(*(clean.alias(c) if c == text else F.col(c) for c in docs.columns))

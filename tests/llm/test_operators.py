@@ -128,6 +128,16 @@ def test_short_lines_go_too(spark):
     assert {r.doc_id: r.removed_lines for r in lines.line_report(table).collect()} == {0: [], 1: [0, 1, 4], 2: []}
 
 
+def test_first_of_repeated_rows_keeps_its_lines(spark):
+    text, other = "the first line has many words\n\nthe second line has words too", "a text of rows without any id"
+    rows = [(1, text), (1, text), (1, text), (2, "the second line has words too\nnew"), (None, other), (None, other), (None, None), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = Counter((r.doc_id, r.text) for r in lines.without_repeated_lines(table).collect())
+    assert kept == Counter([(1, text), (1, ""), (1, ""), (2, "new"), (None, other), (None, ""), (None, None), (None, None)])
+    found = Counter((r.doc_id, r.n_lines, *r.removed_lines) for r in lines.line_report(table).collect())
+    assert found == Counter([(1, 3), (1, 3, 0, 2), (1, 3, 0, 2), (2, 2, 0), (None, 1), (None, 1, 0), (None, 0), (None, 0)])
+
+
 def test_benchmark_items(spark, docs, texts, nothing):
     source = texts[6].split()
     items = {"a": " ".join(source[10:40]), "b": " ".join(source[60:64]).upper(), "c": "one", "d": "never said before " * 5, "e": None, "f": "?"}
