@@ -209,6 +209,14 @@ def test_personal_data(spark):
     assert [s.value for s in pii.with_personal_data(card).first().personal_data] == ["4111 1111 1111 1111"]
 
 
+def test_account_before_capitals_or_numbers(spark):
+    # Public example accounts in made-up sentences.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    rows = [(f"Pay {a} {after}",) for a in accounts for after in ("BIC CAIXESBB", "EUR", "2024 or later", "EUR 100 TO AT61 1904 3002 3457 3202")]
+    found = pii.with_personal_data(spark.createDataFrame(rows, "text string"), kinds=("iban",)).collect()
+    assert [[s.value for s in r.personal_data] for r in found] == [[a] for a in accounts for _ in range(4)]
+
+
 def test_mix_comes_near_its_targets(spark, nothing):
     rng = random.Random(8)
     rows = [(i, rng.choice(["a", "a", "a", "b", None]), rng.randrange(0, 200)) for i in range(3000)] + [(5000, "tiny", 10)]
