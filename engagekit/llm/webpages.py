@@ -37,6 +37,9 @@ NOT_CONTENT_NAME = re.compile(
     r"sidebar|side|footer|masthead|comments?|replies|respond|disqus|share|social|related|newsletter|subscribe|login|search)"
     r"(?:$|[\s_-])", re.I)
 
+ENCLOSING = re.compile(r".*/(?:article|main)(?=[./]|$)[^/]*", re.S)  # a path up to its innermost article or main
+NEARLY_ALL = 0.9
+
 
 def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
     """The blocks of readable text of a page: container path, text, characters inside links.
@@ -101,19 +104,33 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
     yield from block()
 
 
+def running_text(text: str, linked: int) -> float:
+    """How much running text a block is: its text outside links, more with commas and full stops."""
+    return max(0, len(text) - 2 * linked) * (1 + min(3, text.count(",") + text.count(".")) / 3)
+
+
 def best_container(found: list[tuple[str, str, int]]) -> tuple[str, float]:
-    """The container with the most running text.
+    """The container of the article, and the score of the running text that led to it.
 
-    A block counts for its container by its text outside links, long blocks with
-    commas and full stops more, and for the containers around it by half each.
+    A block counts for its own container, and for the containers around it by half each.
+    The best one may be only a part of the article, so the result is the article or main
+    element around it, or else the smallest container around it with nearly all running text.
     """
     scores: dict[str, float] = {}
+    whole: dict[str, float] = {}
     for path, text, linked in found:
-        score = max(0, len(text) - 2 * linked) * (1 + min(3, text.count(",") + text.count(".")) / 3)
+        score = size = running_text(text, linked)
         while path:
             scores[path] = scores.get(path, 0.0) + score
+            whole[path] = whole.get(path, 0.0) + size
             path, score = path.rpartition("/")[0], score / 2
-    return max(((p, s) for p, s in scores.items()), key=lambda x: (x[1], x[0]), default=("", 0.0))
+    best, score = max(scores.items(), key=lambda x: (x[1], x[0]), default=("", 0.0))
+    if enclosing := ENCLOSING.match(best):
+        return enclosing[0], score
+    enough = NEARLY_ALL * sum(running_text(text, linked) for _, text, linked in found)
+    while best and whole[best] < enough:
+        best = best.rpartition("/")[0]
+    return best, score
 
 
 def host(url: str) -> F.Column:

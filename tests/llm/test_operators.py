@@ -265,6 +265,21 @@ def test_main_text_of_pages(spark):
     assert [got[i] for i in (10, 11, 12, 13)] == ["Alone", "", "", ""]
 
 
+def _main_texts(spark, *bodies):
+    rows = [(i, f"http://host{i}.example/", f"<html><body>{b}</body></html>") for i, b in enumerate(bodies)]
+    found = webpages.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.main_text.split("\n") for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_main_text_of_nested_and_split_articles(spark):
+    # Made-up pages.
+    short, long = "A few words, then more. " * 3, "Many words, then more. " * 9
+    split = f"<div class=first><p>{short}</p></div><div class=second><p>{long}</p></div>"
+    got = _main_texts(spark, f"<article><h1>Title</h1><div class=entry-content><p>{long}</p></div></article><div>Else</div>",
+                      f"<article>{split}</article><div>Else</div>", f"<div class=post>{split}</div><div>Else</div>")
+    assert got == [["Title", long.strip()], [short.strip(), long.strip()], [short.strip(), long.strip()]]
+
+
 def test_dialogue_from_every_side(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 3, None, None), (2, 0, "system", "x")]
