@@ -31,23 +31,51 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("html body main article section div td".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
-NOT_CONTENT = frozenset("head title nav footer aside form button select dialog menu".split())
-NOT_CONTENT_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|menu|nav\w*|breadcrumbs?|"
-    r"sidebar|side|footer|masthead|comments?|replies|respond|disqus|share|social|related|newsletter|subscribe|login|search)"
-    r"(?:$|[\s_-])", re.I)
-
+NOT_CONTENT = frozenset("head title nav footer aside button select dialog menu".split())
+CONTROLS = frozenset("label legend".split())  # beside those that are never content
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ASIDE = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|menu|nav\w*|breadcrumbs?|"
+          r"sidebar|side|footer|masthead|comments?|replies|respond|disqus|share|social|related|newsletter|subscribe|login|search)")
+_PART = (r"(?:site|page|main|top|bottom|left|right|header|global|primary|secondary|mobile|posts?|articles?|list|section|box|bar|"
+         r"widgets?|area|wrap|wrapper|container|content|inner|links?|buttons?|icons?|form|block|panel|signup|[0-9]+)")
+NOT_CONTENT_NAME = re.compile(rf"(?:^|[\s_-]){_ASIDE}(?:$|[\s_-])", re.I)
+# The same as a whole name, alone or with words for parts of a page: "related-posts", but not "related-work".
+NOT_CONTENT_WHOLE_NAME = re.compile(rf"(?:{_PART}[_-]+)*+{_ASIDE}(?:[_-]+(?:{_ASIDE}|{_PART}))*+", re.I)
 ENCLOSING = re.compile(r".*/(?:article|main)(?=[./]|$)[^/]*", re.S)  # a path up to its innermost article or main
 NEARLY_ALL = 0.9
 
 
-def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
+def _named_aside(tag: str, names: dict[str, str], within: bool) -> bool:
+    """Whether an element's names say that it is not content.
+
+    An id may be the anchor of a heading or section, so it must say so as a whole and does not
+    count for headings.  Inside an article only whole classes and roles of containers count.
+    """
+    styles = f"{names.get('class', '')} {names.get('role', '')}"
+    if within:
+        return (tag in CONTAINERS or tag in ("ul", "ol")) and any(map(NOT_CONTENT_WHOLE_NAME.fullmatch, styles.split()))
+    anchor = "" if tag in HEADINGS else names.get("id", "").strip()
+    return bool(NOT_CONTENT_NAME.search(styles) or NOT_CONTENT_WHOLE_NAME.fullmatch(anchor))
+
+
+def text_blocks(html: str) -> list[tuple[str, str, int]]:
     """The blocks of readable text of a page: container path, text, characters inside links.
 
     White space inside a block becomes one space.  Menus, footers, adverts, forms,
     comments and the like are left out, as is a page header outside the article.
+    Of a form with most of the page's running text only the controls are left out.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, container path, whether text here is left out
+    found = list(_blocks_and_forms(html))
+    sizes: dict[int, float] = {}
+    for _, text, linked, form in found:
+        sizes[form] = sizes.get(form, 0.0) + running_text(text, linked)
+    most = sum(sizes.values()) / 2
+    return [(path, text, linked) for path, text, linked, form in found if not form or sizes[form] > most]
+
+
+def _blocks_and_forms(html: str) -> Iterator[tuple[str, str, int, int]]:
+    """Blocks as in ``text_blocks``, those of forms too, with the number of their form or 0."""
+    stack: list[tuple[str, str, bool, int]] = []  # tag, container path, whether text here is left out, form
     parts: list[str] = []
     linked = 0
 
@@ -55,7 +83,7 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
         nonlocal parts, linked
         text, inside = " ".join("".join(parts).split()), linked
         parts, linked = [], 0
-        return [(path, text, inside)] if text else []
+        return [(path, text, inside, form)] if text else []
 
     def close(tag: str) -> None:
         for i in range(len(stack) - 1, -1, -1):
@@ -65,7 +93,7 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
             if stack[i][0] in CONTAINERS and tag not in CONTAINERS:
                 return
 
-    path = ""
+    path, form, forms = "", 0, 0
     for token in TOKEN.finditer(html):
         text, tag = token["text"], token["tag"]
         if text:
@@ -90,17 +118,19 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, int]]:
             if tag == "body":
                 stack = [s for s in stack if s[0] == "html"]
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(token["attributes"])}
-            above, out = stack[-1][1:] if stack else ("", False)
+            above, out, own_form = stack[-1][1:] if stack else ("", False, 0)
+            if tag == "form":
+                forms += 1
+                own_form = forms
             within = "/article" in above or "/main" in above
-            out = out or tag in NOT_CONTENT or (tag == "header" and not within) or (
-                tag not in ("html", "body", "article", "main")
-                and any(NOT_CONTENT_NAME.search(n) for n in names.values()))
+            out = out or tag in NOT_CONTENT or (tag == "header" and not within) or (own_form > 0 and tag in CONTROLS) or (
+                tag not in ("html", "body", "article", "main") and _named_aside(tag, names, within))
             own = above
             if tag in CONTAINERS:
                 kind = re.sub(r"\d+", "#", " ".join(names.get("class", "").lower().split()))
                 own = f"{above}/{tag}" + (f".{kind}" if kind else "")
-            stack.append((tag, own, out))
-        path = stack[-1][1] if stack else ""
+            stack.append((tag, own, out, own_form))
+        path, form = (stack[-1][1], stack[-1][3]) if stack else ("", 0)
     yield from block()
 
 
@@ -142,7 +172,7 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     """One container path for each host: the one that most pages name, then the higher score."""
     def vote(batches):
         for block in blocks(batches, "html"):
-            best = [best_container(list(text_blocks(h or ""))) for h in block["html"].to_pylist()]
+            best = [best_container(text_blocks(h or "")) for h in block["html"].to_pylist()]
             yield pa.RecordBatch.from_arrays([block["host"], pa.array([p for p, _ in best], pa.string()),
                                               pa.array([s for _, s in best], pa.float64())], names=["host", "path", "score"])
 
@@ -166,7 +196,7 @@ def with_main_text(pages: DataFrame, url: str = "url", html: str = "html", keep:
     schema = StructType([pages.schema[c] for c in keep] + [StructField("main_text", StringType())])
 
     def main_text(page: str, winner: str | None) -> str:
-        found = list(text_blocks(page))
+        found = text_blocks(page)
         inside = lambda path: [t for p, t, _ in found if p == path or p.startswith(f"{path}/")]
         return "\n".join((winner and inside(winner)) or inside(best_container(found)[0]))
 

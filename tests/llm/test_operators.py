@@ -280,6 +280,20 @@ def test_main_text_of_nested_and_split_articles(spark):
     assert got == [["Title", long.strip()], [short.strip(), long.strip()], [short.strip(), long.strip()]]
 
 
+def test_main_text_keeps_anchors_and_enclosing_forms(spark):
+    # Made-up pages.
+    text = "Many words, then more."
+    parts = (f"<h2 id=side-effects>Effects</h2><p>{text}</p><section id=related-work><p>{text}</p></section>"
+             f"<div id='search-algorithms'><p>{text}</p></div>")
+    want = ["Effects", text, text, text]
+    got = _main_texts(
+        spark, f"<article>{parts}<div class='x related-posts'><p>Else, else.</p></div></article>",
+        f"<div class=post>{parts}</div><div id=site-footer><p>Else, else.</p></div>",
+        f"<form id=form1><input name=q><label>Find</label><button>Go</button><div>{parts}</div></form>",
+        f"<div>{parts}<form><label>Name</label><p>Write to us.</p></form></div>")
+    assert got == [want] * 4
+
+
 def test_dialogue_from_every_side(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 3, None, None), (2, 0, "system", "x")]
