@@ -62,8 +62,12 @@ def run_activity_stream(spark: SparkSession, kind: str, folder: str, work_root:
 
 
 def _stream_over_table(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    return run_activity_stream(spark, kind, root, fresh_work_dir(spark, f"stream-{kind}"),
-                               file_glob="activity.parquet")
+    """Stream the activity table of a data folder, which is one file or a folder of part files."""
+    name, work_root = "activity.parquet", fresh_work_dir(spark, f"stream-{kind}")
+    files = spark.read.schema(ACTIVITY).parquet(f"{root}/{name}").inputFiles()
+    if [f.rpartition("/")[2] for f in files] == [name]:
+        return run_activity_stream(spark, kind, root, work_root, file_glob=name)
+    return run_activity_stream(spark, kind, f"{root}/{name}", work_root)
 
 
 def stream_rolling_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,8 @@ from engagekit.plans.summaries import calendar_students
 from engagekit.session import read_table
 from engagekit.sources.ndjson import activity_rows, parse_lines, read_segment_lines
 from engagekit.streaming import aggregates
-from engagekit.streaming.jobs import STREAMS, ingested, run_activity_stream, run_ingest_stream
+from engagekit.streaming.jobs import (STREAMS, ingested, run_activity_stream, run_ingest_stream,
+                                      stream_category_counts)
 
 
 def _split(spark, df, folder, parts):
@@ -83,3 +84,12 @@ def test_rows_a_year_late_or_early_count_in_every_stream(spark, data_dir):
         got = run_activity_stream(spark, kind, arrive, work)
         want = build(aggregates.daily_partials(whole))
         assert got.count() and sorted(map(str, got.collect())) == sorted(map(str, want.collect())), kind
+
+
+def test_streams_read_a_table_in_one_file_or_in_parts(spark, data_dir):
+    one_file = os.path.join(data_dir, "sf0.001")
+    in_parts = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert len(_split(spark, read_table(spark, one_file, "activity"), f"{in_parts}/activity.parquet", 3)) > 1
+    want = sorted(map(tuple, stream_category_counts(spark, one_file).collect()), key=str)
+    assert want
+    assert sorted(map(tuple, stream_category_counts(spark, in_parts).collect()), key=str) == want
