@@ -228,7 +228,8 @@ def _long_texts(rows: DataFrame, files: tuple[str, str]) -> DataFrame:
         for frame in frames:
             for own in frame.to_dict("records"):
                 whole = join_fragments([EDGE, own, EDGE], aligner(*files))
-                yield pd.DataFrame([{"row": own["row"], **(whole if whole["fits"] else EDGE)}])
+                whole = whole if whole["fits"] else EDGE
+                yield pd.DataFrame([{"row": own["row"], **{f.name: whole[f.name] for f in FIELDS}}])
 
     parts = rows.select("row", "text").mapInArrow(cut, "row long, part long, text string").repartition("row", "part")
     fragments = stored(parts.mapInPandas(align_parts, FRAGMENT), "fragments")
