@@ -19,11 +19,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +36,12 @@ from engagekit.llm.words import with_text_columns
 
 PART_CHARS = 1 << 16   # longer texts are aligned in parts
 FAN = 8                # fragments that one step of the tree joins
-KNOWN_UNITS = 1 << 18  # aligned units that a worker remembers; results do not depend on it
+KNOWN_UNITS = 1 << 17  # aligned units that a worker remembers; results do not depend on it
 FREQUENT = 1 << 20     # linked id pairs whose counts every task receives; the others are joined
-_BREAK = re.compile(r"[ \n](?<=\S[ \n])(?=\S)")
+# How a byte-level tokenizer splits a text before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BREAK = re.compile(r"(?<=\S)(?=[ \n]\S)")
+FEW_LINKS = 4096       # larger groups are linked by distinct ids, not token by token
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 FIELDS = [*(StructField(c, LongType()) for c in COUNTS), StructField("groups", StringType()),
           StructField("pairs", ArrayType(LongType())), StructField("times", ArrayType(LongType()))]
@@ -46,11 +51,7 @@ FRAGMENT = ("row long, part long, head string, tail string, fits boolean, n_a lo
 
 def units_of(text: str) -> list[str]:
     """Cut a text at its unit breaks; the character of a break begins the unit after it."""
-    units, begin = [], 0
-    for found in _BREAK.finditer(text):
-        units.append(text[begin:found.start()])
-        begin = found.start()
-    return [*units, text[begin:]]
+    return _BREAK.split(text)
 
 
 def _byte_characters() -> dict[str, int]:
@@ -64,92 +65,113 @@ def _byte_characters() -> dict[str, int]:
 
 
 class Aligner:
-    """Both tokenizers and the units aligned so far."""
+    """Both tokenizers and the units aligned so far.
+
+    The ids of the byte-level vocabulary follow the order of its merges.
+    """
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.bytes = tokenizers.Tokenizer.from_file(byte_file)
-        self.bytes.encode_special_tokens = True
+        vocabulary = tokenizers.Tokenizer.from_file(byte_file)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         characters = _byte_characters()
-        size = self.bytes.get_vocab_size(with_added_tokens=False)
-        names = map(self.bytes.id_to_token, range(size))
+        names = map(vocabulary.id_to_token, range(vocabulary.get_vocab_size(with_added_tokens=False)))
         self.a = [bytes(map(characters.__getitem__, n)) if n and set(n) <= characters.keys() else b"" for n in names]
+        self.bytes = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks={t: i for i, t in enumerate(self.a) if t}, special_tokens={})
         pieces = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.b = [bytes([int(p[1:-1], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
                   for i, p in enumerate(pieces)]
         if any(re.search(r"\S[ \n]|\n.", p.decode(errors="replace")) for p in self.b):
             raise ValueError("a piece runs on into a white-space character")
-        self.known: dict[str, tuple] = {}
-
-    def learn(self, units: list[str]) -> None:
-        """Align units, each of which begins with its space or line break."""
-        first = [e.ids for e in self.bytes.encode_batch(units, add_special_tokens=False)]
+        self.a_size, self.b_size = (np.array([len(t) for t in table]) for table in (self.a, self.b))
+        names = [str(i) for i in range(max(len(self.a), len(self.b)))]
+        self.names = [n + after for after in ",|;\n" for n in names]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.fits, self.counts = np.empty(0, bool), np.empty((0, 4), np.int64)
+        self.begin = self.size = self.pairs = self.times = np.empty(0, np.int64)
+
+    def _tokens(self, units: list[str]) -> tuple[list, list, np.ndarray]:
+        """The ids of both tokenizers for each unit, and whether both spell it out."""
+        first = list(map(self.bytes.encode_ordinary, units))
         # The piece tokenizer puts a space before a text; before a line break it is a token to leave out.
         second = self.pieces.encode([u[1:] if u[0] == " " else u for u in units], num_threads=1)
-        for unit, a, b in zip(units, first, second):
-            self.known[unit] = self._align(unit.encode(), a, b if unit[0] == " " else b[1:])
-
-    def _align(self, data: bytes, a: list[int], b: list[int]) -> tuple:
-        """n_a, n_b, n_groups and n_links, the groups as text, linked id pairs and how often each is linked."""
-        one, other = [self.a[i] for i in a], [self.b[i] for i in b]
-        if b"".join(one) != data or b"".join(other) != data:
-            return ()
-        groups, links, n_links = [], {}, 0
-        i = j = x = y = at = to = 0
-        while i < len(a) or j < len(b):
-            if at <= to and i < len(a):
-                at += len(one[i])
-                i += 1
-            else:
-                to += len(other[j])
-                j += 1
-            if at == to:
-                left, right = a[x:i], b[y:j]
-                groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                n_links += len(left) * len(right)
-                if len(left) == len(right) == 1:
-                    key = left[0] << 32 | right[0]
-                    links[key] = links.get(key, 0) + 1
-                else:
-                    for p, m in _tally(left).items():
-                        for q, n in _tally(right).items():
-                            links[p << 32 | q] = links.get(p << 32 | q, 0) + m * n
-                x, y = i, j
-        return len(a), len(b), len(groups), n_links, ";".join(groups), list(links), list(links.values())
+        second = [ids if u[0] == " " else ids[1:] for u, ids in zip(units, second)]
+        fits = np.array([b"".join([self.a[i] for i in a]) == u.encode() == b"".join([self.b[i] for i in b])
+                         for u, a, b in zip(units, first, second)], bool)
+        return first, second, fits
+
+    def learn(self, units: list[str]) -> None:
+        """Align new units, each of which begins with its space or line break."""
+        *sides, fits = self._tokens(units)
+        own = np.flatnonzero(fits)
+        ids, count, unit, end = [], [], [], []
+        for side, table in zip(sides, (self.a_size, self.b_size)):
+            side = [side[i] for i in own]
+            count.append(np.fromiter(map(len, side), np.int64, len(side)))
+            ids.append(np.fromiter(chain.from_iterable(side), np.int64, count[-1].sum()))
+            unit.append(np.repeat(np.arange(len(side)), count[-1]))
+            end.append(np.cumsum(table[ids[-1]]))  # the units lie end to end
+        last = [np.isin(end[0], end[1], assume_unique=True), np.isin(end[1], end[0], assume_unique=True)]
+        group = [np.cumsum(x) - x for x in last]
+        unit_of = unit[0][last[0]]
+        length = [np.bincount(g, minlength=len(unit_of)) for g in group]
+        before = [np.cumsum(n) - n for n in length]
+        links = length[0] * length[1]
+
+        # Groups as text: their tokens in order, each with what follows it.
+        place = [np.arange(len(ids[0])) + before[1][group[0]], np.arange(len(ids[1])) + (before[0] + length[0])[group[1]]]
+        name = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        final = np.zeros(len(ids[1]), bool)
+        final[np.cumsum(count[1]) - 1] = True
+        name[place[0]] = ids[0] + last[0] * (len(self.names) // 4)
+        name[place[1]] = ids[1] + (last[1] * 2 + final) * (len(self.names) // 4)
+        texts = iter("".join(map(self.names.__getitem__, name.tolist())).split("\n"))
+
+        n = np.where(links <= FEW_LINKS, length[1], 0)[group[0]]
+        other = np.repeat(before[1][group[0]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        found = [(np.repeat(unit[0], n), np.repeat(ids[0], n) << 32 | ids[1][other], np.ones(len(other), np.int64))]
+        for g in np.flatnonzero(links > FEW_LINKS):
+            (p, m), (q, k) = (np.unique(ids[s][group[s] == g], return_counts=True) for s in (0, 1))
+            found.append((np.full(len(p) * len(q), unit_of[g]), (p[:, None] << 32 | q).ravel(), (m[:, None] * k).ravel()))
+        linked, pairs, times = map(np.concatenate, zip(*found))
+        order = np.argsort(linked, kind="stable")
+
+        counts, size = np.zeros((len(units), 4), np.int64), np.zeros(len(units), np.int64)
+        counts[own, 0], counts[own, 1], counts[own, 2] = count[0], count[1], np.bincount(unit_of, minlength=len(own))
+        np.add.at(counts[:, 3], own[unit_of], links)
+        size[own] = np.bincount(linked, minlength=len(own))
+        self.known.update(zip(units, range(len(self.groups), len(self.groups) + len(units))))
+        self.groups += [next(texts) if f else "" for f in fits]
+        self.begin = np.append(self.begin, len(self.pairs) + np.cumsum(size) - size)
+        self.fits, self.size = np.append(self.fits, fits), np.append(self.size, size)
+        self.counts = np.concatenate((self.counts, counts))
+        self.pairs, self.times = np.append(self.pairs, pairs[order]), np.append(self.times, times[order])
 
     def summaries(self, texts: list[list[str]]) -> list[tuple | None]:
-        """What ``_align`` tells, for lists of units that follow each other; None where tokens do not fit the text."""
+        """For lists of units that follow each other: n_a, n_b, n_groups and n_links, the groups as text, linked pairs
+        of ids and how often each is linked.  None where the tokens do not spell out the text."""
         if len(self.known) > KNOWN_UNITS:
-            self.known.clear()
-        number = {u: i for i, u in enumerate(dict.fromkeys(u for units in texts for u in units))}
-        new = [u for u in number if u not in self.known]
+            self.forget()
+        new = dict.fromkeys(u for units in texts for u in units if u not in self.known)
         if new:
-            self.learn(new)
-        found = [self.known[u] for u in number]
-        fits = np.array([bool(f) for f in found], bool)
-        counts = np.array([f[:4] if f else (0, 0, 0, 0) for f in found], np.int64).reshape(-1, 4)
-        groups = [f[4] if f else "" for f in found]
-        size = np.array([len(f[5]) if f else 0 for f in found], np.int64)
-        begin = np.cumsum(size) - size
-        pairs = np.array([p for f in found if f for p in f[5]], np.int64)
-        times = np.array([t for f in found if f for t in f[6]], np.int64)
+            self.learn(list(new))
         out = []
         for units in texts:
-            index = np.fromiter(map(number.__getitem__, units), np.int64, len(units))
-            if not fits[index].all():
+            index = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+            if not self.fits[index].all():
                 out.append(None)
                 continue
             own, often = np.unique(index, return_counts=True)
-            at = np.repeat(begin[own] - (np.cumsum(size[own]) - size[own]), size[own]) + np.arange(size[own].sum())
-            out.append((*counts[index].sum(axis=0).tolist(), ";".join([groups[i] for i in index.tolist()]),
-                        *_added(pairs[at], times[at] * np.repeat(often, size[own]))))
+            size = self.size[own]
+            at = np.repeat(self.begin[own] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+            out.append((*self.counts[index].sum(axis=0).tolist(), ";".join(map(self.groups.__getitem__, index.tolist())),
+                        *_added(self.pairs[at], self.times[at] * np.repeat(often, size))))
         return out
 
 
-def _tally(ids: list[int]) -> dict[int, int]:
-    return {i: ids.count(i) for i in ids} if len(ids) < 20 else dict(zip(*(x.tolist() for x in np.unique(ids, return_counts=True))))
-
-
 def _added(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs and the sum of the times of each."""
     if not len(pairs):

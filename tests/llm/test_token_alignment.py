@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from functools import lru_cache
 from itertools import accumulate
 
 import pytest
+import tokenizers
 
 from engagekit.llm import token_alignment as ta
 
@@ -22,9 +24,16 @@ def _texts():
     return [None, "", " ", "\n", "one", "one", "joined▁words here", "x" * 900, *texts]
 
 
+@lru_cache
+def _byte_level():
+    found = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found.encode_special_tokens = True
+    return found
+
+
 def _plain(tokens: ta.Aligner, text: str | None):
     """Groups of the tokens of a whole text, or None if it has no tokens."""
-    a = tokens.bytes.encode(" " + text, add_special_tokens=False).ids if text else []
+    a = _byte_level().encode(" " + text, add_special_tokens=False).ids if text else []
     b = tokens.pieces.encode(text) if text else []
     data = (" " + (text or "")).encode()
     if b"".join(tokens.a[i] for i in a) != data or b"".join(tokens.b[i] for i in b) != data:
