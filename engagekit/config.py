@@ -37,6 +37,7 @@ EVENT_VIEW_TYPE = "view_event"
 RSVP_TYPE = "rsvp_success"
 POST_VIEW_TYPE = "view_post"
 COMMENT_VIEW_TYPE = "view_comments"
+SESSION_END_TYPE = "session_end"
 
 EVENT_METRIC_TYPES = (EVENT_VIEW_TYPE, RSVP_TYPE, ATTEND_TYPE)
 POST_METRIC_TYPES = (POST_VIEW_TYPE, LIKE_TYPE, COMMENT_VIEW_TYPE)
@@ -75,3 +76,9 @@ SUMMARY_NAMES = ("students", "events", "posts")
 
 # Trailing weekly snapshots are replayed from this daily run on.
 TRAILING_FIRST_RUN = 1704672000  # 2024-01-08 00:00 UTC
+
+# A visit ends after half an hour of silence.
+VISIT_GAP = 1800
+
+# Related events listed for each event.
+RELATED_EVENTS = 10

@@ -43,6 +43,16 @@ def whole_number_cell(c: Column) -> Column:
         F.format_number(c.cast("long"), 0))
 
 
+def number_cell(c: Column) -> Column:
+    """A number as text with comma thousands separators; null is 'N/A'.
+
+    Whole numbers have no decimals and all others exactly two, rounded from the double's exact value
+    with ties to even.
+    """
+    c = c.cast("double")
+    return F.when(c.isNull(), F.lit(MISSING_CELL)).when(c == F.floor(c), F.format_number(c, 0)).otherwise(F.format_number(c, 2))
+
+
 def percent_cell(c: Column) -> Column:
     """An already rounded percentage with one decimal and '%'; null is 'N/A'.
 

@@ -53,7 +53,11 @@ def monthly_tables(students: DataFrame, events: DataFrame, posts: DataFrame,
                    writes: DataFrame) -> dict[str, DataFrame]:
     """Merge the active weeks of the three summaries (empty without a
     complete week), plus the post of the month."""
-    active = active_weeks(writes)
+    return monthly_of_weeks(students, events, posts, active_weeks(writes))
+
+
+def monthly_of_weeks(students: DataFrame, events: DataFrame, posts: DataFrame, active: DataFrame) -> dict[str, DataFrame]:
+    """Merge the given weeks of the three summaries, and pick the post of the month."""
     m_students = finalize_students(rollups.merge_students(in_weeks(students, active)))
     m_events = with_turnout(rollups.event_attendance_counts(in_weeks(events, active))).drop("weeks")
     m_posts = finalize_posts(rollups.merge_posts(in_weeks(posts, active)))
@@ -83,11 +87,14 @@ def metric_sections(window: DataFrame, monthly: dict[str, DataFrame]) -> dict[st
 def known_rows(directory: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows of a directory that ``ids`` refer to; none if the directory cannot be read.
 
-    Names only label a report, so a failed lookup is logged and the labels fall back to ids.
+    Names only label a report, so where a directory is missing or damaged, that is logged and the
+    labels fall back to ids.
     """
     try:
         return stored(referenced(directory, ids, key), "names")
     except Exception as exc:
+        if not report_store.is_damage(exc):
+            raise
         log.warning("directory (%s) is unreadable, ids are used as labels: %s", ", ".join(directory.columns), exc)
         return directory.sparkSession.createDataFrame([], directory.schema)
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from engagekit.schemas import ENVELOPE_DDL, PAYLOAD_DDL
 
-_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 PARTITIONS_CONF = "spark.engagekit.parse.partitions"
 
 

@@ -33,6 +33,8 @@ CASES = {
     "u is a number": (_line(json.dumps({**GOOD, "u": 7})), "rejected"),
     "timestamp is text": (_line(json.dumps(GOOD), "1706000000"), "rejected"),
     "timestamp is null": (_line(json.dumps(GOOD), None), "rejected"),
+    "NaN in the envelope": (_line(GOOD, x=float("nan")), "rejected"),
+    "Infinity in the payload text": (_line(json.dumps({**GOOD, "x": float("inf")})), "rejected"),
     "no payload and no timestamp": ('{"a": 1}', "dropped"),
     "payload without type, bad timestamp": (_line("{}", "x"), "dropped"),
     "null payload": (_line(None), "dropped"),

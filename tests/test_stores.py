@@ -153,16 +153,19 @@ def test_a_date_published_again_replaces_the_earlier_attempt_only_when_complete(
     assert {k: v.count() for k, v in report_store.read_sections(spark, reports, ["a", "b"]).items()} == {"a": 5, "b": 0}
 
 
-def test_an_unreadable_directory_leaves_ids_as_labels(spark, data_dir):
+def test_an_unreadable_directory_leaves_ids_as_labels(spark, data_dir, tmp_path):
     from engagekit.plans.report import directories, known_rows
     from engagekit.operators.enrich import with_display_name
 
     users = directories(spark, os.path.join(data_dir, "sf0.001"))[0].select("id", "first_name", "last_name")
-    broken = users.withColumn("last_name", F.raise_error(F.lit("made-up failure")).cast("string"))
+    (tmp_path / "users.parquet").write_bytes(b"damaged for the test, not a Parquet file")
+    broken = spark.read.schema(users.schema).parquet(str(tmp_path / "users.parquet"))
     ids = users.limit(1).select(F.col("id").alias("user_id"))
     assert known_rows(users, ids, "user_id").select("id").distinct().count() == 1
     label = with_display_name(ids, known_rows(broken, ids, "user_id")).first()
     assert not label.matched and label.display_name == f"User ({label.user_id[:8]})"
+    with pytest.raises(Exception, match="made-up failure"):  # not damage: it may pass, so the run stops
+        known_rows(users.withColumn("last_name", F.raise_error(F.lit("made-up failure")).cast("string")), ids, "user_id")
 
 
 def test_report_document_shape(spark, data_dir):
