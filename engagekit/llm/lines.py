@@ -8,6 +8,8 @@ most pairs; the words of the rest are compared exactly.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -15,14 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.llm.storage import stored
-from engagekit.llm.words import COUNT_BITS, LOWER_CASE, blocks, bucket_counts, mixed, split_words, word_buckets
+from engagekit.llm.words import LOWER_CASE, blocks, fine_counts, mixed, split_words
 
 SIMILARITY = 0.8
 SEND_BYTES = 2 << 20
+COUNT_BITS = 20        # words are counted by this many bits of their hashes
+RANGES = 8             # a task compares the lines of its words in so many turns
 FIRST_TRY = 2          # earlier lines with a shared word that are checked first; all others only if these differ
 SKETCH_WORDS = 4       # a line's sketch has 256 bits; short lines use the first 64
 LONG_LINE = 80
-MARK_BITS = 20         # lines and words of the second pass are first tested against tables of 2^20 marks
+MARK_BITS = 22         # lines and words are first tested against tables of 2^22 marks
 PLACE = ["position", "text_key", "line"]
 # Rows of the table of lines that share a word: three for the place, then these.
 KEY, SIZE, SKETCH, WORD, AT = 3, 4, slice(5, 9), 9, 10
@@ -52,7 +56,7 @@ def word_sets(lines: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarr
     words = split_words(lines, LOWER_CASE)
     hashes, line = words.hashes(), words.text_of()
     rest = np.uint64(64 - COUNT_BITS)
-    ranked = rarity[word_buckets(hashes)] << rest | hashes & (np.uint64(1) << rest) - np.uint64(1)
+    ranked = rarity[(hashes >> rest).astype(np.int64)] << rest | hashes & (np.uint64(1) << rest) - np.uint64(1)
     order = np.argsort(ranked)
     order = order[np.argsort(line[order], kind="stable")]
     hashes, line = hashes[order], line[order]
@@ -174,17 +178,21 @@ def _candidates(keyed: DataFrame, rarity: np.ndarray, similarity: float, asking:
     ``mark`` belongs to the word that they share.
     """
     partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = partitions * RANGES
 
     def send(batches):
         for block in blocks(batches, "text", SEND_BYTES):
-            for bucket, packet in _packets(block, rarity, partitions, similarity, wanted):
+            for bucket, packet in _packets(block, rarity, buckets, similarity, wanted):
                 yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([packet], pa.binary())],
                                                  names=["bucket", "packet"])
 
     def meet(batches):
-        parts = [np.frombuffer(zstandard.decompress(p.as_buffer()), np.int64).reshape(AT + 1, -1)
-                 for b in batches for p in b["packet"]]
-        if parts:
+        packets = defaultdict(list)
+        for batch in batches:
+            for bucket, packet in zip(batch["bucket"].to_pylist(), batch["packet"].to_pylist()):
+                packets[bucket].append(packet)
+        while packets:
+            parts = [np.frombuffer(zstandard.decompress(p), np.int64).reshape(AT + 1, -1) for p in packets.popitem()[1]]
             rows, same = _earliest(np.concatenate(parts, axis=1))
             pairs = np.concatenate((same, _similar(rows, similarity, FIRST_TRY, asking)), axis=1)
             yield pa.RecordBatch.from_arrays([*map(pa.array, pairs[:6]), pa.array(pairs[6] == 1), pa.array(pairs[7])],
@@ -195,34 +203,35 @@ def _candidates(keyed: DataFrame, rarity: np.ndarray, similarity: float, asking:
 
 
 def _marks(column: F.Column, rows: DataFrame) -> np.ndarray:
-    """A table of 2^20 marks in which the values of ``column`` are set."""
+    """A table of marks in which the values of ``column`` are set."""
     marks = np.zeros(1 << MARK_BITS, bool)
-    marks[rows.select(column.alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True  # at most 2^20 numbers
+    marks[rows.select(column.alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True  # at most 2^22 numbers
     return marks
 
 
+def _line_mark() -> F.Column:
+    """The mark of a line, from its place."""
+    return F.shiftright("text_key", 64 - MARK_BITS).bitwiseXOR(F.col("line")).bitwiseAND(F.lit((1 << MARK_BITS) - 1))
+
+
 def _verified(pairs: DataFrame, keyed: DataFrame, similarity: float) -> DataFrame:
     """The later lines of pairs whose sets of words are similar enough."""
     pairs = pairs.drop("mark").distinct()
-    ends = pairs.select(*PLACE).unionByName(pairs.select(*(F.col(f"{c}_b").alias(c) for c in PLACE)))
-    wanted = ends.groupBy("position", "text_key").agg(F.collect_set("line").alias("lines"))
+    wanted = _marks(_line_mark(), pairs.select(*PLACE).unionByName(pairs.select(*(F.col(f"{c}_b").alias(c) for c in PLACE))))
 
     def look_up(batches):
         for block in blocks(batches, "text"):
             lines, text, per_text = text_lines(block["text"])
-            lines_before = np.cumsum(per_text) - per_text
-            count = block["lines"].value_lengths().to_numpy()
-            number = block["lines"].flatten().to_numpy()
-            own = np.repeat(np.arange(len(block)), count)
-            words = split_words(lines.take(pa.array(lines_before[own] + number)), LOWER_CASE)
+            number = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+            key = block["text_key"].to_numpy()[text]
+            own = np.flatnonzero(wanted[(key >> (64 - MARK_BITS) ^ number) & (1 << MARK_BITS) - 1])
+            words = split_words(lines.take(pa.array(own)), LOWER_CASE)
             sets = pa.LargeListArray.from_arrays(pa.array(words.first), pa.array(words.hashes().view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [block["position"].take(pa.array(own)), block["text_key"].take(pa.array(own)), pa.array(number),
-                 sets.cast(pa.list_(pa.int64()))], names=[*PLACE, "words"])
+            yield pa.RecordBatch.from_arrays([block["position"].take(pa.array(text[own])), pa.array(key[own]), pa.array(number[own]),
+                                              sets.cast(pa.list_(pa.int64()))], names=[*PLACE, "words"])
 
-    texts = keyed.select("position", "text_key", "text").join(wanted, ["position", "text_key"])
-    sets = stored(texts.mapInArrow(look_up, "position long, text_key long, line long, words array<long>")
-                  .dropDuplicates(PLACE).withColumn("words", F.array_distinct("words")), "lines")
+    sets = keyed.select("position", "text_key", "text").mapInArrow(look_up, "position long, text_key long, line long, words array<long>")
+    sets = stored(sets.dropDuplicates(PLACE).withColumn("words", F.array_distinct("words")), "lines")
     other = sets.select(*(F.col(c).alias(f"{c}_b") for c in PLACE), F.col("words").alias("words_b"))
     shared = F.size(F.array_intersect("words", "words_b"))
     alike = shared >= F.lit(similarity) * (F.size("words") + F.size("words_b") - shared) - 1e-9
@@ -248,7 +257,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows has too: they go from the others, and from the first only if also listed as true.
     """
     keyed = _keyed(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", "text")
-    rarity = np.argsort(np.argsort(bucket_counts(keyed, "text", LOWER_CASE), kind="stable")).astype(np.uint64)
+    rarity = np.argsort(np.argsort(fine_counts(keyed, "text", LOWER_CASE, COUNT_BITS), kind="stable")).astype(np.uint64)
     pairs = stored(_candidates(keyed, rarity, similarity), "line-pairs")
     itself = F.lit(True)
     for c in PLACE:
@@ -260,8 +269,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     tried = near.groupBy(*PLACE, "mark").count().where(F.col("count") >= FIRST_TRY).join(gone, PLACE, "left_anti")
     tried = stored(tried.select(*PLACE, "mark"), "lines")
     if not tried.isEmpty():
-        line = F.shiftright("text_key", 64 - MARK_BITS).bitwiseXOR(F.col("line")).bitwiseAND(F.lit((1 << MARK_BITS) - 1))
-        rest = _candidates(keyed, rarity, similarity, _marks(line, tried), _marks(F.col("mark"), tried))
+        rest = _candidates(keyed, rarity, similarity, _marks(_line_mark(), tried), _marks(F.col("mark"), tried))
         rest = rest.where("not same").join(tried, PLACE, "left_semi")
         gone = gone.unionByName(_verified(stored(rest, "line-pairs"), keyed, similarity))
     return gone.withColumn("in_first", F.lit(True)).unionByName(again.withColumn("in_first", F.lit(False)))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -156,6 +157,39 @@ def bucket_counts(docs: DataFrame, text: str, table: np.ndarray) -> np.ndarray:
     return total
 
 
+def fine_counts(docs: DataFrame, text: str, table: np.ndarray, bits: int, slices: int = 16) -> np.ndarray:
+    """How often words occur in all documents, counted by the first ``bits`` of their hashes.
+
+    Every task packs its 2^bits counts, and each slice of them is added up by itself.
+    """
+    def count(batches):
+        total = np.zeros(1 << bits, np.int64)
+        for block in blocks(batches, "text"):
+            total += np.bincount((split_words(block["text"], table).hashes() >> np.uint64(64 - bits)).astype(np.int64), minlength=len(total))
+        if total.any():
+            yield packed(enumerate(np.split(total, slices)))
+
+    def add_up(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
+                sums[i] = sums.get(i, 0) + np.frombuffer(zstandard.decompress(counts.as_buffer()), np.int64)
+        if sums:
+            yield packed(sums.items())
+
+    def packed(numbered) -> pa.RecordBatch:
+        numbers, counts = zip(*numbered)
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array([zstandard.compress(c.tobytes(), 1) for c in counts], pa.binary())],
+                                          names=["slice", "counts"])
+
+    schema = "slice int, counts binary"
+    added = docs.select(docs[text].alias("text")).mapInArrow(count, schema).repartition(slices, "slice").mapInArrow(add_up, schema)
+    total = np.zeros((slices, (1 << bits) // slices), np.int64)
+    for row in added.collect():  # one row for each slice
+        total[row["slice"]] = np.frombuffer(zstandard.decompress(row["counts"]), np.int64)
+    return total.ravel()
+
+
 def with_text_columns(docs: DataFrame, text: str, fields: list[StructField],
                       function: Callable[[pa.Array], list[pa.Array]],
                       keep: list[str] | None = None) -> DataFrame:
