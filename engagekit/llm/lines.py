@@ -24,7 +24,7 @@ SEND_BYTES = 2 << 20
 COUNT_BITS = 20        # words are counted by this many bits of their hashes
 RANGES = 8             # a task compares the lines of its words in so many turns
 FIRST_TRY = 2          # earlier lines with a shared word that are checked first; all others only if these differ
-SKETCH_WORDS = 4       # a line's sketch has 256 bits; short lines use the first 64
+SKETCH_WORDS = 4       # a line's sketch has 256 bits; short lines use the first 64 in the first pass
 LONG_LINE = 80
 MARK_BITS = 22         # lines and words are first tested against tables of 2^22 marks
 PLACE = ["position", "text_key", "line"]
@@ -47,25 +47,30 @@ def text_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lines, np.repeat(np.arange(len(count)), count), count
 
 
-def word_sets(lines: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_sets(lines: pa.Array, rarity: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words of every line, rarest first: line, word hash and place in its line.
 
     ``rarity`` numbers the hash buckets of words from the rarest.  A bucket is the first bits of
-    a hash, so with its number there instead, hashes sort by rarity.
+    a hash, so with its number there instead, hashes sort by rarity.  With ``wanted``, only lines that
+    have a word marked there count.
     """
     words = split_words(lines, LOWER_CASE)
     hashes, line = words.hashes(), words.text_of()
     rest = np.uint64(64 - COUNT_BITS)
     ranked = rarity[(hashes >> rest).astype(np.int64)] << rest | hashes & (np.uint64(1) << rest) - np.uint64(1)
+    if wanted is not None:
+        asked = np.zeros(len(lines), bool)
+        asked[line[wanted[_mark(ranked)]]] = True
+        ranked, line = ranked[asked[line]], line[asked[line]]
     order = np.argsort(ranked)
     order = order[np.argsort(line[order], kind="stable")]
-    hashes, line = hashes[order], line[order]
+    hashes, line = ranked[order], line[order]
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1]))[:len(hashes)]
     hashes, line = hashes[new], line[new]
     return line, hashes, np.arange(len(line)) - np.searchsorted(line, line)
 
 
-def _sketches(word: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+def _sketches(word: np.ndarray, begin: np.ndarray, size: np.ndarray, long_line: int) -> np.ndarray:
     """Which of 256 bits an odd number of a line's words fall on.
 
     The sketches of two lines differ in at most as many bits as their sets differ in words.
@@ -75,14 +80,14 @@ def _sketches(word: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarr
     part = (word >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
     parts = [np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), begin) for i in range(SKETCH_WORDS)]
     whole = parts[0] ^ parts[1] ^ parts[2] ^ parts[3]
-    return np.stack([whole, *(np.where(size >= LONG_LINE, p, np.uint64(0)) for p in parts[1:])])
+    return np.stack([whole, *(np.where(size >= long_line, p, np.uint64(0)) for p in parts[1:])])
 
 
-def _differ(rows: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _differ(rows: np.ndarray, one: np.ndarray, other: np.ndarray, long_line: int) -> np.ndarray:
     """The least number of words in which the sets of two lines differ, by their sketches."""
     apart = rows[SKETCH, one] ^ rows[SKETCH, other]
     whole = apart[0] ^ apart[1] ^ apart[2] ^ apart[3]  # the first part again
-    long = (rows[SIZE, one] >= LONG_LINE) & (rows[SIZE, other] >= LONG_LINE)
+    long = (rows[SIZE, one] >= long_line) & (rows[SIZE, other] >= long_line)
     split = np.bitwise_count(np.stack([whole, apart[1], apart[2], apart[3]]).view(np.uint64)).sum(axis=0)
     return np.where(long, split, np.bitwise_count(apart[0].view(np.uint64)))
 
@@ -97,13 +102,13 @@ def _packets(block: pa.RecordBatch, rarity: np.ndarray, buckets: int, similarity
     With ``wanted``, only words marked there count.
     """
     lines, text, per_text = text_lines(block["text"])
-    line, word, place = word_sets(lines, rarity)
+    line, word, place = word_sets(lines, rarity, wanted)
     if not len(line):
         return
     begin = np.flatnonzero(place == 0)
     own, size = line[begin], np.diff(np.append(begin, len(line)))
     key = np.add.reduceat(mixed(word), begin)
-    sketch = _sketches(word, begin, size)
+    sketch = _sketches(word, begin, size, LONG_LINE if wanted is None else 0)
     number = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
     table = np.stack([block["position"].to_numpy()[text[own]], block["text_key"].to_numpy()[text[own]], number[own],
                       key.view(np.int64), size, *sketch.view(np.int64)])
@@ -148,6 +153,7 @@ def _similar(rows: np.ndarray, similarity: float, most: int, asking: np.ndarray
     With ``asking``, only the lines marked there look for pairs, and they get all.
     """
     word, size, at = rows[WORD], rows[SIZE], rows[AT]
+    long_line = LONG_LINE if asking is None else 0
     group = np.searchsorted(word, word)
     active = np.arange(len(word))
     if asking is not None:
@@ -159,7 +165,7 @@ def _similar(rows: np.ndarray, similarity: float, most: int, asking: np.ndarray
         need = np.ceil(both * similarity / (1 + similarity) - 1e-9)
         shared = np.minimum(at[active], at[other]) + np.minimum(size[active] - at[active], size[other] - at[other])
         good = (np.minimum(size[active], size[other]) >= need) & (shared >= need)
-        good[good] = _differ(rows, active[good], other[good]) <= (both - 2 * need)[good]
+        good[good] = _differ(rows, active[good], other[good], long_line) <= (both - 2 * need)[good]
         found.append(np.stack([active[good], other[good]]))
         told[active[good]] += 1
         step += 1
