@@ -3,6 +3,9 @@
 Each stage takes the documents that the stage before it kept and returns documents
 with the same columns; the last one also says which copy of a document a row is.
 Every stage is written to the session's shared folder before the next one reads it.
+
+Stages decide row by row: null and repeated ids are no reason to keep or to drop a document, and rows
+that are equal in all columns count as copies, of which one stays.  A null text is an empty one.
 """
 
 from __future__ import annotations
@@ -29,17 +32,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cleaned.where(F.length(F.trim("text")) > 0).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that it stays the same."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group of near copies."""
+    rows = numbered(docs)
+    copies = simhash.near_duplicates(rows, doc_id="_row").where("_row <> component_id").select("_row")
+    return rows.join(stored(copies, "near-copies"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark items cover a twentieth or more."""
-    found = benchmarks.find_items(docs, read_table(spark, sf_dir, "benchmark"), keep=["doc_id"])
-    dropped = stored(found.where(benchmarks.contaminated()).select("doc_id"), "contaminated")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = benchmarks.find_items(rows, read_table(spark, sf_dir, "benchmark"), keep=["_row"])
+    dropped = stored(found.where(benchmarks.contaminated()).select("_row"), "contaminated")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
