@@ -13,12 +13,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from engagekit.functions.timecols import iso_week_key_of_date, utc_day
 from engagekit.schemas import ACTIVITY
 from engagekit.session import fresh_work_dir
 from engagekit.sources.ndjson import lines_from_objects, parse_lines
 from engagekit.sources.segments import is_segment_name
+from engagekit.sources.summary_store import SummaryStore
 from engagekit.streaming import aggregates
-from engagekit.streaming.sink import BatchTable
+from engagekit.streaming.sink import COMPACT_BATCHES, BatchTable, read_if_any
 
 
 def activity_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -42,14 +44,18 @@ STREAMS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def run_activity_stream(spark: SparkSession, kind: str, folder: str, work_root: str,
-                        file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Take in the activity files that arrived in ``folder`` and return the current result.
+def _partials(spark: SparkSession, work_root: str) -> BatchTable:
+    return BatchTable(f"{work_root}/partials", aggregates.daily_partials(spark.createDataFrame([], ACTIVITY)).schema)
+
 
-    ``work_root`` holds the checkpoint and the daily partials of every batch; run again with
-    the same ``work_root`` to resume.  All kinds read the same partials.
+def take_in(spark: SparkSession, folder: str, work_root: str, file_glob: str = "*.parquet",
+            files_per_batch: int | None = None, compact_after: int = COMPACT_BATCHES) -> BatchTable:
+    """Reduce the activity files that arrived in ``folder`` to daily partials, batch by batch.
+
+    ``work_root`` holds the checkpoint and the partials; run again with the same ``work_root`` to resume.
+    After ``compact_after`` batches their partials are merged.
     """
-    table = BatchTable(f"{work_root}/partials")
+    table = _partials(spark, work_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write(aggregates.daily_partials(batch), batch_id)
@@ -57,17 +63,51 @@ def run_activity_stream(spark: SparkSession, kind: str, folder: str, work_root:
     query = (activity_stream(spark, folder, file_glob, files_per_batch).writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{work_root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    schema = aggregates.daily_partials(spark.createDataFrame([], ACTIVITY)).schema
-    return STREAMS[kind](aggregates.merged(table.read_all(spark, schema)))
+    table.compact(spark, aggregates.merged, compact_after)
+    return table
 
 
-def _stream_over_table(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """Stream the activity table of a data folder, which is one file or a folder of part files."""
-    name, work_root = "activity.parquet", fresh_work_dir(spark, f"stream-{kind}")
+def run_activity_stream(spark: SparkSession, kind: str, folder: str, work_root: str, file_glob: str = "*.parquet",
+                        files_per_batch: int | None = None, compact_after: int = COMPACT_BATCHES) -> DataFrame:
+    """Take in the activity files that arrived in ``folder`` and return the current result.
+
+    All kinds read the same partials.
+    """
+    table = take_in(spark, folder, work_root, file_glob, files_per_batch, compact_after)
+    return STREAMS[kind](aggregates.merged(table.read_all(spark)))
+
+
+def upsert_weekly_students(spark: SparkSession, folder: str, work_root: str, summary_root: str, file_glob: str = "*.parquet",
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Take in arrived activity and bring the stored weekly student summary up to date; returns it.
+
+    Only weeks with new activity are computed and replaced.  Which batches the store includes is noted
+    after it is written, so a run that stopped half-way is made up for by the next one.
+    """
+    table, store, progress = take_in(spark, folder, work_root, file_glob, files_per_batch), SummaryStore(spark, summary_root), f"{work_root}/upserted"
+    done = read_if_any(spark, progress, "last int").agg(F.max("last")).first()[0]
+    week = iso_week_key_of_date(utc_day(F.col("day"))).alias("week_key")
+    new = table.since(spark, -1 if done is None else done)
+    last = new.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        touched = [r[0] for r in new.select(week).distinct().collect()]  # one row for each week
+        rows = table.read_all(spark).where(week.isin(touched))
+        store.replace_weeks("students", aggregates.weekly_student_summary(aggregates.merged(rows)), touched)
+        spark.createDataFrame([(last,)], "last int").coalesce(1).write.mode("append").parquet(progress)
+    return store.read("students")
+
+
+def _source_of(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where to stream the activity table of a data folder from: it is one file or a folder of part files."""
+    name = "activity.parquet"
     files = spark.read.schema(ACTIVITY).parquet(f"{root}/{name}").inputFiles()
     if [f.rpartition("/")[2] for f in files] == [name]:
-        return run_activity_stream(spark, kind, root, work_root, file_glob=name)
-    return run_activity_stream(spark, kind, f"{root}/{name}", work_root)
+        return {"folder": root, "file_glob": name}
+    return {"folder": f"{root}/{name}"}
+
+
+def _stream_over_table(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    return run_activity_stream(spark, kind, work_root=fresh_work_dir(spark, f"stream-{kind}"), **_source_of(spark, root))
 
 
 def stream_rolling_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +131,9 @@ def stream_rolling_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_weekly_students(spark: SparkSession, root: str) -> DataFrame:
-    """The weekly student summary per ISO week, upserted by a stream."""
-    return _stream_over_table(spark, root, "weekly_students").select(
+    """The weekly student summary per ISO week, upserted in a summary store by a stream."""
+    work_root = fresh_work_dir(spark, "stream-weekly-students")
+    return upsert_weekly_students(spark, work_root=work_root, summary_root=f"{work_root}/summaries", **_source_of(spark, root)).select(
         "week_key", "user_id", "college_year", "attended_event_ids", "post_count", "like_count")
 
 

@@ -6,15 +6,18 @@ import gzip
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from engagekit.functions.timecols import epoch_seconds
 from engagekit.operators.traffic import category_daily_counts
 from engagekit.plans.summaries import calendar_students
 from engagekit.session import read_table
 from engagekit.sources.ndjson import activity_rows, parse_lines, read_segment_lines
+from engagekit.sources.summary_store import SummaryStore
 from engagekit.streaming import aggregates
-from engagekit.streaming.jobs import (STREAMS, ingested, run_activity_stream, run_ingest_stream,
-                                      stream_category_counts)
+from engagekit.streaming.jobs import (STREAMS, _partials, ingested, run_activity_stream, run_ingest_stream,
+                                      stream_category_counts, upsert_weekly_students)
 
 
 def _split(spark, df, folder, parts):
@@ -45,6 +48,53 @@ def test_weekly_stream_resumes_and_equals_batch(spark, data_dir):
     assert counts.exceptAll(expect).count() == 0 and expect.exceptAll(counts).count() == 0
 
 
+def _arrive(spark, rows, folder, name):
+    staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    (part,) = _split(spark, rows.coalesce(1), staging, 1)
+    os.link(os.path.join(staging, part), os.path.join(folder, f"{name}-{part}"))
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_merged_batches_are_read_instead_of_the_old_ones(spark, data_dir):
+    activity = read_table(spark, os.path.join(data_dir, "sf0.001"), "activity")
+    arrive, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for i in range(5):
+        _arrive(spark, activity.where(F.col("seq") % 5 == i), arrive, i)
+    got = run_activity_stream(spark, "category_counts", arrive, work, files_per_batch=1, compact_after=3)
+    assert _rows(got) == _rows(category_daily_counts(activity))
+    table = _partials(spark, work)
+    read = {f.split("/partials/")[1].split("/")[0] for f in table.read_all(spark).inputFiles() if "batch_id" not in f}
+    assert read == {"snapshots"} and table.read_all(spark).count() == aggregates.daily_partials(activity).count()
+
+    # A merge that fails half-way leaves the old snapshot and the new batch in use.
+    _arrive(spark, activity.limit(50), arrive, 5)
+    run_activity_stream(spark, "category_counts", arrive, work)
+    whole = _rows(aggregates.merged(table.read_all(spark)))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.compact(spark, lambda rows: aggregates.merged(rows).where(F.when(F.col("n") > 1, F.raise_error(F.lit("made-up failure")).cast("boolean")).otherwise(True)), 1)
+    assert _rows(aggregates.merged(table.read_all(spark))) == whole
+    table.compact(spark, aggregates.merged, 1)
+    assert _rows(table.read_all(spark)) == whole
+
+
+def test_only_weeks_with_new_activity_are_replaced_in_the_store(spark, data_dir):
+    activity = read_table(spark, os.path.join(data_dir, "sf0.001"), "activity")
+    arrive, work, store = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    early = epoch_seconds("server_timestamp") < 1705276800  # 2024-01-15, a Monday
+    _arrive(spark, activity.where(early), arrive, 0)
+    upsert_weekly_students(spark, arrive, work, store)
+    _arrive(spark, activity.where(~early), arrive, 1)
+    result = upsert_weekly_students(spark, arrive, work, store)
+    assert _rows(result) == _rows(calendar_students(activity).select(result.columns))
+    writes = {r["week_key"]: r["count"] for r in SummaryStore(spark, store).writes().groupBy("week_key").count().collect()}
+    assert writes["2024_w01"] == writes["2024_w05"] == 1
+    upsert_weekly_students(spark, arrive, work, store)  # nothing new
+    assert SummaryStore(spark, store).writes().count() == sum(writes.values())
+
+
 def test_ingest_stream_restart_loses_and_repeats_nothing(spark, data_dir):
     lines = read_table(spark, os.path.join(data_dir, "sf0.001"), "log_lines")
     by_file = {}
