@@ -43,6 +43,7 @@ NOT_CONTENT_NAME = re.compile(rf"(?:^|[\s_-]){_ASIDE}(?:$|[\s_-])", re.I)
 NOT_CONTENT_WHOLE_NAME = re.compile(rf"(?:{_PART}[_-]+)*+{_ASIDE}(?:[_-]+(?:{_ASIDE}|{_PART}))*+", re.I)
 ENCLOSING = re.compile(r".*/(?:article|main)(?=[./]|$)[^/]*", re.S)  # a path up to its innermost article or main
 NEARLY_ALL = 0.9
+LEAST_SHARE = 0.2      # of the running text in a page's own best container
 
 
 def _named_aside(tag: str, names: dict[str, str], within: bool) -> bool:
@@ -186,7 +187,8 @@ def with_main_text(pages: DataFrame, url: str = "url", html: str = "html", keep:
     """Add ``main_text``, the article's blocks in page order, one to a line.
 
     A page without its host's winning container, or without a host, uses its own best
-    container.  A null or empty page has an empty text.  An existing column of that
+    container.  So does a page with another layout, where the winner holds less than a fifth of the
+    running text in its own best container.  A null or empty page has an empty text.  An existing column of that
     name is replaced.
     """
     keep = [c for c in (pages.columns if keep is None else keep) if c != "main_text"]
@@ -197,8 +199,11 @@ def with_main_text(pages: DataFrame, url: str = "url", html: str = "html", keep:
 
     def main_text(page: str, winner: str | None) -> str:
         found = text_blocks(page)
-        inside = lambda path: [t for p, t, _ in found if p == path or p.startswith(f"{path}/")]
-        return "\n".join((winner and inside(winner)) or inside(best_container(found)[0]))
+        inside = lambda path: [b for b in found if b[0] == path or b[0].startswith(f"{path}/")]
+        size = lambda part: sum(running_text(text, linked) for _, text, linked in part)
+        by_host, own = inside(winner) if winner else [], inside(best_container(found)[0])
+        chosen = by_host if by_host and size(by_host) >= LEAST_SHARE * size(own) else own
+        return "\n".join(text for _, text, _ in chosen)
 
     def extract(batches):
         for block in blocks(batches, "html"):

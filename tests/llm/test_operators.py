@@ -265,6 +265,19 @@ def test_main_text_of_pages(spark):
     assert [got[i] for i in (10, 11, 12, 13)] == ["Alone", "", "", ""]
 
 
+def test_main_text_of_a_page_with_another_layout(spark):
+    # Made-up pages.
+    story = "A long story, told in many words. " * 40
+    bodies = [f"<article><p>Story {i}, as usual. With a second sentence.</p></article><div class=more><p>Else, and more.</p></div>" for i in range(5)]
+    bodies += [f"<article><p>Teaser only.</p></article><div class=story><p>{story}</p></div>", f"<article><p>{story * 300}</p></article>"]
+    rows = [(i, "http://one.example/", f"<html><body>{b}</body></html>", "clash") for i, b in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, main_text string")
+    got = [r.main_text for r in webpages.with_main_text(pages).orderBy("page_id").collect()]
+    assert got[:5] == [f"Story {i}, as usual. With a second sentence." for i in range(5)]
+    assert got[5] == story.strip() and got[6] == (story * 300).strip()
+    assert webpages.with_main_text(pages.limit(0)).count() == 0
+
+
 def _main_texts(spark, *bodies):
     rows = [(i, f"http://host{i}.example/", f"<html><body>{b}</body></html>") for i, b in enumerate(bodies)]
     found = webpages.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
