@@ -20,7 +20,7 @@ from engagekit.llm.storage import stored
 from engagekit.llm.words import LOWER_CASE, blocks, fine_counts, mixed, split_words
 
 SIMILARITY = 0.8
-SEND_BYTES = 2 << 20
+SEND_BYTES = 1 << 20
 COUNT_BITS = 20        # words are counted by this many bits of their hashes
 RANGES = 8             # a task compares the lines of its words in so many turns
 FIRST_TRY = 2          # earlier lines with a shared word that are checked first; all others only if these differ
