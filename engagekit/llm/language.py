@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
+from engagekit.llm.storage import stored
 from engagekit.llm.words import AS_WRITTEN, SPACE, split_words, with_text_columns
 
 SAMPLE_DOCS = 2000      # labelled documents of each language from which the model is learned
-MOST_WORDS = 100_000    # most frequent words and letter groups that the model keeps
 LONGEST_GROUP = 5
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -33,15 +33,17 @@ class Model:
     languages: list[str]
     words: np.ndarray         # sorted hashes of the known words
     word_scores: np.ndarray   # a row of log frequencies for each
-    groups: dict[str, int]    # known letter groups
+    groups: np.ndarray        # sorted known letter groups
     group_scores: np.ndarray
 
     def score_unseen(self, word: str) -> np.ndarray:
         """Mean score of the longest letter groups that are known; zeros if none is."""
         marked = f" {word} "
         for size in range(min(LONGEST_GROUP, len(marked)), 0, -1):
-            known = [self.groups[g] for i in range(len(marked) - size + 1) if (g := marked[i:i + size]) in self.groups]
-            if known:
+            wanted = np.array([marked[i:i + size] for i in range(len(marked) - size + 1)])
+            at = np.minimum(np.searchsorted(self.groups, wanted), len(self.groups) - 1)
+            known = at[self.groups[at] == wanted]
+            if len(known):
                 return self.group_scores[known].mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
@@ -58,10 +60,8 @@ def _groups(word: str, size: int) -> F.Column:
 
 
 def _log_frequencies(counts: DataFrame, key: str, languages: list[str]) -> tuple[list, np.ndarray]:
-    """The most frequent keys and, for each language, the log of their smoothed frequency."""
-    top = counts.groupBy(key).pivot("lang", languages).agg(F.sum("n")).fillna(0)
-    total = sum((F.col(f"`{x}`") for x in languages), F.lit(0))
-    rows = top.orderBy(total.desc(), key).limit(MOST_WORDS).toArrow()
+    """All keys and, for each language, the log of their smoothed frequency."""
+    rows = counts.groupBy(key).pivot("lang", languages).agg(F.sum("n")).fillna(0).toArrow()
     n = np.stack([c.to_numpy() for c in rows.columns[1:]], axis=1) + 0.5
     return rows[key].to_pylist(), np.log(n / n.sum(axis=0)).astype(np.float32)
 
@@ -70,14 +70,14 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_docs
     """Learn the languages of ``labelled``; rows without a text or a language are left out.
 
     Learns from a sample of about ``sample_docs`` documents of each language, chosen by
-    a hash of the text, so that a rerun learns the same.  The model holds at most
-    ``MOST_WORDS`` words and as many letter groups.
+    a hash of the text, so that a rerun learns the same.  The model holds all words and
+    letter groups of this sample, whose size bounds it.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sizes = dict(rows.groupBy("lang").count().collect())
     languages = sorted(sizes)
     if not languages:
-        return Model([], np.empty(0, np.uint64), np.empty((0, 0), np.float32), {}, np.empty((0, 0), np.float32))
+        return Model([], np.empty(0, np.uint64), np.empty((0, 0), np.float32), np.empty(0, "U1"), np.empty((0, 0), np.float32))
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, sample_docs / sizes[k]))))
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
 
@@ -92,13 +92,15 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_docs
                                                  names=["lang", "word", "n"])
 
     counts = chosen.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "word-counts")
     words, word_scores = _log_frequencies(counts, "word", languages)
     groups = F.explode(F.flatten(F.array(*(_groups("word", size) for size in range(1, LONGEST_GROUP + 1)))))
     counts = counts.select("lang", groups.alias("letters"), "n").groupBy("lang", "letters").agg(F.sum("n").alias("n"))
     letters, group_scores = _log_frequencies(counts, "letters", languages)
     hashes = split_words(pa.array(words, pa.string()), LETTERS).hashes()
-    order = np.argsort(hashes)
-    return Model(languages, hashes[order], word_scores[order], {g: i for i, g in enumerate(letters)}, group_scores)
+    order, groups = np.argsort(hashes), np.array(letters, f"U{LONGEST_GROUP}")
+    by_letters = np.argsort(groups)
+    return Model(languages, hashes[order], word_scores[order], groups[by_letters], group_scores[by_letters])
 
 
 def _predict(model: Model, texts: pa.Array) -> list[pa.Array]:

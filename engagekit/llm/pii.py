@@ -1,4 +1,4 @@
-"""Personal data in text: e-mail and IP addresses, payment cards, phone numbers and bank accounts.
+"""Personal data in text: e-mail and IP addresses, payment cards, phone numbers, bank accounts and secrets.
 
 Regular expressions propose spans, checksums confirm them, and words just before a
 span adjust its score.  Everything is a Spark column expression.
@@ -6,6 +6,8 @@ span adjust its score.  Everything is a Spark column expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def _account_pattern() -> str:
     return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{kinds})(?![A-Za-z0-9])"
 
 
+# Names to which keys, tokens and passwords are assigned, and what such a value is made of.
+SECRET_NAMES = "token|secret|passw(?:or)?d|(?:api|access|private)[_ -]?key"
+SECRET_CHARS = "[A-Za-z0-9_+/.=-]"
+
+
 # For each kind a pattern.  A match must begin where a run of its characters begins
 # (or where the last match ended), so the search never scans a long run twice.
 PATTERNS = {
@@ -40,17 +47,22 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "iban": _account_pattern(),
+    # The short tests come first, so that few places of a text are searched backwards for a name.
+    "secret": rf"(?<=[ =:\"'])(?={SECRET_CHARS}{{16}})(?<=(?i:{SECRET_NAMES})[\"' ]{{0,2}}[=:][\"' ]{{0,2}}){SECRET_CHARS}++",
 }
-# Words that make a kind more likely when they stand just before a span.
+# Whole words that make a kind more likely when they stand just before a span.
 CONTEXT = {
-    "email": "mail|contact|write to",
-    "ip": "ip|address|host|server",
-    "card": "card|visa|master|credit|debit|pay",
-    "phone": "phone|tel|call|mobile|fax",
-    "iban": "iban|account|bank|transfer",
+    "email": "e?mails?|contact|write to",
+    "ip": "ip|address|hosts?|servers?",
+    "card": "cards?|visa|master(card)?|credit|debit|pay(ment)?",
+    "phone": "(tele)?phone|tel|call|mobile|fax",
+    "iban": "iban|accounts?|bank|transfer",
+    "secret": "keys?|tokens?|secrets?|passwords?",
 }
 CONTEXT_CHARS = 40
 PLAIN_SCORE, CONTEXT_SCORE = 0.7, 0.3
+BLOCK = 256  # matches placed together
+SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string,score:double>>"
 OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 VALUES = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -80,27 +92,44 @@ CHECKS = {
     "card": lambda value: F.call_function("luhn_check", _digits(value)),
     "phone": lambda value: F.length(_digits(value)).between(8, 15),
     "iban": valid_account,
+    "secret": lambda value: value.rlike("[0-9]") & value.rlike("[A-Za-z]"),
 }
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it occurs in lambdas of ``use``."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _spans(kind: str, gaps: Column, found: Column) -> Column:
-    """Matches with their places, from the texts between the matches."""
-    none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string,score:double>>")
+    """Matches with their places, from the texts between the matches.
 
+    Places add up the lengths before a match: first inside blocks of matches, then over
+    the blocks.  One sum over all would copy its growing list for every match.
+    """
     def place(state, x):
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        near = F.lower(F.right(x["gap"], F.lit(CONTEXT_CHARS))).rlike(CONTEXT[kind])
+        near = F.lower(F.right(x["gap"], F.lit(CONTEXT_CHARS))).rlike(rf"\b({CONTEXT[kind]})\b")
         score = F.lit(PLAIN_SCORE) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"),
                         score.alias("score"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def block(pairs, first):
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
+        return F.aggregate(F.slice(pairs, first, F.lit(BLOCK)), start, place)
+
+    def shifted(blocks):
+        start = F.array(F.lit(0).cast("long"))
+        shifts = F.aggregate(blocks, start, lambda ends, b: F.concat(ends, F.array(F.element_at(ends, -1) + b["at"])))
+        return F.flatten(F.zip_with(blocks, F.slice(shifts, F.lit(1), F.size(blocks)), lambda b, by: F.transform(
+            b["spans"], lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by))))
+
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found,
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    placed = F.aggregate(pairs, start, place, lambda state: state["spans"])
-    return F.filter(placed, lambda span: CHECKS[kind](span["value"]))
+    blocks = _once(pairs, lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda i: block(p, i)))
+    return F.filter(_once(blocks, shifted), lambda span: CHECKS[kind](span["value"]))
 
 
 def with_personal_data(docs: DataFrame, text: str = "text", kinds: tuple[str, ...] = tuple(PATTERNS)) -> DataFrame:
@@ -108,13 +137,12 @@ def with_personal_data(docs: DataFrame, text: str = "text", kinds: tuple[str, ..
 
     Places count code points from 0, the end exclusive, ordered by kind as listed
     and then by start.  The score is 1.0 with a fitting word among the 40 characters
-    before the span, back to the last match of its kind at most, and 0.7 without; nothing is left out for a low score.  A null or
-    empty text gives an empty array.  An existing column of that name is replaced.
+    before the span, back to the last match of its kind at most, and 0.7 without; nothing is
+    left out for a low score.  A null or empty text gives an empty array.  An existing column of that name is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     found = docs.withColumns({f"_found_{k}": F.regexp_extract_all(whole, F.lit(PATTERNS[k]), 0) for k in kinds})
     spans = {k: F.when(F.size(f"_found_{k}") > 0,
                        _spans(k, F.split(whole, PATTERNS[k], -1), F.col(f"_found_{k}"))) for k in kinds}
-    none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string,score:double>>")
-    joined = F.concat(*(F.coalesce(spans[k], none) for k in kinds))
+    joined = F.concat(*(F.coalesce(spans[k], F.array().cast(SPANS)) for k in kinds))
     return found.withColumn("personal_data", joined).drop(*(f"_found_{k}" for k in kinds))

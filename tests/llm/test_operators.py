@@ -209,6 +209,54 @@ def test_personal_data(spark):
     assert [s.value for s in pii.with_personal_data(card).first().personal_data] == ["4111 1111 1111 1111"]
 
 
+def test_personal_data_of_many_matches(spark):
+    # Made-up addresses: more than are placed together, with characters that take several bytes between them.
+    rng = random.Random(11)
+    parts = [f"{'é' * rng.randrange(1, 4)} u{i}@mail{i}.org" for i in range(1500)]
+    for n in (1, 255, 256, 257, 512, 1500):
+        text = "".join(parts[:n])
+        spans = pii.with_personal_data(spark.createDataFrame([(text,)], "text string"), kinds=("email",)).first().personal_data
+        want = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        assert [(s.start, s.end) for s in spans] == want and len(want) == n
+
+
+def test_base_kinds_equal_a_plain_search(spark):
+    # Random text made of the characters that such data consist of.
+    rng = random.Random(12)
+    pieces = ["a", "b.c", "@", ".", "1", "23", "4111", "1111", " ", "-", "+", "(", "256", "255", "10.0.0.1", "x@y.org", "+1 234 567 89"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(60))) for _ in range(800)]
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    only_digits = lambda s: re.sub("[^0-9]", "", s)
+    plain = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(x) <= 255 for x in s.split("."))),
+             "card": (r"[0-9]([ -]?[0-9])+", lambda s: 16 <= len(only_digits(s)) <= 19 and luhn(only_digits(s))),
+             "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda s: 8 <= len(only_digits(s)) <= 15)}
+    got = pii.with_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"), kinds=tuple(plain)).collect()
+    for row in got:
+        want = [(k, *m.span()) for k, (pattern, good) in plain.items() for m in re.finditer(pattern, row.text) if good(m.group())]
+        assert [(s.kind, s.start, s.end) for s in row.personal_data] == want, row.text
+
+
+@pytest.mark.parametrize("text, values", [
+    ('token = "5d190bd7c06284de91015a36974748794293dd8a" end', ["5d190bd7c06284de91015a36974748794293dd8a"]),
+    ("API_KEY=abcd1234efgh5678, password: 'correct1horse2battery'", ["abcd1234efgh5678", "correct1horse2battery"]),
+    ("the token = longwordwithoutdigits and a key 1234567890123456", []),
+    ("id = 5d190bd7c06284de91015a36974748794293dd8a", [])])
+def test_secrets_are_values_assigned_to_a_name(spark, text, values):  # made-up credentials
+    found = pii.with_personal_data(spark.createDataFrame([(text,)], "text string"), kinds=("secret",)).first().personal_data
+    assert [s.value for s in found] == values
+
+
+def test_context_counts_whole_words_only(spark):
+    # Made-up sentences around public test values.
+    rows = [("trip 10.0.0.1",), ("ip 10.0.0.1",), ("hotel +1 389 555 5010",), ("discard 4111 1111 1111 1111",)]
+    found = pii.with_personal_data(spark.createDataFrame(rows, "text string")).collect()
+    assert [r.personal_data[0].score for r in found] == [0.7, 1.0, 0.7, 0.7]
+
+
 def test_account_before_capitals_or_numbers(spark):
     # Public example accounts in made-up sentences.
     accounts = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
