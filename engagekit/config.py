@@ -35,9 +35,11 @@ POST_TYPE = "create_post_start"
 LIKE_TYPE = "like"
 EVENT_VIEW_TYPE = "view_event"
 RSVP_TYPE = "rsvp_success"
+RSVP_CANCEL_TYPE = "rsvp_cancel"
 POST_VIEW_TYPE = "view_post"
 COMMENT_VIEW_TYPE = "view_comments"
 SESSION_END_TYPE = "session_end"
+PROFILE_TYPE = "profile_press"
 
 EVENT_METRIC_TYPES = (EVENT_VIEW_TYPE, RSVP_TYPE, ATTEND_TYPE)
 POST_METRIC_TYPES = (POST_VIEW_TYPE, LIKE_TYPE, COMMENT_VIEW_TYPE)
@@ -82,3 +84,6 @@ VISIT_GAP = 1800
 
 # Related events listed for each event.
 RELATED_EVENTS = 10
+
+# Events recommended to each student.
+RECOMMENDED_EVENTS = 10

@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from engagekit.config import RELATED_EVENTS
+from engagekit.config import RECOMMENDED_EVENTS, RELATED_EVENTS
+from engagekit.session import stored
 
 LIST_PART = 256  # events of one list that a task pairs with the whole list
 
 
+def student_lists(summary: DataFrame) -> DataFrame:
+    """Each student with the sorted ids of all events they attended; students without any are left out."""
+    pairs = summary.select("user_id", F.explode("attended_event_ids").alias("event")).where("event is not null").distinct()
+    return pairs.groupBy("user_id").agg(F.array_sort(F.collect_list("event")).alias("events"))
+
+
 def attendance_lists(summary: DataFrame) -> DataFrame:
     """Each distinct list of events that students attended (``events``, sorted), with the number of these students.
 
     ``summary`` holds weekly student summaries; all weeks of a student are taken together.
     """
-    pairs = summary.select("user_id", F.explode("attended_event_ids").alias("event")).where("event is not null").distinct()
-    lists = pairs.groupBy("user_id").agg(F.array_sort(F.collect_list("event")).alias("events"))
-    return lists.groupBy("events").agg(F.count("*").alias("students"))
+    return student_lists(summary).groupBy("events").agg(F.count("*").alias("students"))
 
 
 def shared_attendees(lists: DataFrame, part: int = LIST_PART) -> DataFrame:
@@ -35,15 +40,42 @@ def shared_attendees(lists: DataFrame, part: int = LIST_PART) -> DataFrame:
     return pairs.groupBy("target_id", "related_id").agg(F.sum("students").alias("shared_attendees"))
 
 
-def related_events(summary: DataFrame, most: int = RELATED_EVENTS, part: int = LIST_PART) -> DataFrame:
-    """For each event the ``most`` others with the most similar attendees, by Jaccard similarity, then id."""
-    lists = attendance_lists(summary)
+def with_sizes(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add to pairs of events how many students attended each (n_target, n_related)."""
     sizes = lists.select(F.explode("events").alias("event"), "students").groupBy("event").agg(F.sum("students").alias("n"))
-    pairs = shared_attendees(lists, part)
     for key, size in (("target_id", "n_target"), ("related_id", "n_related")):
         pairs = pairs.join(sizes.select(F.col("event").alias(key), F.col("n").alias(size)), key)
+    return pairs
+
+
+def related_events(summary: DataFrame, most: int = RELATED_EVENTS, part: int = LIST_PART) -> DataFrame:
+    """For each event the ``most`` others with the most similar attendees, by Jaccard similarity, then id."""
+    lists = attendance_lists(summary)
+    pairs = with_sizes(shared_attendees(lists, part), lists)
     either = F.col("n_target") + F.col("n_related") - F.col("shared_attendees")
     pairs = pairs.withColumn("similarity", F.col("shared_attendees") / either)
     order = Window.partitionBy("target_id").orderBy(F.desc("similarity"), "related_id")
     ranked = pairs.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
     return ranked.select("target_id", "rank", "related_id", "shared_attendees", "similarity")
+
+
+def recommend_events(summary: DataFrame, current: DataFrame, most: int = RECOMMENDED_EVENTS, part: int = LIST_PART) -> DataFrame:
+    """For each student the ``most`` events of ``current`` (target_id) that best fit the events they attended.
+
+    An event's score is the sum of its similarities to all these events, in whole millionths of the
+    students who attended either.  Students with equal lists get equal recommendations, so each distinct
+    list is scored once; the many students who only attended one big event are one list.
+    """
+    students = stored(student_lists(summary), "student-lists")
+    lists = students.groupBy("events").agg(F.count("*").alias("students"))
+    lists = stored(lists.withColumn("list", F.monotonically_increasing_id()), "attendance-lists")
+    wanted = current.select(F.col("target_id").alias("related_id")).distinct()
+    pairs = with_sizes(shared_attendees(lists, part).join(wanted, "related_id", "left_semi"), lists)
+    similarity = F.expr("shared_attendees * 1000000 div (n_target + n_related - shared_attendees)")
+    past = lists.select("list", F.explode("events").alias("target_id"))
+    scores = past.join(pairs.select("target_id", "related_id", similarity.alias("similarity")), "target_id").groupBy(
+        "list", F.col("related_id").alias("event_id")).agg(F.sum("similarity").alias("score")).where("score > 0")
+    new = scores.join(past.withColumnRenamed("target_id", "event_id"), ["list", "event_id"], "left_anti")
+    order = Window.partitionBy("list").orderBy(F.desc("score"), "event_id")
+    best = new.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
+    return students.join(best.join(lists, "list"), "events").select("user_id", "rank", "event_id", "score")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.numeric import guarded_ratio
-from engagekit.operators import overlap, turnout_model
+from engagekit.operators import guests, overlap, turnout_model
+from engagekit.operators.enrich import with_display_name
 from engagekit.session import read_table
 
 
@@ -20,6 +21,19 @@ def turnout_forecast(spark: SparkSession, root: str) -> DataFrame:
     return turnout_model.forecast_turnout(read_table(spark, root, "week_events"))
 
 
+def event_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten events of the newest stored week for each student, by where students with the same past events went."""
+    events = read_table(spark, root, "week_events")
+    newest = F.broadcast(events.agg(F.max("week_key").alias("week_key")))  # one row
+    return overlap.recommend_events(read_table(spark, root, "week_students"), events.join(newest, "week_key", "left_semi"))
+
+
+def event_guest_list(spark: SparkSession, root: str) -> DataFrame:
+    """Who stands as coming to each event, who withdrew and who checked in, with names."""
+    found = with_display_name(guests.guest_list(read_table(spark, root, "activity")), read_table(spark, root, "app_users"))
+    return found.select("target_id", "user_id", "display_name", "rsvp", "checked_in_at")
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Per week of first activity, the share of those students who are active in each later week.
 
@@ -57,3 +71,30 @@ select c as cohort_week, w as active_week, n as cohort_students, coalesce(m, 0)
   round_even(coalesce(m, 0)::double / n * 100 * 10, 0) / 10 as retention_pct
 from g left join k using (c, w)
 """
+
+EVENT_RECOMMENDATIONS_SQL = """
+with a as (select distinct user_id, e from (select user_id, unnest(attended_event_ids) as e from week_students) where e is not null),
+n as (select e, count(*) as n from a group by e),
+c as (select distinct target_id as e from week_events where week_key = (select max(week_key) from week_events)),
+p as (select x.e as past, y.e as e, count(*) as shared from a x join a y using (user_id) where x.e <> y.e and y.e in (from c) group by all),
+s as (select past, p.e, shared * 1000000 // (t.n + r.n - shared) as similarity from p join n t on t.e = past join n r on r.e = p.e),
+k as (select user_id, s.e, sum(similarity)::bigint as score from a join s on a.e = past group by all)
+select user_id, row_number() over w as rank, e as event_id, score from k where score > 0 and (user_id, e) not in (select (user_id, e) from a)
+window w as (partition by user_id order by score desc, e) qualify rank <= 10
+"""
+
+EVENT_GUEST_LIST_SQL = """
+with r as (select *, case when server_timestamp > 100000000000 then server_timestamp // 1000 else server_timestamp end as sec
+  from activity where server_timestamp is not null and target_id is not null and user_id is not null
+    and event_type in ('rsvp_success', 'rsvp_cancel', 'qr_scan_success')),
+g as (select target_id, user_id, min(sec) filter (where event_type = 'qr_scan_success') as first,
+    last(event_type order by sec, source_file, seq, event_type) filter (where event_type <> 'qr_scan_success') as latest
+  from r group by all),
+d as (select id, max(struct_pack(a := coalesce(first_name, ''), b := coalesce(last_name, ''))) as p from app_users group by id)
+select target_id, user_id, case when d.id is null then 'User' else
+    regexp_replace(d.p.a || ' ' || d.p.b, '^[\\s\\x{a0}\\x{2000}-\\x{200a}\\x{3000}]+|[\\s\\x{a0}\\x{2000}-\\x{200a}\\x{3000}]+$', '', 'g')
+    end || ' (' || left(user_id, 8) || ')' as display_name,
+  case latest when 'rsvp_success' then 'going' when 'rsvp_cancel' then 'cancelled' else 'none' end as rsvp,
+  to_timestamp(first) as checked_in_at
+from g left join d on d.id = user_id
+"""

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from engagekit.config import (DEFAULT_AS_OF, METRIC_DAYS, SECONDS_PER_DAY, TOP_EVENTS, TOP_POSTS, TOP_STUDENTS)
 from engagekit.operators import rollups
@@ -24,7 +25,9 @@ from engagekit.operators.metrics import (event_turnout, finalize_posts, finalize
                                          student_scores, with_turnout)
 from engagekit.operators.ranking import rank_rows, top_n
 from engagekit.operators.weeks import active_weeks, in_weeks
-from engagekit.plans.monthly import event_order, post_order, student_order
+from engagekit.plans.monthly import MONTHLY_EVENTS_SQL, MONTHLY_POSTS_SQL, event_order, post_order, student_order
+from engagekit.plans.trailing_week import WINDOW_ROWS_SQL
+from engagekit.schemas import EVENTS_DIM, POSTS_DIM, USERS
 from engagekit.session import fresh_work_dir, read_table, stored
 from engagekit.sources import report_store
 
@@ -141,8 +144,47 @@ def table_metrics(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF, da
 
 
 def directories(spark: SparkSession, root: str) -> list[DataFrame]:
-    """The users, events and posts of a data folder."""
-    return [read_table(spark, root, t) for t in ("app_users", "campus_events", "feed_posts")]
+    """The users, events and posts of a data folder; one that is missing or damaged counts as empty."""
+    def read(name: str, schema: StructType) -> DataFrame:
+        try:
+            return read_table(spark, root, name)
+        except Exception as exc:
+            if not report_store.is_damage(exc):
+                raise
+            log.warning("%s is unreadable, ids are used as labels: %s", name, exc)
+            return spark.createDataFrame([], schema)
+
+    return [read("app_users", USERS), read("campus_events", EVENTS_DIM), read("feed_posts", POSTS_DIM)]
+
+
+# The sections that label each kind of id, by whether they are weekly or monthly.
+LABELLED = [("user", "user_id", "student_leaderboard", True), ("event", "target_id", "weekly_events", True),
+            ("event", "target_id", "monthly_events", False), ("post", "target_id", "weekly_posts", True),
+            ("post", "target_id", "monthly_posts", False)]
+
+
+def labels(sections: dict[str, DataFrame], users: DataFrame, events_dim: DataFrame, posts_dim: DataFrame) -> DataFrame:
+    """Every id that the sections label, once for each kind, with its label.
+
+    Only directory rows of these ids are fetched.
+    """
+    ids = reduce(DataFrame.union, (sections[name].select(
+        F.lit(kind).alias("kind"), F.col(key).alias("id"), F.lit(weekly).alias("weekly"), F.lit(not weekly).alias("monthly"))
+        for kind, key, name, weekly in LABELLED))
+    ids = stored(ids.groupBy("kind", "id").agg(F.max("weekly").alias("weekly"), F.max("monthly").alias("monthly")), "labelled")
+
+    def labelled(kind: str, directory: DataFrame, attach, label: str) -> DataFrame:
+        wanted = ids.where(F.col("kind") == kind)
+        return attach(wanted, known_rows(directory, wanted, "id"), "id").withColumnRenamed(label, "label")
+
+    found = [labelled("user", users, with_display_name, "display_name"), labelled("event", events_dim, with_event_name, "name"),
+             labelled("post", posts_dim, with_snippet, "content_snippet")]
+    return reduce(DataFrame.unionByName, found).select("kind", "id", "weekly", "monthly", "matched", "label")
+
+
+def report_labels(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Every user, event and post that the report names, with its label."""
+    return labels(table_metrics(spark, root, as_of), *directories(spark, root))
 
 
 def sections_from_tables(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
@@ -221,3 +263,26 @@ def monthly_refresh(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
         return index.select("run_date", "section", "rows", F.lit(refreshed).alias("refreshed"))
 
     return publish(as_of - SECONDS_PER_DAY).unionByName(publish(as_of))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+REPORT_LABELS_SQL = """
+with w as (""" + WINDOW_ROWS_SQL + """), win as (select * from w where sec >= {cutoff}),
+ids as (select 'user' as kind, user_id as id, true as weekly, false as monthly from win where user_id is not null
+  union all select 'event', target_id, true, false from win where target_id is not null
+    and event_type in ('view_event', 'rsvp_success', 'qr_scan_success')
+  union all select 'post', target_id, true, false from win where target_id is not null
+    and event_type in ('view_post', 'like', 'view_comments')
+  union all select 'event', target_id, false, true from (""" + MONTHLY_EVENTS_SQL + """)
+  union all select 'post', target_id, false, true from (""" + MONTHLY_POSTS_SQL + """)),
+u as (select id, max(struct_pack(a := coalesce(first_name, ''), b := coalesce(last_name, ''))) as p from app_users group by id),
+labels as (select 'user' as kind, id, regexp_replace(p.a || ' ' || p.b,
+      '^[\\s\\x{a0}\\x{2000}-\\x{200a}\\x{3000}]+|[\\s\\x{a0}\\x{2000}-\\x{200a}\\x{3000}]+$', '', 'g') || ' (' || left(id, 8) || ')' as label from u
+  union all select 'event', id, coalesce(max(name), 'Unknown Event') from campus_events group by id
+  union all select 'post', id, case when length(max(content)) > 40 then left(max(content), 40) || '...'
+                                    else coalesce(max(content), 'Post') end from feed_posts group by id)
+select kind, id, bool_or(weekly), bool_or(monthly), any_value(label) is not null,
+  coalesce(any_value(label), upper(left(kind, 1)) || kind[2:] || ' (' || left(id, 8) || ')')
+from ids left join labels using (kind, id) group by kind, id
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.config import DEFAULT_AS_OF, METRIC_DAYS
+from engagekit.config import ATTEND_TYPE, DEFAULT_AS_OF, LIKE_TYPE, METRIC_DAYS, POST_TYPE, WEIGHT_ATTEND, WEIGHT_LIKE, WEIGHT_POST
 from engagekit.operators.activity import trailing
 from engagekit.operators.metrics import event_performance, event_turnout, post_performance, student_scores
 from engagekit.operators.ranking import rank_rows
@@ -52,6 +52,26 @@ def weekly_leaderboard_ranked(spark: SparkSession, root: str, as_of: int = DEFAU
     return ranked.select("rank", "user_id", "total_score")
 
 
+def leaderboard_audit(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
+                      days: int = METRIC_DAYS) -> DataFrame:
+    """Each student's published score and rank beside those with every repeated row counted once.
+
+    Rows that are equal in all columns are first reduced to one with its number of copies, so both scores
+    come from one pass.  Attendance counts distinct events and is the same in both.
+    """
+    window = window_activity(spark, root, as_of, days).where("user_id is not null")
+    rows = window.groupBy(*window.columns).agg(F.count("*").alias("copies"))
+    kind = F.col("event_type")
+    points = F.when(kind == POST_TYPE, WEIGHT_POST).when(kind == LIKE_TYPE, WEIGHT_LIKE).otherwise(0)
+    attended = F.size(F.collect_set(F.when(kind == ATTEND_TYPE, F.col("target_id")))) * F.lit(WEIGHT_ATTEND)
+    scores = rows.groupBy("user_id").agg((attended + F.sum(points)).cast("long").alias("clean_score"),
+                                         F.sum(points * (F.col("copies") - 1)).cast("long").alias("extra_points"))
+    scores = scores.withColumn("published_score", F.col("clean_score") + F.col("extra_points"))
+    for name in ("published", "clean"):
+        scores = rank_rows(scores, [F.desc(f"{name}_score"), F.asc("user_id")], f"{name}_rank")
+    return scores.select("user_id", "published_score", "published_rank", "clean_score", "clean_rank", "extra_points")
+
+
 def weekly_events_ranked(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF,
                          days: int = METRIC_DAYS) -> DataFrame:
     """The published weekly events section, ranked by distinct attendees."""
@@ -153,3 +173,9 @@ select row_number() over (order by views desc, target_id asc)::bigint as rank,
   target_id, views, likes, comment_views, engagement_rate_pct
 from p
 """
+
+LEADERBOARD_AUDIT_SQL = """
+with p as (""" + WEEKLY_LEADERBOARD_RANKED_SQL + """),
+c as (""" + WEEKLY_LEADERBOARD_RANKED_SQL.replace("from activity", "from (select distinct * from activity)") + """)
+select user_id, p.total_score, p.rank, c.total_score, c.rank, p.total_score - c.total_score from p join c using (user_id)
+"""

@@ -1,4 +1,4 @@
-"""Usage reports: visits of each student and headline figures of each week."""
+"""Usage reports: visits of each student, the reach of their posts and headline figures of each week."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from engagekit.config import ATTEND_TYPE, POST_VIEW_TYPE, SESSION_END_TYPE, VISIT_GAP
 from engagekit.functions.text import number_cell
 from engagekit.functions.timecols import epoch_seconds, iso_week_key
+from engagekit.operators import reach
 from engagekit.operators.sessions import user_visits
 from engagekit.session import read_table
 
@@ -17,6 +18,11 @@ def user_sessions(spark: SparkSession, root: str, gap: int = VISIT_GAP) -> DataF
     return user_visits(read_table(spark, root, "activity"), gap)
 
 
+def author_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many views, likes and comment views each student's posts drew, and from how many others."""
+    return reach.author_reach(read_table(spark, root, "activity"))
+
+
 def weekly_headlines(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures per ISO week as printable text cells."""
     rows = read_table(spark, root, "activity").where("server_timestamp is not null")
@@ -60,3 +66,15 @@ select week_key, columns(['a', 'b', 'c', 'd']) from (
     f"case when {c} is null then 'N/A' when {c} = floor({c}) then format('{{:,}}', {c}::bigint) else format('{{:,.2f}}', {c}) end as {c}"
     for c in "abcd") + """ from w)
 """
+
+AUTHOR_REACH_SQL = """
+with r as (""" + _TIMED_SQL + """ and target_id is not null),
+p as (select target_id, first(user_id order by sec, source_file, seq, user_id) as author from r
+  where event_type = 'create_post_start' and user_id is not null group by target_id),
+d as (select author, count(*) filter (where event_type = 'view_post') as views, count(*) filter (where event_type = 'like') as likes,
+    count(*) filter (where event_type = 'view_comments') as comment_views, count(distinct user_id) as people
+  from r join p using (target_id) where event_type in ('view_post', 'like', 'view_comments') and user_id is distinct from author
+  group by author)
+select author as user_id, posts, coalesce(views, 0), coalesce(likes, 0), coalesce(comment_views, 0), coalesce(people, 0)
+from (select author, count(*) as posts from p group by author) left join d using (author)
+"""

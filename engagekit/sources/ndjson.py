@@ -48,13 +48,23 @@ def _kind(value: Column) -> Column:
     return F.when(kind != "VOID", kind)
 
 
-def parse_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+def _number_in_text(value: Column) -> Column:
+    """The integer that a JSON string of digits spells; null if it is none or needs over 64 bits."""
+    text = F.when(_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
+
+
+def parse_lines(lines: DataFrame, partitions: int | None = None, mend_numbers: bool = False) -> DataFrame:
     """Classify raw lines ``(source_file, line_no, line)``.
 
     Adds ``status``, ``fatal``, the envelope fields ``timestamp``, ``payload`` and ``client``
     and the decoded activity columns.  ``partitions`` spreads lines that arrive in few
     large files over that many tasks first; the default is the session's
     ``spark.engagekit.parse.partitions``, and without either there is no shuffle.
+
+    With ``mend_numbers``, mistyped numbers are no reason to reject a line: digits in a string
+    count as the integer they spell, and any other metric that is no integer becomes null.
+    ``repaired`` then names what was mended: timestamp, metric_value, both, or null for nothing.
     """
     partitions = partitions or int(lines.sparkSession.conf.get(PARTITIONS_CONF, "0"))
     if partitions:
@@ -67,12 +77,16 @@ def parse_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     blank = line.isNull() | line.rlike(r"^\s*$")
     is_object, valid = F.col("_object"), F.col("_valid")
     ts_kind = _kind(F.col("_env.timestamp"))
-    wrong_type = F.coalesce(_kind(F.col("_p.t")) != "BIGINT", F.lit(False))
+    wrong_metric = F.coalesce(_kind(F.col("_p.t")) != "BIGINT", F.lit(False))
+    wrong_type = F.lit(False) if mend_numbers else wrong_metric
     for name in ("e", "id", "u", "yr"):
         wrong_type |= F.coalesce(_kind(F.col(f"_p.{name}")) != "STRING", F.lit(False))
     no_type = is_object & (text.isNull() | (valid & _kind(F.col("_p.e")).isNull()))
     p_bad = text.isNotNull() & (~valid | wrong_type)
     ts_bad = F.coalesce(ts_kind != "BIGINT", F.lit(False))
+    mended_time = _number_in_text(F.col("_env.timestamp"))
+    if mend_numbers:
+        ts_bad &= mended_time.isNull()
     fatal = ~blank & ~no_type & (~is_object | ts_bad | p_bad)
     status = (F.when(blank, "blank").when(no_type, "dropped")
               .when(fatal | ts_kind.isNull(), "rejected").otherwise("accepted"))
@@ -81,13 +95,19 @@ def parse_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
         given = F.col(field)
         return F.when(_kind(given) == kind, F.try_variant_get(given, "$", as_type))
 
+    def number(field: str) -> Column:
+        as_given = value(field, "BIGINT", "long")
+        return F.coalesce(as_given, _number_in_text(F.col(field))) if mend_numbers else as_given
+
+    repaired = (F.when(mended_time.isNotNull(), F.when(wrong_metric, "both").otherwise("timestamp"))
+                .when(wrong_metric, "metric_value"))
     parsed = staged.select(
         "source_file", "line_no", "line", status.alias("status"), fatal.alias("fatal"), is_object.alias("is_object"),
-        F.when(is_object, value("_env.timestamp", "BIGINT", "long")).alias("timestamp"), text.alias("payload"),
+        F.when(is_object, number("_env.timestamp")).alias("timestamp"), text.alias("payload"),
         F.when(is_object, value("_env.client", "STRING", "string")).alias("client"),
         value("_p.e", "STRING", "string").alias("event_type"), value("_p.id", "STRING", "string").alias("target_id"),
-        value("_p.t", "BIGINT", "long").alias("metric_value"), value("_p.u", "STRING", "string").alias("user_id"),
-        value("_p.yr", "STRING", "string").alias("college_year"))
+        number("_p.t").alias("metric_value"), value("_p.u", "STRING", "string").alias("user_id"),
+        value("_p.yr", "STRING", "string").alias("college_year"), *([repaired.alias("repaired")] if mend_numbers else []))
     # A generator is a barrier the optimizer does not push filters through, so
     # a later filter on the status reads the parsed values instead of parsing
     # each line again for every reference.
