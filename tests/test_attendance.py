@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from engagekit.functions.text import number_cell
-from engagekit.operators.overlap import related_events
+from engagekit.operators.overlap import recommend_events, related_events
 from engagekit.operators.sessions import user_visits
 from engagekit.operators.turnout_model import forecast_turnout
 from tests.compare import data_root, spark_rows
-from tests.rows import activity
+from tests.rows import activity, most_rows
 
 
 def test_long_lists_are_paired_in_parts(spark):
@@ -24,6 +24,39 @@ def test_long_lists_are_paired_in_parts(spark):
     assert spark_rows(related_events(table, part=3)) == whole and len(whole) > 300
 
 
+def _plain_recommendations(rows, current, most):
+    past = {}
+    for _, user, events in rows:
+        past.setdefault(user, set()).update(e for e in events if e)
+    who = {e: {u for u in past if e in past[u]} for e in set().union(*past.values())}
+    found = []
+    for user, events in past.items():
+        scores = {c: sum(len(who[c] & who[e]) * 1000000 // len(who[c] | who[e]) for e in events) for c in current if c in who and c not in events}
+        best = sorted((-s, c) for c, s in scores.items() if s)[:most]
+        found += [(user, i + 1, c, -s) for i, (s, c) in enumerate(best)]
+    return sorted(found, key=repr)
+
+
+@pytest.mark.parametrize("busy", [8, 1000])
+def test_recommendations_with_busy_events_equal_plain_sums(spark, busy):
+    rng = random.Random(4)
+    names = [f"e{i:02}" for i in range(40)]
+    rows = [(w, f"u{i}", rng.sample(names, rng.choice([0, 1, 2])) + [e for e, p in (("big", .6), ("fair", .3)) if rng.random() < p] + [None])
+            for i in range(150) for w in ("w1", "w2")]
+    current = names[::2] + ["big", "unseen"]
+    table = spark.createDataFrame(rows, "week_key string, user_id string, attended_event_ids array<string>")
+    events = spark.createDataFrame([(e,) for e in current * 2], "target_id string")
+    assert spark_rows(recommend_events(table, events, most=3, busy=busy)) == _plain_recommendations(rows, current, 3)
+
+
+def test_a_busy_event_is_not_scored_for_each_of_its_students(spark):
+    rows = [("w1", f"u{i}", ["big", f"e{i:03}"]) for i in range(450)]
+    table = spark.createDataFrame(rows, "week_key string, user_id string, attended_event_ids array<string>")
+    found = recommend_events(table, table.select(F.get("attended_event_ids", 1).alias("target_id")))
+    assert len(found.collect()) == 4500
+    assert most_rows(found) < 450 * 30
+
+
 def test_visits_do_not_depend_on_slices_or_row_order(spark):
     rng = random.Random(3)
     times = [1704067200 + t for t in (0, 1800, 3601, 86399, 86400, 86400 + 1800)] + [1704067200 + rng.randrange(400000) for _ in range(500)]
