@@ -74,7 +74,7 @@ def run_activity_stream(spark: SparkSession, kind: str, folder: str, work_root:
     All kinds read the same partials.
     """
     table = take_in(spark, folder, work_root, file_glob, files_per_batch, compact_after)
-    return STREAMS[kind](aggregates.merged(table.read_all(spark)))
+    return STREAMS[kind](table.read_all(spark))
 
 
 def upsert_weekly_students(spark: SparkSession, folder: str, work_root: str, summary_root: str, file_glob: str = "*.parquet",
@@ -92,7 +92,7 @@ def upsert_weekly_students(spark: SparkSession, folder: str, work_root: str, sum
     if last is not None:
         touched = [r[0] for r in new.select(week).distinct().collect()]  # one row for each week
         rows = table.read_all(spark).where(week.isin(touched))
-        store.replace_weeks("students", aggregates.weekly_student_summary(aggregates.merged(rows)), touched)
+        store.replace_weeks("students", aggregates.weekly_student_summary(rows), touched)
         spark.createDataFrame([(last,)], "last int").coalesce(1).write.mode("append").parquet(progress)
     return store.read("students")
 

@@ -18,6 +18,8 @@ from engagekit.sources.summary_store import SummaryStore
 from engagekit.streaming import aggregates
 from engagekit.streaming.jobs import (STREAMS, _partials, ingested, run_activity_stream, run_ingest_stream,
                                       stream_category_counts, upsert_weekly_students)
+from tests.rows import activity as activity_of
+from tests.rows import most_rows
 
 
 def _split(spark, df, folder, parts):
@@ -136,6 +138,14 @@ def test_rows_a_year_late_or_early_count_in_every_stream(spark, data_dir):
         assert got.count() and sorted(map(str, got.collect())) == sorted(map(str, want.collect())), kind
 
 
+@pytest.mark.parametrize("kind", ["rolling_scores", "rolling_events"])
+def test_windows_are_made_without_shuffling_a_copy_for_each(spark, kind):
+    rows = [(1704067200 + d * 7 * 86400, "qr_scan_success", "e1", f"u{i}", None) for d in range(3) for i in range(200)]
+    windows = STREAMS[kind](aggregates.daily_partials(activity_of(spark, rows)))
+    assert len(windows.collect()) == 21 * (200 if kind == "rolling_scores" else 1)
+    assert most_rows(windows, "shuffleRecordsWritten") <= len(rows)
+
+
 def test_streams_read_a_table_in_one_file_or_in_parts(spark, data_dir):
     one_file = os.path.join(data_dir, "sf0.001")
     in_parts = tempfile.mkdtemp(prefix="run-", dir="/tmp")
