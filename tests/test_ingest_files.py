@@ -6,9 +6,12 @@ import gzip
 import json
 import os
 import tempfile
+import tracemalloc
+
+import pyarrow as pa
 
 from engagekit.plans.ingest import segment_status
-from engagekit.sources.ndjson import activity_rows, parse_lines, read_segment_lines, rejected_lines
+from engagekit.sources.ndjson import _line_reader, activity_rows, parse_lines, read_segment_lines, rejected_lines
 from engagekit.sources.ndjson import without_condemned_segments
 from engagekit.sources.segments import list_objects, objects_to_read
 
@@ -116,3 +119,38 @@ def test_missing_timestamp_does_not_condemn_its_segment(spark):
     assert [r.status for r in parsed.orderBy("line_no").collect()] == ["accepted", "rejected"]
     kept = activity_rows(without_condemned_segments(parsed)).collect()
     assert [r.seq for r in kept] == [1]
+
+
+def _read_lines(objects, batch_bytes=4 << 20):
+    """Lines of (name, content) as the workers read them, in batches."""
+    names, contents = zip(*objects)
+    table = pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(contents, pa.binary())], names=["source_file", "content"])
+    return _line_reader(batch_bytes)(iter([table]))
+
+
+def test_long_objects_are_read_piece_by_piece():
+    text = b"".join(b'{"timestamp": %d, "payload": "made up"}\n' % i for i in range(400_000))
+    objects = [("segment_1.gz", gzip.compress(text, 1))]
+    assert next(_read_lines(objects)).num_rows  # loads what the reader imports
+    tracemalloc.start()
+    found = sum(batch.num_rows for batch in _read_lines(objects, 1 << 20))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 400_000 and peak < len(text) / 2
+
+
+def test_lines_of_whole_and_damaged_objects():
+    # Made-up objects, some damaged on purpose.
+    long = b"x" * 200_000 + b"\r\n\n" + "caf\u00e9 \u2028".encode() + b"\xff\xc3\n" + b"end"
+    one, two = gzip.compress(long), gzip.compress(b"second\n")
+    lines = ["x" * 200_000, "", "caf\u00e9 \u2028\ufffd\ufffd", "end"]
+    wrong_sum = one[:-8] + bytes(4) + one[-4:]
+    cases = {"a.gz": (one, lines), "b.gz": (one + two, [*lines[:3], "endsecond"]), "c.gz": (two + wrong_sum, ["second"]), "d.gz": (wrong_sum, []),
+             "e.gz": (one + b"\0" * 9, lines), "f.gz": (b"plain", []), "g.gz": (b"", []), "h.gz": (None, []), "i": (long, lines), "j": (b"\n", [""]),
+             "k.gz": (gzip.compress(b""), []), "l.gz": (two[:-8], ["second"])}
+    found = {name: [] for name in cases}
+    for batch in _read_lines([(name, content) for name, (content, _) in cases.items()], 1):
+        for row in batch.to_pylist():
+            found[row["source_file"]].append(row["line"])
+            assert row["line_no"] == len(found[row["source_file"]])
+    assert found == {name: want for name, (_, want) in cases.items()}
