@@ -7,11 +7,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from engagekit.llm import benchmarks, dialogues, language, lines, mixing, passages, pii, simhash, vectors, webpages
+from engagekit.llm.words import AS_WRITTEN, mixed, split_words
 
 DOC = "doc_id long, text string, source string, n_words string, fingerprint string"
 VOCABULARY = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("l", "n", "r", "st", "")]
@@ -138,6 +140,31 @@ def test_first_of_repeated_rows_keeps_its_lines(spark):
     assert found == Counter([(1, 3), (1, 3, 0, 2), (1, 3, 0, 2), (2, 2, 0), (None, 1), (None, 1, 0), (None, 0), (None, 0)])
 
 
+def test_lines_of_one_word_meet_once():
+    word = np.tile(np.arange(1, 6, dtype=np.int64) << 30, 4)
+    rows = np.zeros((lines.AT + 1, len(word)), np.int64)
+    rows[0], rows[lines.KEY], rows[lines.SIZE], rows[lines.WORD] = np.arange(len(word)), mixed(word.view(np.uint64)).view(np.int64), 1, word
+    stay, again = lines._earliest(rows)
+    assert stay[0].tolist() == [0, 1, 2, 3, 4]
+    assert sorted(zip(again[0].tolist(), again[3].tolist())) == [(i, i % 5) for i in range(5, 20)]
+
+
+def test_word_sets_of_very_many_lines(monkeypatch):
+    table = pa.array(["b a b", "", "c", "a b", "c c d e", "é a", "x"], pa.large_string())
+    rarity = np.arange(1 << lines.COUNT_BITS, dtype=np.uint64)
+    want = [x.tolist() for x in lines.word_sets(table, rarity)[:2]]
+    assert want == [[0, 2, 3, 4, 5, 6], [0, 2, 3, 5, 8, 10]]
+    monkeypatch.setattr(lines, "WORD_BITS", 62)  # leaves room for the numbers of four lines
+    assert [x.tolist() for x in lines.word_sets(table, rarity)[:2]] == want
+
+
+def test_equal_words_have_equal_hashes():
+    own = ["x" * n for n in range(1, 140)] + ["x" * n + "y" for n in range(140)]
+    hashes = split_words(pa.array([" ".join(own), " ".join(reversed(own))]), AS_WRITTEN).hashes()
+    assert len(set(hashes.tolist())) == len(own)
+    assert hashes[:len(own)].tolist() == hashes[len(own):][::-1].tolist()
+
+
 def test_benchmark_items(spark, docs, texts, nothing):
     source = texts[6].split()
     items = {"a": " ".join(source[10:40]), "b": " ".join(source[60:64]).upper(), "c": "one", "d": "never said before " * 5, "e": None, "f": "?"}
